@@ -61,7 +61,8 @@ def min_max_column(x: F.Column, lo: float | None, hi: float | None, clip: bool =
         return F.when(xd.isNotNull(), F.lit(0.5))
     scaled = (xd - F.lit(float(lo))) / F.lit(float(hi) - float(lo))
     if clip:
-        scaled = F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0))
+        # greatest/least skip nulls, so keep a null input null explicitly.
+        scaled = F.when(xd.isNotNull(), F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0)))
     return scaled
 
 
