@@ -44,3 +44,35 @@ CSV_LINES = "survey_csv_lines"
 FIELDS = "survey_fields"
 
 MODEL_NAMES = ["logistic_regression", "naive_bayes", "linear_svm", "decision_tree"]
+
+# Columns of a raw CSV export and their types: the survey table without the
+# export row number and the arrival time, in table order.
+EXPORT_SCHEMA = [
+    ("id", "bigint"),
+    ("flight_no", "string"),
+    ("flight_date", "date"),
+    ("gender", "string"),
+    ("customer_type", "string"),
+    ("age", "int"),
+    ("type_of_travel", "string"),
+    ("travel_class", "string"),
+    ("flight_distance", "int"),
+    ("inflight_wifi_service", "int"),
+    ("departure_arrival_time_convenient", "int"),
+    ("ease_of_online_booking", "int"),
+    ("gate_location", "int"),
+    ("food_and_drink", "int"),
+    ("online_boarding", "int"),
+    ("seat_comfort", "int"),
+    ("inflight_entertainment", "int"),
+    ("on_board_service", "int"),
+    ("leg_room_service", "int"),
+    ("baggage_handling", "int"),
+    ("checkin_service", "int"),
+    ("inflight_service", "int"),
+    ("cleanliness", "int"),
+    ("departure_delay_minutes", "int"),
+    ("arrival_delay_minutes", "double"),
+    ("satisfaction", "string"),
+    ("comment", "string"),
+]
