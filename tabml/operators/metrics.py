@@ -213,3 +213,26 @@ def report_from_counts(
     else:
         metrics = metrics.join(auc.select(*by, "roc_auc"), on=list(by), how="left")
     return metrics.select(*[c(b) for b in by], *REPORT_COLUMNS)
+
+
+def confusion_from_cells(
+    cells: DataFrame,
+    by: Sequence[str] = ("model",),
+    label: str = "label",
+    prediction: str = "prediction",
+    count: str = "n",
+    classes: Sequence[float] = (0.0, 1.0),
+) -> DataFrame:
+    """Lay pre-counted cells ``(*by, label, prediction, n)`` out on the full class grid."""
+    y, p = c(label), c(prediction)
+    pairs = [(a, b) for a in classes for b in classes]
+    aggs = [
+        F.coalesce(F.sum(F.when((y == F.lit(a)) & (p == F.lit(b)), c(count))), F.lit(0)).cast("bigint").alias(f"n_{i}")
+        for i, (a, b) in enumerate(pairs)
+    ]
+    wide = cells.groupBy(*[c(b) for b in by]).agg(*aggs)
+    grid = [
+        F.struct(F.lit(float(a)).alias(label), F.lit(float(b)).alias(prediction), F.col(f"n_{i}").alias("n"))
+        for i, (a, b) in enumerate(pairs)
+    ]
+    return wide.select(*[c(b) for b in by], F.inline(F.array(*grid)))
