@@ -57,3 +57,17 @@ def all_of(conditions: list[Column]) -> Column:
     for cond in conditions:
         out = out & cond
     return out
+
+
+def spread(df, parallelism: int | None = None):
+    """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
+
+    Large inputs already arrive in many partitions and pass through untouched;
+    a small file read as one or two tasks is spread out before CPU-heavy work
+    (parsing, model fitting and scoring).  Spark sorts rows before a
+    round-robin exchange, so a retried task gets the same rows.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, NumericType
 
 from tabml.functions.columns import c, ratio, trimmed_lower
 
@@ -84,22 +84,61 @@ def label_index(df: DataFrame, label: str, out: str = "label") -> DataFrame:
     return counts.withColumn(out, (F.row_number().over(order) - 1).cast("double"))
 
 
+def column_stats(df: DataFrame, cols: Sequence[str], numeric: Sequence[str] | None = None) -> DataFrame:
+    """``(column_name, n_rows, n_null, n, min, max, mean, stddev)`` per column.
+
+    Rows are unpivoted to narrow ``(column, is_null, value)`` records and
+    aggregated by column, so the aggregate stays small and compiled however
+    many columns are profiled, and each task sends one partial row per column
+    to the shuffle.  Statistics are filled for ``numeric`` columns (default:
+    all numeric columns among ``cols``), as doubles.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if numeric is None:
+        numeric = [n for n in cols if isinstance(types[n], NumericType)]
+    numeric = set(numeric)
+    recs = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("k"),
+                c(n).isNull().alias("is_null"),
+                (c(n).cast("double") if n in numeric else F.lit(None).cast("double")).alias("x"),
+            )
+            for i, n in enumerate(cols)
+        ]
+    )
+    x = F.col("x")
+    stats = df.select(F.inline(recs)).groupBy("k").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("is_null")).alias("n_null"),
+        F.count(x).alias("n"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+        F.avg(x).alias("mean"),
+        F.stddev_samp(x).alias("stddev"),
+    )
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "k int, column_name string")
+    # Both sides hold one row per column.
+    return names.join(stats, on="k", how="left").select(
+        "column_name",
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        "min",
+        "max",
+        "mean",
+        "stddev",
+    )
+
+
 def column_stddev(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column_name, stddev)``: sample standard deviation of non-null values."""
-    wide = df.agg(*[F.stddev_samp(c(n)).alias(f"stddev__{n}") for n in cols])
-    return _unpivot(wide, cols, ["stddev"])
+    return column_stats(df, cols, numeric=cols).select("column_name", "stddev")
 
 
 def column_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(column_name, n, mean, stddev)`` for each column, in one aggregate."""
-    aggs = []
-    for n in cols:
-        aggs += [
-            F.count(c(n)).alias(f"n__{n}"),
-            F.avg(c(n)).alias(f"mean__{n}"),
-            F.stddev_samp(c(n)).alias(f"stddev__{n}"),
-        ]
-    return _unpivot(df.agg(*aggs), cols, ["n", "mean", "stddev"])
+    """``(column_name, n, mean, stddev)`` for each column."""
+    return column_stats(df, cols, numeric=cols).select("column_name", "n", "mean", "stddev")
 
 
 def sigma_bounds(df: DataFrame, cols: Sequence[str], k: float = 3.0, center: str = "mean") -> DataFrame:
@@ -125,11 +164,8 @@ def sigma_bounds(df: DataFrame, cols: Sequence[str], k: float = 3.0, center: str
 
 
 def column_min_max(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(column_name, min, max)`` over non-null values as doubles, in one aggregate."""
-    aggs = []
-    for n in cols:
-        aggs += [F.min(c(n)).cast("double").alias(f"min__{n}"), F.max(c(n)).cast("double").alias(f"max__{n}")]
-    return _unpivot(df.agg(*aggs), cols, ["min", "max"])
+    """``(column_name, min, max)`` over non-null values as doubles."""
+    return column_stats(df, cols, numeric=cols).select("column_name", "min", "max")
 
 
 def outlier_counts(df: DataFrame, cols: Sequence[str], k: float = 3.0, center: str = "mean") -> DataFrame:
@@ -154,39 +190,51 @@ def outlier_counts(df: DataFrame, cols: Sequence[str], k: float = 3.0, center: s
     return _unpivot(df.agg(*aggs), cols, ["lower", "upper", "n_below", "n_above", "n_null"])
 
 
+def _distinct_key(x: Column, data_type) -> Column:
+    """Text that is equal for two non-null values exactly when they are equal.
+
+    Doubles are normalised first so 0.0 and -0.0 count once, as Spark's own
+    distinct counting does; other types print injectively.
+    """
+    if isinstance(data_type, (DoubleType, FloatType)):
+        x = F.when(x == 0, F.lit(0.0)).otherwise(x.cast("double"))
+    return x.cast("string")
+
+
+def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(column_name, n_distinct)``: distinct non-null values per column.
+
+    Every row is unpivoted to narrow ``(column index, value text)`` pairs, which
+    are de-duplicated map-side and then shuffled by value, so no single task
+    sees a whole column.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    pairs = F.array(
+        *[F.struct(F.lit(i).alias("k"), _distinct_key(c(n), types[n]).alias("v")) for i, n in enumerate(cols)]
+    )
+    values = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
+    counts = values.groupBy("k").agg(F.count(F.lit(1)).alias("n_distinct"))
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "k int, column_name string")
+    # One row per column on each side.
+    return names.join(counts, on="k", how="left").select(
+        "column_name", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")
+    )
+
+
 def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per column: rows, nulls, distinct non-null values and numeric spread.
 
     ``min``, ``max``, ``mean`` and ``stddev`` are filled for int, bigint and
-    double columns only.  Everything comes from one aggregate; Spark plans the
-    per-column distinct counts as a single expand + two-level aggregation.
+    double columns only.  Statistics come from :func:`column_stats`, distinct
+    counts from :func:`distinct_counts`; both are narrow aggregates.
     """
     names = list(cols) if cols else df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    fields = ["n_null", "n_distinct", "min", "max", "mean", "stddev"]
-    for n in names:
-        x = c(n)
-        numeric = isinstance(types[n], NUMERIC_PROFILE_TYPES)
-        none = F.lit(None).cast("double")
-        aggs += [
-            F.count_if(x.isNull()).alias(f"n_null__{n}"),
-            F.count_distinct(x).alias(f"n_distinct__{n}"),
-            (F.min(x).cast("double") if numeric else none).alias(f"min__{n}"),
-            (F.max(x).cast("double") if numeric else none).alias(f"max__{n}"),
-            (F.avg(x) if numeric else none).alias(f"mean__{n}"),
-            (F.stddev_samp(x) if numeric else none).alias(f"stddev__{n}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(n).alias("column_name"),
-            F.col("n_rows"),
-            *[F.col(f"`{f}__{n}`").alias(f) for f in fields],
-        )
-        for n in names
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    numeric = [n for n in names if isinstance(types[n], NUMERIC_PROFILE_TYPES)]
+    stats = column_stats(df, names, numeric=numeric)
+    return stats.join(distinct_counts(df, names), on="column_name").select(
+        "column_name", "n_rows", "n_null", "n_distinct", "min", "max", "mean", "stddev"
+    )
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:

@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.functions.columns import spread
 from tabml.operators import metrics as M
 from tabml.operators import models as ML
 from tabml.plans.scored_metrics import build_metrics_report
@@ -38,7 +39,7 @@ class Comparison:
 
 def fit_on_train(prepared: PreparedSurvey, names: list[str] = MODEL_NAMES, params: dict | None = None) -> dict:
     """Fit the named models on the training rows, which are cached only while fitting."""
-    train = prepared.frame.where(F.col("split") == "train").select("label", "features")
+    train = spread(prepared.frame.where(F.col("split") == "train").select("label", "features"))
     train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return ML.fit_models(train, names, params)
@@ -49,7 +50,7 @@ def fit_on_train(prepared: PreparedSurvey, names: list[str] = MODEL_NAMES, param
 def test_rows(prepared: PreparedSurvey, distinct: bool = False) -> DataFrame:
     """Test-side rows; ``distinct`` keeps one copy per export row."""
     test = prepared.frame.where(F.col("split") == "test")
-    return test.dropDuplicates(["row"]) if distinct else test
+    return test.dropDuplicates(["row"]) if distinct else spread(test)
 
 
 def compare_prepared(prepared: PreparedSurvey, names: list[str] = MODEL_NAMES, params: dict | None = None) -> Comparison:

@@ -177,30 +177,12 @@ def profile_survey(df: DataFrame, features: list[str] = FEATURES, label: str = L
     """
     cols = features + [label]
     dup = profiling.duplicate_count(df, cols).collect()[0]
-    aggs = []
-    for n in cols:
-        aggs.append(F.count_if(c(n).isNull()).alias(f"n_null__{n}"))
-        if n in features:
-            aggs += [F.avg(c(n)).alias(f"mean__{n}"), F.stddev_samp(c(n)).alias(f"stddev__{n}")]
-        else:
-            aggs += [F.lit(None).cast("double").alias(f"mean__{n}"), F.lit(None).cast("double").alias(f"stddev__{n}")]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(n).alias("column_name"),
-            F.lit(dup["n_rows"]).cast("bigint").alias("n_rows"),
-            F.lit(dup["n_duplicates"]).cast("bigint").alias("n_duplicates"),
-            F.col(f"`n_null__{n}`").alias("n_null"),
-            F.col(f"`stddev__{n}`").alias("stddev"),
-            F.col(f"`mean__{n}`").alias("mean"),
-        )
-        for n in cols
-    ]
+    stats = profiling.column_stats(df, cols, numeric=features)
     s, m = F.col("stddev"), F.col("mean")
-    summary = wide.select(F.inline(F.array(*rows))).select(
+    summary = stats.select(
         "column_name",
-        "n_rows",
-        "n_duplicates",
+        F.lit(dup["n_rows"]).cast("bigint").alias("n_rows"),
+        F.lit(dup["n_duplicates"]).cast("bigint").alias("n_duplicates"),
         "n_null",
         "stddev",
         F.when(s.isNotNull(), m - F.lit(k) * s).alias("lower"),
