@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabml.functions.columns import spread
+
 # A comma followed by an even number of double quotes up to the end of the
 # line lies outside any quoted field.
 _SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -117,7 +119,7 @@ def data_lines(
 
     Blank lines and lines equal to the header are dropped.
     """
-    cleaned = _cleaned(lines, file_col, no_col, line_col)
+    cleaned = _cleaned(spread(lines), file_col, no_col, line_col)
     body = cleaned.where((F.col("line_no") != 1) & ~F.col("text").rlike(r"^\s*$"))
     joined = body.join(_headers(cleaned, schema), on="file_name").where(F.col("text") != F.col("header_text"))
     return joined.drop("text", "header_text").withColumn("fields", split_fields(clean_line(F.col("line"))))
