@@ -91,3 +91,12 @@ def test_raw_comparison_leaves_out_negative_features(spark, small_dir):
     prepared = prepare_survey(survey(spark, small_dir), scale=False, drop_negative=True, vector=False)
     neg = prepared.frame.where(F.exists("features", lambda v: v < 0)).count()
     assert neg == 0
+
+
+def test_tree_importances_are_a_distribution(spark, small_dir):
+    from tabml.plans.survey_insights import tree_feature_importance
+
+    rows = tree_feature_importance(spark, small_dir).collect()
+    assert [r["feature"] for r in rows] == FEATURES
+    assert all(r["importance"] >= 0 for r in rows)
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tabml.plans import classifiers, report, scored_metrics as S, survey_features as F, survey_profile as P
+from tabml.plans import classifiers, report, scored_metrics as S, survey_features as F, survey_insights as N, survey_profile as P
 from tabml.streaming import survey_streams
 
 from duck import assert_same
@@ -62,6 +62,11 @@ CASES = [
     (survey_streams.streaming_class_balance, P.SATISFACTION_CLASS_BALANCE_SQL),
     (survey_streams.streaming_null_counts, P.SURVEY_NULL_COUNTS_SQL),
     (survey_streams.streaming_confusion_matrix, S.CONFUSION_MATRIX_SQL),
+    (N.feature_correlation, N.FEATURE_CORRELATION_SQL),
+    (N.satisfaction_by_segment, N.SATISFACTION_BY_SEGMENT_SQL),
+    (N.satisfaction_by_flight, N.SATISFACTION_BY_FLIGHT_SQL),
+    (N.score_calibration, N.SCORE_CALIBRATION_SQL),
+    (N.late_submission_profile, N.LATE_SUBMISSION_PROFILE_SQL),
 ]
 
 
