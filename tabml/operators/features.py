@@ -131,3 +131,30 @@ def label_random_split(
     for t in tagged[1:]:
         result = result.unionByName(t)
     return result
+
+
+def feature_pipeline(
+    features: Sequence[str],
+    label: str,
+    out: str = "features",
+    scale: bool = True,
+    handle_invalid: str = "error",
+):
+    """An MLlib ``Pipeline`` that fits and applies label indexing, assembly and scaling together.
+
+    The label index orders values by falling frequency (ties alphabetical);
+    scaling is MLlib's min-max scaler on the assembled vector.  This is the
+    estimator form of :func:`fit_label_index`, :func:`assemble_vector` and
+    :func:`minmax_scale` for users who keep fitted state as a ``PipelineModel``.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorAssembler
+
+    assembled = f"{out}_raw" if scale else out
+    stages = [
+        StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc", handleInvalid=handle_invalid),
+        VectorAssembler(inputCols=list(features), outputCol=assembled, handleInvalid=handle_invalid),
+    ]
+    if scale:
+        stages.append(MinMaxScaler(inputCol=assembled, outputCol=out))
+    return Pipeline(stages=stages)

@@ -10,6 +10,7 @@ model in one pass over the rows and returns a long table
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -64,10 +65,29 @@ ESTIMATORS = {
 MARGIN_MODELS = {"linear_svm"}
 
 
-def fit_models(train: DataFrame, names: Sequence[str], params: Mapping[str, dict] | None = None) -> dict:
-    """Fit each named model on ``train`` (``label``, ``features``), in order."""
+def fit_models(
+    train: DataFrame,
+    names: Sequence[str],
+    params: Mapping[str, dict] | None = None,
+    parallelism: int | None = None,
+) -> dict:
+    """Fit each named model on ``train`` (``label``, ``features``).
+
+    The fits are independent, so they are submitted as concurrent Spark jobs
+    from a small thread pool (``parallelism``, default one per model); each
+    fit is itself distributed.  The result keeps the order of ``names``.
+    """
     params = params or {}
-    return {name: ESTIMATORS[name](**params.get(name, {})).fit(train) for name in names}
+    workers = max(1, min(parallelism or len(names), len(names)))
+
+    def fit(name):
+        return ESTIMATORS[name](**params.get(name, {})).fit(train)
+
+    if workers == 1:
+        return {name: fit(name) for name in names}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        fitted = list(pool.map(fit, names))
+    return dict(zip(names, fitted))
 
 
 def score_models(

@@ -134,7 +134,7 @@ def outlier_sql_query(view: DataFrame, cols: list[str], k: float = 3.0, center:
         terms.append(f"({quote(name)} >= :lo{i} AND {quote(name)} <= :hi{i})")
         args[f"lo{i}"], args[f"hi{i}"] = float(lo), float(hi)
     where = " AND ".join(terms) if terms else "TRUE"
-    return view.sparkSession.sql(f"SELECT * FROM {{t}} WHERE {where}", args=args, t=view)
+    return sql_query(view, f"SELECT * FROM {{t}} WHERE {where}", args=args)
 
 
 def outlier_sql_view_query(spark: SparkSession, data_dir: str) -> DataFrame:

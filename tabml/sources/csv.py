@@ -19,3 +19,19 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     else:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write CSV with a header that :func:`csv_scan` reads back unchanged.
+
+    Leading and trailing white space is kept, quotes are doubled.  CSV has no
+    way to tell an empty string from a missing value; both read back as null.
+    """
+    (
+        df.write.mode(mode)
+        .option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
