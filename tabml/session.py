@@ -64,6 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below the checkpoint root and return the folder."""
+    root = checkpoint_root(spark)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+    return root
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
