@@ -112,6 +112,27 @@ class PreparedSurvey:
     bounds: dict | None
 
 
+def fit_labels_and_bounds(df: DataFrame, label_col: str, features: list[str]) -> tuple[list[str], dict]:
+    """Label order and per-feature (min, max) from one aggregate grouped by label.
+
+    One row per label value comes back: its count and its feature extremes.
+    Labels are ordered by falling count, ties alphabetical; the bounds are the
+    extremes over all labels.
+    """
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, f in enumerate(features):
+        aggs += [F.min(c(f)).cast("double").alias(f"_lo{i}"), F.max(c(f)).cast("double").alias(f"_hi{i}")]
+    rows = df.groupBy(c(label_col)).agg(*aggs).collect()
+    rows = [r for r in rows if r[label_col] is not None]
+    labels = [r[label_col] for r in sorted(rows, key=lambda r: (-r["_n"], r[label_col]))]
+    bounds = {}
+    for i, f in enumerate(features):
+        los = [r[f"_lo{i}"] for r in rows if r[f"_lo{i}"] is not None]
+        his = [r[f"_hi{i}"] for r in rows if r[f"_hi{i}"] is not None]
+        bounds[f] = (min(los) if los else None, max(his) if his else None)
+    return labels, bounds
+
+
 def prepare_survey(
     df: DataFrame,
     features: list[str] = FEATURES,
@@ -139,14 +160,14 @@ def prepare_survey(
         out = out.where(F.least(*[c(f) for f in features]) >= 0) if len(features) > 1 else out.where(c(features[0]) >= 0)
     out = with_split(out)
     fit_df = out.where(F.col("split") == "train") if fit_on == "train" else out
-    labels = FE.fit_label_index(fit_df, "clean_label")
+    labels, bounds = fit_labels_and_bounds(fit_df, "clean_label", features if scale else [])
     out = FE.apply_label_index(out, "clean_label", labels, "label")
-    bounds = None
     cols = list(features)
     if scale:
-        bounds = FE.fit_min_max(fit_df, features)
         out = FE.apply_min_max(out, {f: bounds[f] for f in features}, suffix="_s", clip=clip)
         cols = [f + "_s" for f in features]
+    else:
+        bounds = None
     if vector:
         out = FE.assemble_vector(out, cols, "features")
     else:
