@@ -28,8 +28,18 @@ def ingest_batch(output: str):
     return write
 
 
+# Export files parsed per micro-batch, so a large backlog is worked off in bounded steps.
+MAX_FILES_PER_BATCH = 1000
+
+
 def ingest_available(
-    spark: SparkSession, source_dir: str, pattern: str, schema, checkpoint: str, output: str, max_files: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    pattern: str,
+    schema,
+    checkpoint: str,
+    output: str,
+    max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> None:
     """Parse every line file not yet seen in ``source_dir`` and append its outcomes."""
     stream = file_stream(spark, source_dir, pattern, schema, max_files)

@@ -23,6 +23,10 @@ from tabml.sources.tables import table_path
 from tabml.streaming.runner import file_stream, overwrite_result, run_available
 
 
+# Files read per micro-batch, so a large backlog is worked off in bounded steps.
+MAX_FILES_PER_BATCH = 1000
+
+
 def _folders(spark: SparkSession, job: str, source_dir: str, pattern: str) -> tuple[str, str]:
     base = stable_folder(spark, job, os.path.abspath(source_dir), pattern)
     return f"{base}/checkpoint", f"{base}/result"
@@ -34,7 +38,7 @@ def _pattern(table: str) -> str:
 
 def running_class_balance(spark: SparkSession, source_dir: str, schema, checkpoint: str, result: str) -> DataFrame:
     """Keep ``(label, n)`` per stored label value current; return it with each value's share."""
-    stream = file_stream(spark, source_dir, _pattern(SURVEY), schema)
+    stream = file_stream(spark, source_dir, _pattern(SURVEY), schema, MAX_FILES_PER_BATCH)
     counts = stream.groupBy(c(LABEL)).agg(F.count(F.lit(1)).alias("n"))
     run_available(counts, checkpoint, overwrite_result(result), output_mode="complete")
     from pyspark.sql import Window
@@ -46,7 +50,7 @@ def running_class_balance(spark: SparkSession, source_dir: str, schema, checkpoi
 def running_null_counts(spark: SparkSession, source_dir: str, schema, checkpoint: str, result: str) -> DataFrame:
     """Keep per-column null counts current; return ``(column_name, n_null)``."""
     names = schema.fieldNames()
-    stream = file_stream(spark, source_dir, _pattern(SURVEY), schema)
+    stream = file_stream(spark, source_dir, _pattern(SURVEY), schema, MAX_FILES_PER_BATCH)
     wide = stream.agg(*[F.count_if(c(n).isNull()).alias(f"n_null__{n}") for n in names])
     run_available(wide, checkpoint, overwrite_result(result), output_mode="complete")
     return _unpivot(spark.read.parquet(result), names, ["n_null"])
@@ -54,7 +58,7 @@ def running_null_counts(spark: SparkSession, source_dir: str, schema, checkpoint
 
 def running_confusion_matrix(spark: SparkSession, source_dir: str, schema, checkpoint: str, result: str) -> DataFrame:
     """Keep scored-row counts per (model, label, prediction) current; return the full grid."""
-    stream = file_stream(spark, source_dir, _pattern(SCORED), schema)
+    stream = file_stream(spark, source_dir, _pattern(SCORED), schema, MAX_FILES_PER_BATCH)
     cells = stream.groupBy("model", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
     run_available(cells, checkpoint, overwrite_result(result), output_mode="complete")
     return M.confusion_from_cells(spark.read.parquet(result))
