@@ -17,7 +17,7 @@ from tabml.functions.columns import c, ratio, trimmed_lower
 NUMERIC_PROFILE_TYPES = (IntegerType, LongType, DoubleType)
 
 
-def _unpivot(wide: DataFrame, names: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def unpivot_wide(wide: DataFrame, names: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Turn a one-row frame of ``<field>__<name>`` columns into one row per name."""
     rows = [
         F.struct(F.lit(n).alias("column_name"), *[F.col(f"`{f}__{n}`").alias(f) for f in fields])
@@ -63,7 +63,7 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """``(column_name, n_null)`` per column, in one pass; NaN and blank text are not null."""
     names = list(cols) if cols else df.columns
     wide = df.agg(*[F.count_if(c(n).isNull()).alias(f"n_null__{n}") for n in names])
-    return _unpivot(wide, names, ["n_null"])
+    return unpivot_wide(wide, names, ["n_null"])
 
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:
@@ -187,7 +187,7 @@ def outlier_counts(df: DataFrame, cols: Sequence[str], k: float = 3.0, center: s
             above.alias(f"n_above__{n}"),
             F.count_if(c(n).isNull()).alias(f"n_null__{n}"),
         ]
-    return _unpivot(df.agg(*aggs), cols, ["lower", "upper", "n_below", "n_above", "n_null"])
+    return unpivot_wide(df.agg(*aggs), cols, ["lower", "upper", "n_below", "n_above", "n_null"])
 
 
 def _distinct_key(x: Column, data_type) -> Column:
@@ -237,12 +237,6 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     )
 
 
-def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    """Names of numeric columns outside ``exclude``, in table order."""
-    skip = set(exclude)
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in skip]
-
-
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows; with ``order_by`` a repeatable top-n, otherwise any ``n``."""
     if order_by:

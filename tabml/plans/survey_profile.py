@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions.columns import all_of, c, quote, trimmed_lower
+from tabml.functions.columns import c, quote
 from tabml.operators import cleaning, profiling
 from tabml.plans.survey_schema import FEATURES, FIELDS, LABEL, NON_FEATURE_NUMERIC, PROFILE_DROP, SURVEY
 from tabml.session import fresh_folder
@@ -197,10 +197,6 @@ def survey_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_survey(survey(spark, data_dir)).summary
 
 
-def clean_label_col():
-    return trimmed_lower(c(LABEL))
-
-
 # Reference SQL (DuckDB dialect) for the profiling jobs.
 _F = ", ".join(FEATURES)
 _FL = _F + ", satisfaction"

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import c, ratio
 from tabml.operators import metrics as M
-from tabml.operators.profiling import _unpivot
+from tabml.operators.profiling import unpivot_wide
 from tabml.plans.survey_schema import LABEL, SCORED, SURVEY
 from tabml.session import stable_folder
 from tabml.sources.tables import table_path
@@ -41,8 +41,6 @@ def running_class_balance(spark: SparkSession, source_dir: str, schema, checkpoi
     stream = file_stream(spark, source_dir, _pattern(SURVEY), schema, MAX_FILES_PER_BATCH)
     counts = stream.groupBy(c(LABEL)).agg(F.count(F.lit(1)).alias("n"))
     run_available(counts, checkpoint, overwrite_result(result), output_mode="complete")
-    from pyspark.sql import Window
-
     table = spark.read.parquet(result)
     return table.withColumn("share", ratio(F.col("n"), F.sum("n").over(Window.partitionBy())))
 
@@ -53,7 +51,7 @@ def running_null_counts(spark: SparkSession, source_dir: str, schema, checkpoint
     stream = file_stream(spark, source_dir, _pattern(SURVEY), schema, MAX_FILES_PER_BATCH)
     wide = stream.agg(*[F.count_if(c(n).isNull()).alias(f"n_null__{n}") for n in names])
     run_available(wide, checkpoint, overwrite_result(result), output_mode="complete")
-    return _unpivot(spark.read.parquet(result), names, ["n_null"])
+    return unpivot_wide(spark.read.parquet(result), names, ["n_null"])
 
 
 def running_confusion_matrix(spark: SparkSession, source_dir: str, schema, checkpoint: str, result: str) -> DataFrame:

@@ -6,7 +6,6 @@ import tempfile
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from tabml.functions.columns import vector_element
 from tabml.operators import features as FE
