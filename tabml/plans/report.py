@@ -9,29 +9,47 @@ from pyspark.sql import functions as F
 
 from tabml.plans.scored_metrics import build_metrics_report, scored_rows
 from tabml.session import stable_folder
+from tabml.sources.versioned import latest_version, new_version
 
 
-def report_sink(report: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``report`` to ``path``, replacing what was there.
+RUN_PREFIX = "run-"
 
-    ``parquet``, ``json`` and ``csv`` keep one record per model with every
-    matrix cell in its own named column.  ``text`` writes one readable line
-    per model.
+
+def report_sink(report: DataFrame, folder: str, fmt: str = "parquet") -> str:
+    """Write ``report`` as the new current content of ``folder``; return the run's path.
+
+    Each call writes a new run below ``folder`` and deletes nothing; readers
+    (:func:`read_report`) see only the newest committed run, so writing again
+    replaces the report and never appends to it.  ``parquet``, ``json`` and
+    ``csv`` keep one record per model with every matrix cell in its own named
+    column; ``text`` writes one readable line per model.
     """
+    path = new_version(folder, RUN_PREFIX)
+    _write(report, path, fmt)
+    return path
+
+
+def _write(report: DataFrame, path: str, fmt: str) -> None:
     if fmt == "text":
         line = F.concat_ws(
             " ",
             *[F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit("null"))) for name in report.columns],
         )
-        report.select(line.alias("value")).coalesce(1).write.mode("overwrite").text(path)
+        report.select(line.alias("value")).coalesce(1).write.text(path)
         return
-    writer = report.coalesce(1).write.mode("overwrite")
+    writer = report.coalesce(1).write
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.format(fmt).save(path)
 
 
-def read_report(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
+def read_report(spark: SparkSession, folder: str, schema=None, fmt: str = "parquet") -> DataFrame:
+    """The newest committed report written below ``folder``."""
+    path = latest_version(spark, folder, RUN_PREFIX)
+    if path is None:
+        raise FileNotFoundError(f"no report has been written below {folder}")
+    if fmt == "text":
+        return spark.read.text(path)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -47,6 +65,6 @@ def classifier_report_write(spark: SparkSession, data_dir: str) -> DataFrame:
     replaces its content.
     """
     report = build_metrics_report(scored_rows(spark, data_dir))
-    path = stable_folder(spark, "classifier_report", os.path.abspath(data_dir)) + "/report"
-    report_sink(report, path)
-    return read_report(spark, path)
+    folder = stable_folder(spark, "classifier_report", os.path.abspath(data_dir)) + "/report"
+    report_sink(report, folder)
+    return read_report(spark, folder, schema=report.schema)

@@ -28,9 +28,9 @@ def outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_outcomes(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Parse ``lines`` and write both outcomes below ``path`` in one job."""
-    outcomes(lines).write.mode(mode).partitionBy("outcome").parquet(path)
+def write_outcomes(lines: DataFrame, path: str) -> None:
+    """Parse ``lines`` and write both outcomes below the new folder ``path`` in one job."""
+    outcomes(lines).write.partitionBy("outcome").parquet(path)
 
 
 def typed_survey(spark: SparkSession, path: str) -> DataFrame:

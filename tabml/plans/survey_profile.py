@@ -148,8 +148,8 @@ def repeated_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_deduplicated(df: DataFrame, path: str) -> DataFrame:
-    """Write one copy of each distinct row to ``path`` (replacing it) and read it back."""
-    cleaning.dedupe(df).write.mode("overwrite").parquet(path)
+    """Write one copy of each distinct row to the new folder ``path`` and read it back."""
+    cleaning.dedupe(df).write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -78,11 +78,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Part of every stable folder's name; it changes whenever the layout of what
+# jobs keep there changes, so state in an older layout is never resumed.
+STATE_LAYOUT = "2"
+
+
 def stable_folder(spark: SparkSession, purpose: str, *keys: str) -> str:
     """A folder named by its purpose and inputs, so a rerun finds it again.
 
     Streaming jobs keep their progress here: running the same job over the
     same source resumes where the previous run stopped.
     """
-    digest = hashlib.sha1("\x1f".join(keys).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("\x1f".join((STATE_LAYOUT, *keys)).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/{purpose}-{digest}"

@@ -1,10 +1,11 @@
 """Incremental ingest of raw CSV export lines as export files arrive.
 
 Each micro-batch parses the lines it received (a file's lines arrive
-together, so its header is in the same batch) and writes both outcomes below
-``<output>/batch_id=<id>``, replacing that folder.  A replayed batch after a
-failure therefore rewrites its own folder instead of adding rows twice, and
-the file source's checkpoint makes sure no file is read twice.
+together, so its header is in the same batch) and writes both outcomes to a
+new folder named after its batch id.  Readers take the newest committed
+folder of each batch id, so a batch replayed after a failure supersedes the
+interrupted attempt instead of adding rows twice, nothing is ever deleted,
+and the file source's checkpoint makes sure no file is read twice.
 """
 
 from __future__ import annotations
@@ -17,17 +18,29 @@ from pyspark.sql import functions as F
 from tabml.plans.survey_ingest import QUARANTINE_COLUMNS, TYPED_COLUMNS, write_outcomes
 from tabml.plans.survey_schema import CSV_LINES
 from tabml.session import stable_folder
+from tabml.sources.versioned import latest_per_number, new_version
 from tabml.sources.tables import table_path
 from tabml.streaming.runner import file_stream, run_available
 
 
+BATCH_PREFIX = "batch="
+
+
 def ingest_batch(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_outcomes(batch, f"{output}/batch_id={batch_id}", mode="overwrite")
+        write_outcomes(batch, new_version(output, BATCH_PREFIX, batch_id))
 
     return write
 
 
+def _ingested(spark: SparkSession, output: str) -> DataFrame:
+    """All outcomes, taking the newest committed attempt of every micro-batch."""
+    paths = latest_per_number(spark, output, BATCH_PREFIX)
+    if not paths:
+        raise FileNotFoundError(f"nothing has been ingested below {output}")
+    return spark.read.option("basePath", output).parquet(*paths).drop("batch")
+
+
 # Export files parsed per micro-batch, so a large backlog is worked off in bounded steps.
 MAX_FILES_PER_BATCH = 1000
 
@@ -48,12 +61,12 @@ def ingest_available(
 
 def ingested_survey(spark: SparkSession, output: str) -> DataFrame:
     """All typed rows ingested so far."""
-    return spark.read.parquet(output).where(F.col("outcome") == "survey").select(*TYPED_COLUMNS)
+    return _ingested(spark, output).where(F.col("outcome") == "survey").select(*TYPED_COLUMNS)
 
 
 def ingested_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """All quarantined lines so far."""
-    return spark.read.parquet(output).where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
+    return _ingested(spark, output).where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def survey_csv_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

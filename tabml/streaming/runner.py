@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tabml.sources.versioned import latest_version, new_version
+
 
 def file_stream(
     spark: SparkSession,
@@ -48,13 +50,29 @@ def run_available(
     writer.start().awaitTermination()
 
 
-def overwrite_result(path: str) -> Callable[[DataFrame, int], None]:
-    """Batch handler that replaces the result table at ``path`` with the batch.
+RESULT_PREFIX = "batch-"
+
+
+def versioned_result(folder: str) -> Callable[[DataFrame, int], None]:
+    """Batch handler that writes each batch as a new version below ``folder``.
 
-    Used with complete output mode, where every batch is the whole result.
+    Used with complete output mode, where every batch is the whole result;
+    :func:`read_result` returns the newest committed version.  Nothing is
+    deleted, and a replayed batch writes a version that supersedes the
+    interrupted one.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.parquet(new_version(folder, RESULT_PREFIX, batch_id))
 
     return write
+
+
+def read_result(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """The newest committed result below ``folder`` (empty with ``schema`` if none yet)."""
+    path = latest_version(spark, folder, RESULT_PREFIX)
+    if path is None:
+        if schema is None:
+            raise FileNotFoundError(f"no result has been written below {folder}")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)

@@ -2,8 +2,8 @@
 
 Each job is a streaming aggregation in complete output mode: the state store
 holds one small row per group (label value, model cell, or the single row of
-null counts), and every micro-batch replaces a result table with the current
-totals.  Restarting with the same checkpoint resumes from the last committed
+null counts), and every micro-batch writes the current totals as a new
+version of the result table, which readers take from its newest version.  Restarting with the same checkpoint resumes from the last committed
 batch.
 """
 
@@ -20,7 +20,7 @@ from tabml.operators.profiling import unpivot_wide
 from tabml.plans.survey_schema import LABEL, SCORED, SURVEY
 from tabml.session import stable_folder
 from tabml.sources.tables import table_path
-from tabml.streaming.runner import file_stream, overwrite_result, run_available
+from tabml.streaming.runner import file_stream, read_result, run_available, versioned_result
 
 
 # Files read per micro-batch, so a large backlog is worked off in bounded steps.
@@ -40,8 +40,8 @@ def running_class_balance(spark: SparkSession, source_dir: str, schema, checkpoi
     """Keep ``(label, n)`` per stored label value current; return it with each value's share."""
     stream = file_stream(spark, source_dir, _pattern(SURVEY), schema, MAX_FILES_PER_BATCH)
     counts = stream.groupBy(c(LABEL)).agg(F.count(F.lit(1)).alias("n"))
-    run_available(counts, checkpoint, overwrite_result(result), output_mode="complete")
-    table = spark.read.parquet(result)
+    run_available(counts, checkpoint, versioned_result(result), output_mode="complete")
+    table = read_result(spark, result)
     return table.withColumn("share", ratio(F.col("n"), F.sum("n").over(Window.partitionBy())))
 
 
@@ -50,16 +50,16 @@ def running_null_counts(spark: SparkSession, source_dir: str, schema, checkpoint
     names = schema.fieldNames()
     stream = file_stream(spark, source_dir, _pattern(SURVEY), schema, MAX_FILES_PER_BATCH)
     wide = stream.agg(*[F.count_if(c(n).isNull()).alias(f"n_null__{n}") for n in names])
-    run_available(wide, checkpoint, overwrite_result(result), output_mode="complete")
-    return unpivot_wide(spark.read.parquet(result), names, ["n_null"])
+    run_available(wide, checkpoint, versioned_result(result), output_mode="complete")
+    return unpivot_wide(read_result(spark, result), names, ["n_null"])
 
 
 def running_confusion_matrix(spark: SparkSession, source_dir: str, schema, checkpoint: str, result: str) -> DataFrame:
     """Keep scored-row counts per (model, label, prediction) current; return the full grid."""
     stream = file_stream(spark, source_dir, _pattern(SCORED), schema, MAX_FILES_PER_BATCH)
     cells = stream.groupBy("model", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    run_available(cells, checkpoint, overwrite_result(result), output_mode="complete")
-    return M.confusion_from_cells(spark.read.parquet(result))
+    run_available(cells, checkpoint, versioned_result(result), output_mode="complete")
+    return M.confusion_from_cells(read_result(spark, result))
 
 
 def _schema(spark: SparkSession, data_dir: str, table: str):

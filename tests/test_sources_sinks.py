@@ -52,8 +52,9 @@ def test_sql_query_binds_view_and_parameters(spark):
 def test_report_sink_round_trip_and_replace(spark, small_dir, fmt):
     rep = scored_metrics.metrics_report(spark, small_dir)
     path = tempfile.mkdtemp(prefix="report-") + "/r"
-    report.report_sink(rep, path, fmt)
-    report.report_sink(rep, path, fmt)
+    first = report.report_sink(rep.where("model <> 'naive_bayes'"), path, fmt)
+    second = report.report_sink(rep, path, fmt)
+    assert first != second
     back = report.read_report(spark, path, schema=rep.schema, fmt=fmt)
     got = sorted(tuple(r) for r in back.collect())
     want = sorted(tuple(r) for r in rep.collect())
@@ -67,7 +68,7 @@ def test_text_report_has_one_line_per_model(spark, small_dir):
     rep = scored_metrics.metrics_report(spark, small_dir)
     path = tempfile.mkdtemp(prefix="report-") + "/t"
     report.report_sink(rep, path, "text")
-    lines = [r["value"] for r in spark.read.text(path).collect()]
+    lines = [r["value"] for r in report.read_report(spark, path, fmt="text").collect()]
     assert len(lines) == rep.count()
     assert all(line.startswith("model=") and " tp=" in line and " tn=" in line for line in lines)
 
