@@ -117,20 +117,56 @@ def add_keyed_split(df: DataFrame, key: str, seed: int, train_share: float = 0.8
 
 
 def random_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 13156123) -> list[DataFrame]:
-    """Seeded random split with approximate sizes; membership depends on layout."""
+    """Seeded random split with approximate sizes, as ``DataFrame.randomSplit``.
+
+    Membership depends on how the input is laid out in partitions.
+    """
     return df.randomSplit(list(weights), seed=seed)
 
 
 def label_random_split(
     df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 13156123, names=("train", "test"), out="split"
 ) -> DataFrame:
-    """All rows once, tagged with the side of a seeded random split."""
-    parts = random_split(df, weights, seed)
-    tagged = [p.withColumn(out, F.lit(n)) for p, n in zip(parts, names)]
-    result = tagged[0]
-    for t in tagged[1:]:
-        result = result.unionByName(t)
-    return result
+    """Every row once, tagged with a side drawn at random in proportion to ``weights``.
+
+    One projection over the input: each row draws ``rand(seed)`` and takes the
+    first side whose cumulative share exceeds the draw.  Like
+    ``randomSplit``, the draw depends on the input's partitioning.
+    """
+    total = float(sum(weights))
+    draw = F.rand(seed)
+    expr = F.lit(names[-1])
+    cumulative = 0.0
+    bounds = []
+    for w in weights[:-1]:
+        cumulative += w / total
+        bounds.append(cumulative)
+    for bound, name in reversed(list(zip(bounds, names))):
+        expr = F.when(draw < F.lit(bound), F.lit(name)).otherwise(expr)
+    return df.withColumn(out, expr)
+
+
+def train_test_split(
+    df: DataFrame,
+    weights: Sequence[float] = (0.8, 0.2),
+    seed: int = 13156123,
+    key: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """``(train, test)``: disjoint and together complete.
+
+    With ``key`` the side is a seeded hash of the key, so every row of one key
+    lands on the same side whatever the partitioning; without it the split is
+    a seeded random split.
+    """
+    if key is None:
+        train, test = random_split(df, weights, seed)
+        return train, test
+    share = float(weights[0]) / float(sum(weights))
+    tagged = add_keyed_split(df, key, seed, share, out="_side")
+    return (
+        tagged.where(F.col("_side") == "train").drop("_side"),
+        tagged.where(F.col("_side") == "test").drop("_side"),
+    )
 
 
 def feature_pipeline(

@@ -44,3 +44,17 @@ def test_keyed_split_keeps_a_respondent_on_one_side(spark, medium_dir):
 
     df = keyed_train_test_split(spark, medium_dir)
     assert df.groupBy("id").agg(F.countDistinct("split").alias("k")).where("k > 1").count() == 0
+
+
+def test_train_test_split_by_key_and_at_random(spark):
+    df = spark.range(0, 3000).withColumnRenamed("id", "key").withColumn("v", F.col("key") % 7)
+    train, test = FE.train_test_split(df, (0.8, 0.2), 13156123, key="key")
+    a = {r["key"] for r in train.collect()}
+    b = {r["key"] for r in test.collect()}
+    assert not a & b and len(a | b) == 3000
+    again, _ = FE.train_test_split(df.repartition(5), (0.8, 0.2), 13156123, key="key")
+    assert {r["key"] for r in again.collect()} == a
+    rtrain, rtest = FE.train_test_split(df, (0.8, 0.2), 13156123)
+    ra = {r["key"] for r in rtrain.collect()}
+    rb = {r["key"] for r in rtest.collect()}
+    assert not ra & rb and len(ra | rb) == 3000
