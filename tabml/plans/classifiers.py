@@ -23,6 +23,7 @@ from tabml.plans.scored_metrics import build_metrics_report
 from tabml.plans.survey_features import PreparedSurvey, prepare_survey, survey
 from tabml.plans.survey_profile import profile_survey
 from tabml.plans.survey_schema import FEATURES, MODEL_NAMES
+from tabml.session import run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -85,9 +86,9 @@ def compare_classifiers(
     info = {}
     if profile:
         prof = profile_survey(df)
-        info["summary"] = prof.summary.collect()
-        info["class_balance"] = prof.class_balance.collect()
-        info["inside_bounds_preview"] = prof.inside_bounds.limit(20).collect()
+        info["summary"], info["class_balance"], info["inside_bounds_preview"] = run_concurrently(
+            prof.summary.collect, prof.class_balance.collect, prof.inside_bounds.limit(20).collect
+        )
         log.info("survey profile: %s", info["summary"])
         log.info("class balance: %s", info["class_balance"])
     prepared = prepare_survey(

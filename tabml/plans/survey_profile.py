@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabml.functions.columns import c, quote
 from tabml.operators import cleaning, profiling
 from tabml.plans.survey_schema import FEATURES, FIELDS, LABEL, NON_FEATURE_NUMERIC, PROFILE_DROP, SURVEY
-from tabml.session import fresh_folder
+from tabml.session import fresh_folder, run_concurrently
 from tabml.sources.sql import sql_query
 from tabml.sources.tables import read_table
 
@@ -176,7 +176,11 @@ def profile_survey(df: DataFrame, features: list[str] = FEATURES, label: str = L
     null included, and ``inside_bounds`` holds the rows inside every bound.
     """
     cols = features + [label]
-    dup = profiling.duplicate_count(df, cols).collect()[0]
+    dup_rows, bounds = run_concurrently(
+        lambda: profiling.duplicate_count(df, cols).collect(),
+        lambda: cleaning.sigma_outlier_bounds(df, features, k, "mean"),
+    )
+    dup = dup_rows[0]
     stats = profiling.column_stats(df, cols, numeric=features)
     s, m = F.col("stddev"), F.col("mean")
     summary = stats.select(
@@ -189,7 +193,7 @@ def profile_survey(df: DataFrame, features: list[str] = FEATURES, label: str = L
         F.when(s.isNotNull(), m + F.lit(k) * s).alias("upper"),
     )
     balance = profiling.class_balance(df, label)
-    inside = cleaning.sigma_outlier_filter(df.select(*[c(x) for x in cols]), features, k, "mean")
+    inside = cleaning.range_filter(df.select(*[c(x) for x in cols]), bounds, require_all=False)
     return SurveyProfile(summary, balance, inside)
 
 

@@ -91,3 +91,18 @@ def stable_folder(spark: SparkSession, purpose: str, *keys: str) -> str:
     """
     digest = hashlib.sha1("\x1f".join((STATE_LAYOUT, *keys)).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/{purpose}-{digest}"
+
+
+def run_concurrently(*actions):
+    """Run independent Spark actions as concurrent jobs; return their results in order.
+
+    Small jobs (a few stages each) leave most executors idle; submitting them
+    together lets the scheduler overlap them.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
