@@ -236,3 +236,53 @@ def confusion_from_cells(
         for i, (a, b) in enumerate(pairs)
     ]
     return wide.select(*[c(b) for b in by], F.inline(F.array(*grid)))
+
+
+def accuracy(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """``(*by, accuracy)``: correct rows over all rows."""
+    return metric_by_group(counts, "accuracy", by)
+
+
+def error_rate(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """``(*by, error_rate)``: wrong rows over all rows."""
+    return metric_by_group(counts, "error_rate", by)
+
+
+def sensitivity(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """``(*by, sensitivity)``: TP / (TP + FN)."""
+    return metric_by_group(counts, "sensitivity", by)
+
+
+def specificity(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """``(*by, specificity)``: TN / (TN + FP)."""
+    return metric_by_group(counts, "specificity", by)
+
+
+def class_precision(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """``(*by, class_precision)``: TP / (TP + FP)."""
+    return metric_by_group(counts, "class_precision", by)
+
+
+def class_recall(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """``(*by, class_recall)``: TP / (TP + FN)."""
+    return metric_by_group(counts, "class_recall", by)
+
+
+def class_f1(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """``(*by, class_f1)``: 2TP / (2TP + FP + FN)."""
+    return metric_by_group(counts, "class_f1", by)
+
+
+def weighted_precision(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """``(*by, weighted_precision)``."""
+    return metric_by_group(counts, "weighted_precision", by)
+
+
+def weighted_recall(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """``(*by, weighted_recall)``."""
+    return metric_by_group(counts, "weighted_recall", by)
+
+
+def weighted_f1(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """``(*by, weighted_f1)``."""
+    return metric_by_group(counts, "weighted_f1", by)

@@ -51,7 +51,11 @@ def latest_version(spark: SparkSession, folder: str, prefix: str) -> str | None:
 
 
 def latest_per_number(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """The newest committed version for each distinct number (e.g. micro-batch id)."""
+    """One committed version for each distinct number (e.g. micro-batch id).
+
+    Attempts that share a number replayed the same input, so any committed
+    one is complete; the last by name is taken.
+    """
     chosen: dict[int, str] = {}
     for path in committed_versions(spark, folder, prefix):
         chosen[version_number(path, prefix)] = path
