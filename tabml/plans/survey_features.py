@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabml.functions.columns import c, trimmed_lower
 from tabml.operators import cleaning, features as FE
 from tabml.plans.survey_schema import CLASSES, FEATURES, LABEL, PROFILE_DROP, SPLIT_SEED, SURVEY, TRAIN_SHARE
+from tabml.session import ensure_checkpoint_dir
 from tabml.sources.tables import read_table
 
 SCALED = [f + "_s" for f in FEATURES]
@@ -154,6 +155,11 @@ def prepare_survey(
     out = cleaning.dedupe(df) if dedupe else df
     out = FE.clean_label(out, LABEL, "clean_label")
     out = FE.valid_rows(out, features, "clean_label", CLASSES)
+    if dedupe:
+        # Bounds, fits, training and scoring all read the de-duplicated rows;
+        # checkpointing shuffles them once and cuts the lineage.
+        ensure_checkpoint_dir(out.sparkSession)
+        out = out.checkpoint(eager=True)
     if remove_outliers:
         out = cleaning.sigma_outlier_filter(out, features, 3.0, "mean")
     if drop_negative:
