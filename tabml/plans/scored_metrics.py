@@ -123,24 +123,20 @@ def legacy_report(scored: DataFrame, svm: str = "linear_svm", tree: str = "decis
         M.class_recall_col().alias("c_recall"),
         M.class_f1_col().alias("c_f1"),
     )
-    svm_cells = counts.where(F.col("model") == svm).select(
-        *[F.col(x).alias(f"svm_{x}") for x in M.COUNT_COLUMNS]
-    ).withColumn("model", F.lit(tree))
-    cells = (
-        counts.join(svm_cells, on="model", how="left")
-        .select(
-            "model",
-            *[
-                F.when(F.col("model") == tree, F.col(f"svm_{x}")).otherwise(F.col(x)).alias(x)
-                for x in M.COUNT_COLUMNS
-            ],
-        )
-        .select(
-            "model",
-            M.sensitivity_col().alias("sensitivity"),
-            M.specificity_col().alias("specificity"),
-            M.marginal_product_sum_col().alias("legacy_kappa"),
-        )
+    # The SVM's four cells (one row) come back as literals for the tree's row.
+    svm_row = counts.where(F.col("model") == svm).select(*M.COUNT_COLUMNS).collect()
+    is_tree = F.col("model") == tree
+    cells = counts.select(
+        "model",
+        *[
+            F.when(is_tree, F.lit(svm_row[0][x] if svm_row else None).cast("bigint")).otherwise(F.col(x)).alias(x)
+            for x in M.COUNT_COLUMNS
+        ],
+    ).select(
+        "model",
+        M.sensitivity_col().alias("sensitivity"),
+        M.specificity_col().alias("specificity"),
+        M.marginal_product_sum_col().alias("legacy_kappa"),
     )
     binned = roc.roc_auc_binned(scored.where(F.col("model") == svm), num_bins=1000)
     is_svm = F.col("model") == svm
