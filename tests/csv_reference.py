@@ -30,7 +30,7 @@ def split_line(text: str) -> list[str]:
 
 
 def clean(line: str) -> str:
-    if line.startswith("﻿"):
+    if line.startswith("\ufeff"):
         line = line[1:]
     if line.endswith("\r"):
         line = line[:-1]

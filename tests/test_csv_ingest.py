@@ -24,7 +24,7 @@ SCHEMA = [("id", "bigint"), ("age", "int"), ("score", "double"), ("day", "date")
 
 # Invented export lines for the test, covering the awkward cases.
 LINES = [
-    ("f1", 1, "﻿id,age,score,day,note\r"),
+    ("f1", 1, "\ufeffid,age,score,day,note\r"),
     ("f1", 2, '1,30,1.5,2025-01-02,"said ""hi"", then left"\r'),
     ("f1", 3, "2,NA,,2025-01-03,\r"),
     ("f1", 4, "\r"),

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tabml.plans import classifiers, report, scored_metrics as S, survey_features as F, survey_insights as N, survey_profile as P
-from tabml.streaming import survey_streams
+from tabml.plans import classifiers, report, scored_metrics as S, survey_features as F, survey_ingest as I, survey_insights as N, survey_profile as P
+from tabml.streaming import csv_ingest, survey_streams
 
 from duck import assert_same
 
@@ -67,6 +67,10 @@ CASES = [
     (N.satisfaction_by_flight, N.SATISFACTION_BY_FLIGHT_SQL),
     (N.score_calibration, N.SCORE_CALIBRATION_SQL),
     (N.late_submission_profile, N.LATE_SUBMISSION_PROFILE_SQL),
+    (I.survey_csv_ingest, I.SURVEY_CSV_INGEST_SQL),
+    (I.survey_csv_quarantine, I.SURVEY_CSV_QUARANTINE_SQL),
+    (I.survey_csv_schema_inference, I.SURVEY_CSV_SCHEMA_INFERENCE_SQL),
+    (csv_ingest.survey_csv_incremental_ingest, I.SURVEY_CSV_INGEST_SQL),
 ]
 
 
@@ -84,6 +88,8 @@ def test_matches_reference_sql(spark, medium_dir, job, sql):
         (P.sigma_outlier_filter, P.SIGMA_OUTLIER_FILTER_SQL),
         (S.metrics_report, S.METRICS_REPORT_SQL),
         (F.feature_prep_fit_apply, F.FEATURE_PREP_FIT_APPLY_SQL),
+        (I.survey_csv_ingest, I.SURVEY_CSV_INGEST_SQL),
+        (I.survey_csv_quarantine, I.SURVEY_CSV_QUARANTINE_SQL),
     ],
 )
 def test_odd_rows_match_reference_sql(spark, odd_dir, job, sql):
