@@ -320,3 +320,82 @@ SELECT m.model, CAST(tp + fn + fp + tn AS BIGINT) AS n_test, 'dissatisfied' AS p
        auc.roc_auc
 FROM m LEFT JOIN auc ON auc.model = m.model
 """
+
+_BINNED_AUC_CTES = """
+d AS (
+  SELECT model, score,
+         count(*) FILTER (WHERE label = 1) AS pos,
+         count(*) FILTER (WHERE label <> 1) AS neg
+  FROM scored_responses WHERE score IS NOT NULL GROUP BY model, score
+), cum AS (
+  SELECT *, sum(pos) OVER w AS pos_ge, sum(neg) OVER w AS neg_ge, row_number() OVER w AS rank_ge,
+         sum(pos) OVER (PARTITION BY model) AS n_pos, sum(neg) OVER (PARTITION BY model) AS n_neg,
+         count(*) OVER (PARTITION BY model) AS n_distinct
+  FROM d
+  WINDOW w AS (PARTITION BY model ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), pts AS (
+  SELECT model,
+         CASE WHEN n_distinct // 1000 >= 2 THEN (rank_ge - 1) // (n_distinct // 1000) ELSE rank_ge - 1 END AS point,
+         max(pos_ge) AS pos_ge, max(neg_ge) AS neg_ge, max(n_pos) AS n_pos, max(n_neg) AS n_neg
+  FROM cum GROUP BY 1, 2
+), xy AS (
+  SELECT model, point, n_pos, n_neg,
+         neg_ge / NULLIF(CAST(n_neg AS DOUBLE), 0) AS x, pos_ge / NULLIF(CAST(n_pos AS DOUBLE), 0) AS y
+  FROM pts
+), binned AS (
+  SELECT model,
+         CASE WHEN max(n_pos) > 0 AND max(n_neg) > 0 THEN
+           sum((x - coalesce(lx, 0)) * (y + coalesce(ly, 0)) / 2) END AS roc_auc
+  FROM (SELECT *, lag(x) OVER (PARTITION BY model ORDER BY point) AS lx,
+               lag(y) OVER (PARTITION BY model ORDER BY point) AS ly FROM xy)
+  GROUP BY model
+)
+"""
+
+ROC_AUC_BINNED_SQL = "WITH " + _BINNED_AUC_CTES + "SELECT model, roc_auc FROM binned"
+
+LEGACY_REPORT_PARITY_SQL = (
+    "WITH " + _BINNED_AUC_CTES + """
+, c AS (
+  SELECT model,
+         count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tp,
+         count(*) FILTER (WHERE label = 0 AND prediction <> 0) AS fn,
+         count(*) FILTER (WHERE label <> 0 AND prediction = 0) AS fp,
+         count(*) FILTER (WHERE label <> 0 AND prediction <> 0) AS tn
+  FROM scored_responses GROUP BY model
+), own AS (
+  SELECT *, CAST(tp + fn + fp + tn AS DOUBLE) AS n FROM c
+), cells AS (
+  SELECT o.model,
+         CASE WHEN o.model = 'decision_tree' THEN s.tp ELSE o.tp END AS tp,
+         CASE WHEN o.model = 'decision_tree' THEN s.fn ELSE o.fn END AS fn,
+         CASE WHEN o.model = 'decision_tree' THEN s.fp ELSE o.fp END AS fp,
+         CASE WHEN o.model = 'decision_tree' THEN s.tn ELSE o.tn END AS tn
+  FROM c o LEFT JOIN (SELECT * FROM c WHERE model = 'linear_svm') s ON TRUE
+), a AS (
+  SELECT own.model,
+         CASE WHEN own.model = 'linear_svm' THEN b.roc_auc ELSE (tp + tn) / n END AS acc,
+         tp / NULLIF(CAST(tp + fp AS DOUBLE), 0) AS c_precision,
+         tp / NULLIF(CAST(tp + fn AS DOUBLE), 0) AS c_recall,
+         2 * tp / NULLIF(CAST(2 * tp + fp + fn AS DOUBLE), 0) AS c_f1,
+         coalesce((tp + fn) / n * (tp / NULLIF(CAST(tp + fp AS DOUBLE), 0)), 0)
+           + coalesce((fp + tn) / n * (tn / NULLIF(CAST(fn + tn AS DOUBLE), 0)), 0) AS w_precision,
+         coalesce((tp + fn) / n * (tp / NULLIF(CAST(tp + fn AS DOUBLE), 0)), 0)
+           + coalesce((fp + tn) / n * (tn / NULLIF(CAST(fp + tn AS DOUBLE), 0)), 0) AS w_recall,
+         coalesce((tp + fn) / n * (2 * tp / NULLIF(CAST(2 * tp + fn + fp AS DOUBLE), 0)), 0)
+           + coalesce((fp + tn) / n * (2 * tn / NULLIF(CAST(2 * tn + fp + fn AS DOUBLE), 0)), 0) AS w_f1
+  FROM own LEFT JOIN binned b ON b.model = own.model
+)
+SELECT a.model,
+       a.acc AS legacy_accuracy,
+       1 - a.acc AS legacy_error_rate,
+       cells.tp / NULLIF(CAST(cells.tp + cells.fn AS DOUBLE), 0) AS sensitivity,
+       cells.tn / NULLIF(CAST(cells.tn + cells.fp AS DOUBLE), 0) AS specificity,
+       CASE WHEN a.model = 'linear_svm' THEN c_precision ELSE w_precision END AS legacy_precision,
+       CASE WHEN a.model = 'linear_svm' THEN c_recall ELSE w_recall END AS legacy_recall,
+       CASE WHEN a.model = 'linear_svm' THEN c_f1 ELSE w_f1 END AS legacy_f1,
+       CAST(cells.tp + cells.fp AS DOUBLE) * (cells.tp + cells.fn)
+         + CAST(cells.tn + cells.fn AS DOUBLE) * (cells.tn + cells.fp) AS legacy_kappa
+FROM a JOIN cells USING (model)
+"""
+)

@@ -55,6 +55,8 @@ CASES = [
     (S.cohen_kappa_by_model, S.COHEN_KAPPA_SQL),
     (S.roc_auc_exact, S.ROC_AUC_EXACT_SQL),
     (S.roc_curve_points, S.ROC_CURVE_POINTS_SQL),
+    (S.roc_auc_binned, S.ROC_AUC_BINNED_SQL),
+    (S.legacy_report_parity, S.LEGACY_REPORT_PARITY_SQL),
     (S.metrics_report, S.METRICS_REPORT_SQL),
     (report.classifier_report_write, S.METRICS_REPORT_SQL),
     (classifiers.naive_bayes_train, classifiers.NAIVE_BAYES_TRAIN_SQL),
