@@ -9,7 +9,6 @@ with all four, and report one row of metrics per model.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -21,12 +20,8 @@ from tabml.operators import metrics as M
 from tabml.operators import models as ML
 from tabml.plans.scored_metrics import build_metrics_report
 from tabml.plans.survey_features import PreparedSurvey, prepare_survey, survey
-from tabml.plans.survey_profile import profile_survey
+from tabml.plans.survey_profile import run_profile
 from tabml.plans.survey_schema import FEATURES, MODEL_NAMES
-from tabml.session import run_concurrently
-
-log = logging.getLogger(__name__)
-
 
 @dataclass
 class Comparison:
@@ -85,12 +80,8 @@ def compare_classifiers(
     """
     info = {}
     if profile:
-        prof = profile_survey(df)
-        info["summary"], info["class_balance"], info["inside_bounds_preview"] = run_concurrently(
-            prof.summary.collect, prof.class_balance.collect, prof.inside_bounds.limit(20).collect
-        )
-        log.info("survey profile: %s", info["summary"])
-        log.info("class balance: %s", info["class_balance"])
+        info = run_profile(df)
+        info.pop("profile")
     prepared = prepare_survey(
         df, scale=scale, dedupe=dedupe, remove_outliers=remove_outliers, drop_negative=not scale
     )

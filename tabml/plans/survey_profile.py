@@ -7,6 +7,7 @@ spread and filter outliers.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from tabml.sources.tables import read_table
 
 PROFILE_COLUMNS = FEATURES + [LABEL]
 
+log = logging.getLogger(__name__)
+
 
 def survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SURVEY)
@@ -197,8 +200,28 @@ def profile_survey(df: DataFrame, features: list[str] = FEATURES, label: str = L
     return SurveyProfile(summary, balance, inside)
 
 
+def run_profile(df: DataFrame, preview_rows: int = 20) -> dict:
+    """Profile ``df`` and run every step: the summary, the row count per stored
+    label (null included) and a preview of the rows inside every bound.
+
+    The three results are small and are computed as concurrent jobs, logged,
+    and returned as lists of rows.
+    """
+    prof = profile_survey(df)
+    summary, balance, preview = run_concurrently(
+        prof.summary.collect, prof.class_balance.collect, prof.inside_bounds.limit(preview_rows).collect
+    )
+    log.info("survey profile: %s", summary)
+    log.info("rows per stored label: %s", balance)
+    log.info("rows inside every bound (first %d): %s", preview_rows, preview)
+    return {"summary": summary, "class_balance": balance, "inside_bounds_preview": preview, "profile": prof}
+
+
 def survey_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile_survey(survey(spark, data_dir)).summary
+    """The per-column profile; the label counts and the inside-bounds preview run and are logged."""
+    df = survey(spark, data_dir)
+    result = run_profile(df)
+    return spark.createDataFrame(result["summary"], result["profile"].summary.schema)
 
 
 # Reference SQL (DuckDB dialect) for the profiling jobs.
