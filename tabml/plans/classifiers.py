@@ -23,6 +23,7 @@ from tabml.plans.survey_features import PreparedSurvey, prepare_survey, survey
 from tabml.plans.survey_profile import run_profile
 from tabml.plans.survey_schema import FEATURES, MODEL_NAMES
 
+
 @dataclass
 class Comparison:
     """The outcome of one comparison run."""
