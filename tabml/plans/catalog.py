@@ -61,7 +61,7 @@ _JOB_NAMES = {
     survey_ingest: ["survey_csv_ingest", "survey_csv_quarantine", "survey_csv_schema_inference"],
     survey_insights: [
         "feature_correlation", "satisfaction_by_segment", "satisfaction_by_flight", "score_calibration",
-        "late_submission_profile", "tree_feature_importance",
+        "late_submission_profile", "tree_feature_importance", "model_agreement", "rating_not_applicable_share",
     ],
     csv_ingest: ["survey_csv_incremental_ingest"],
     survey_streams: ["streaming_class_balance", "streaming_null_counts", "streaming_confusion_matrix"],

@@ -9,7 +9,12 @@
   share per model;
 * ``late_submission_profile`` -- per flight month, how many answers came in
   more than 30 days after the flight or before it;
-* ``tree_feature_importance`` -- which features the depth-5 tree splits on.
+* ``tree_feature_importance`` -- which features the depth-5 tree splits on;
+* ``model_agreement`` -- how often two models predict the same class for one
+  respondent, to judge whether combining them could help;
+* ``rating_not_applicable_share`` -- how often each rating is answered 0
+  ("not applicable") per cabin class, to decide whether 0 should count as
+  missing.
 """
 
 from __future__ import annotations
@@ -117,6 +122,56 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+RATINGS = FEATURES[2:16]
+
+
+def model_agreement(spark: SparkSession, data_dir: str, models: list[str] | None = None) -> DataFrame:
+    """``(model_a, model_b, n_ids, n_agree, share_agree)`` for every pair of models, a before b.
+
+    Scored rows are pivoted to one row per respondent with one prediction
+    column per model (repeated rows are copies, so any one is taken); each
+    pair is then a pair of columns compared in a single aggregate.
+    """
+    from tabml.plans.survey_schema import MODEL_NAMES
+
+    names = sorted(models or MODEL_NAMES)
+    wide = (
+        read_table(spark, data_dir, SCORED)
+        .groupBy("id")
+        .pivot("model", names)
+        .agg(F.first("prediction"))
+    )
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        both = c(a).isNotNull() & c(b).isNotNull()
+        aggs += [F.count_if(both).alias(f"n{i}"), F.count_if(both & (c(a) == c(b))).alias(f"k{i}")]
+    row = wide.agg(*aggs)
+    rows = [
+        F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), F.col(f"n{i}").alias("n_ids"), F.col(f"k{i}").alias("n_agree"))
+        for i, (a, b) in enumerate(pairs)
+    ]
+    return row.select(F.inline(F.array(*rows))).withColumn("share_agree", ratio(F.col("n_agree"), F.col("n_ids")))
+
+
+def rating_not_applicable_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(rating, travel_class, n, n_not_applicable, share)`` over non-null ratings.
+
+    Ratings are unpivoted to narrow ``(rating, class, value)`` records and
+    counted in one aggregate; the cabin class is cleaned (trimmed, lower-cased).
+    """
+    df = survey(spark, data_dir)
+    recs = F.array(*[F.struct(F.lit(r).alias("rating"), c(r).alias("value")) for r in RATINGS])
+    long = df.select(trimmed_lower(c("travel_class")).alias("travel_class"), F.inline(recs)).where(
+        F.col("value").isNotNull()
+    )
+    return (
+        long.groupBy("rating", "travel_class")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("value") == 0).alias("n_not_applicable"))
+        .withColumn("share", ratio(F.col("n_not_applicable"), F.col("n")))
+    )
+
+
 # Reference SQL (DuckDB dialect).
 _CLEAN = "lower(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'))"
 
@@ -156,3 +211,25 @@ SELECT strftime(flight_date, '%Y-%m') AS flight_month, count(*) AS n_rows,
        count(*) FILTER (WHERE (epoch(submitted_at) - epoch(flight_date)) / 86400.0 > {LATE_DAYS}) / count(*) AS share_late
 FROM passenger_survey GROUP BY 1
 """
+
+MODEL_AGREEMENT_SQL = """
+WITH p AS (SELECT DISTINCT id, model, prediction FROM scored_responses),
+m AS (SELECT DISTINCT model FROM scored_responses)
+SELECT a.model AS model_a, b.model AS model_b,
+       count(pa.id) AS n_ids,
+       count(pa.id) FILTER (WHERE pa.prediction = pb.prediction) AS n_agree,
+       count(pa.id) FILTER (WHERE pa.prediction = pb.prediction) / NULLIF(CAST(count(pa.id) AS DOUBLE), 0) AS share_agree
+FROM m a JOIN m b ON a.model < b.model
+LEFT JOIN p pa ON pa.model = a.model
+LEFT JOIN p pb ON pb.model = b.model AND pb.id = pa.id
+WHERE pb.id IS NOT NULL OR pa.id IS NULL
+GROUP BY a.model, b.model
+"""
+
+RATING_NOT_APPLICABLE_SHARE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{r}' AS rating, {_CLEAN.format(x='travel_class')} AS travel_class, count(*) AS n, "
+    f"count(*) FILTER (WHERE {r} = 0) AS n_not_applicable, "
+    f"count(*) FILTER (WHERE {r} = 0) / count(*) AS share "
+    f"FROM passenger_survey WHERE {r} IS NOT NULL GROUP BY 2"
+    for r in RATINGS
+)

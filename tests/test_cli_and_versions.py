@@ -10,7 +10,7 @@ from tabml.sources import versioned
 
 def test_catalogue_names_every_job_once():
     catalog = jobs()
-    assert len(catalog) == 75
+    assert len(catalog) == 77
     assert all(callable(f) for f in catalog.values())
 
 

@@ -69,6 +69,8 @@ CASES = [
     (N.satisfaction_by_flight, N.SATISFACTION_BY_FLIGHT_SQL),
     (N.score_calibration, N.SCORE_CALIBRATION_SQL),
     (N.late_submission_profile, N.LATE_SUBMISSION_PROFILE_SQL),
+    (N.model_agreement, N.MODEL_AGREEMENT_SQL),
+    (N.rating_not_applicable_share, N.RATING_NOT_APPLICABLE_SHARE_SQL),
     (I.survey_csv_ingest, I.SURVEY_CSV_INGEST_SQL),
     (I.survey_csv_quarantine, I.SURVEY_CSV_QUARANTINE_SQL),
     (I.survey_csv_schema_inference, I.SURVEY_CSV_SCHEMA_INFERENCE_SQL),
