@@ -286,3 +286,45 @@ def weighted_recall(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFr
 def weighted_f1(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
     """``(*by, weighted_f1)``."""
     return metric_by_group(counts, "weighted_f1", by)
+
+
+def threshold_counts(
+    scored: DataFrame,
+    thresholds: Sequence[float],
+    by: Sequence[str] = ("model",),
+    label: str = "label",
+    score: str = "score",
+) -> DataFrame:
+    """``(*by, threshold, tp, fp, fn, tn)`` when class 1 is predicted for ``score > threshold``.
+
+    Rows with a null score are skipped.  Each row is first reduced to how
+    many thresholds its score exceeds, so one partial aggregate gives a
+    table of at most groups x 2 x (thresholds + 1) rows; only that small
+    table is expanded over the thresholds, however many rows are scored.
+    """
+    ts = sorted(float(t) for t in thresholds)
+    keys = [c(b) for b in by]
+    s = c(score)
+    above = sum((s > F.lit(t)).cast("int") for t in ts)
+    reduced = (
+        scored.where(s.isNotNull())
+        .groupBy(*keys, c(label).alias("_y"), above.alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    grid = F.array(*[F.struct(F.lit(j + 1).alias("_j"), F.lit(t).alias("threshold")) for j, t in enumerate(ts)])
+    one = F.col("_k") >= F.col("_j")
+    y = F.col("_y")
+
+    def cell(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0))).cast("bigint")
+
+    return (
+        reduced.select(*keys, "_y", "_k", "_n", F.inline(grid))
+        .groupBy(*keys, "threshold")
+        .agg(
+            cell((y == 0.0) & ~one).alias("tp"),
+            cell((y == 1.0) & ~one).alias("fp"),
+            cell((y == 0.0) & one).alias("fn"),
+            cell((y == 1.0) & one).alias("tn"),
+        )
+    )

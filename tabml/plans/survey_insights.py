@@ -14,7 +14,12 @@
   respondent, to judge whether combining them could help;
 * ``rating_not_applicable_share`` -- how often each rating is answered 0
   ("not applicable") per cabin class, to decide whether 0 should count as
-  missing.
+  missing;
+* ``feature_drift_by_month`` -- mean and spread of each feature per flight
+  month, to see whether the surveyed population shifts over the year;
+* ``threshold_sweep`` -- accuracy, sensitivity and specificity of each
+  probability model at a grid of decision thresholds, to pick a threshold
+  other than 0.5.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions.columns import c, ratio, trimmed_lower
 from tabml.operators import features as FE
+from tabml.operators import metrics as M
 from tabml.plans.classifiers import fit_on_train
 from tabml.plans.survey_features import prepare_survey, survey
 from tabml.plans.survey_schema import CLASSES, FEATURES, LABEL, SCORED
@@ -172,6 +178,51 @@ def rating_not_applicable_share(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(flight_month, feature, n, mean, stddev)`` over the non-null values of each feature.
+
+    Every row counts as exported (no cleaning), so the figures describe what
+    the survey received.  Features are unpivoted to narrow ``(month, feature,
+    value)`` records inside the scan stage; the partial aggregate collapses
+    them to months x features rows per task before the shuffle.
+    """
+    df = survey(spark, data_dir)
+    recs = F.array(*[F.struct(F.lit(f).alias("feature"), c(f).cast("double").alias("value")) for f in FEATURES])
+    long = df.select(F.date_format("flight_date", "yyyy-MM").alias("flight_month"), F.inline(recs)).where(
+        F.col("value").isNotNull()
+    )
+    return long.groupBy("flight_month", "feature").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev")
+    )
+
+
+# Decision thresholds of the sweep: 0.05 to 0.95 in steps of 0.05.
+THRESHOLDS = [round(0.05 * j, 2) for j in range(1, 20)]
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str, thresholds: list[float] = THRESHOLDS) -> DataFrame:
+    """Per probability model and threshold ``t``: binary counts and three rates.
+
+    A row is predicted class 1 when its score exceeds ``t``; class 0
+    (dissatisfied) is the positive class, as in the metric reports.  Every
+    scored row with a score counts, repeats included; the linear SVM's
+    margins are not probabilities and are left out.
+    """
+    scored = read_table(spark, data_dir, SCORED).where(F.col("model") != "linear_svm")
+    counts = M.threshold_counts(scored, thresholds)
+    return counts.select(
+        "model",
+        "threshold",
+        "tp",
+        "fp",
+        "fn",
+        "tn",
+        M.accuracy_col().alias("accuracy"),
+        M.sensitivity_col().alias("sensitivity"),
+        M.specificity_col().alias("specificity"),
+    )
+
+
 # Reference SQL (DuckDB dialect).
 _CLEAN = "lower(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'))"
 
@@ -233,3 +284,27 @@ RATING_NOT_APPLICABLE_SHARE_SQL = "\nUNION ALL\n".join(
     f"FROM passenger_survey WHERE {r} IS NOT NULL GROUP BY 2"
     for r in RATINGS
 )
+
+FEATURE_DRIFT_BY_MONTH_SQL = "\nUNION ALL\n".join(
+    f"SELECT strftime(flight_date, '%Y-%m') AS flight_month, '{f}' AS feature, count({f}) AS n, "
+    f"avg({f}::DOUBLE) AS mean, stddev_samp({f}::DOUBLE) AS stddev "
+    f"FROM passenger_survey WHERE {f} IS NOT NULL GROUP BY 1"
+    for f in FEATURES
+)
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH t AS (SELECT unnest([{", ".join(str(t) for t in THRESHOLDS)}]::DOUBLE[]) AS threshold),
+s AS (SELECT model, label, score FROM scored_responses WHERE score IS NOT NULL AND model <> 'linear_svm'),
+k AS (
+  SELECT model, threshold,
+         count(*) FILTER (WHERE label = 0 AND score <= threshold) AS tp,
+         count(*) FILTER (WHERE label = 1 AND score <= threshold) AS fp,
+         count(*) FILTER (WHERE label = 0 AND score > threshold) AS fn,
+         count(*) FILTER (WHERE label = 1 AND score > threshold) AS tn
+  FROM s, t GROUP BY model, threshold)
+SELECT model, threshold, tp, fp, fn, tn,
+       (tp + tn) / NULLIF(CAST(tp + fp + fn + tn AS DOUBLE), 0) AS accuracy,
+       tp / NULLIF(CAST(tp + fn AS DOUBLE), 0) AS sensitivity,
+       tn / NULLIF(CAST(tn + fp AS DOUBLE), 0) AS specificity
+FROM k
+"""

@@ -135,3 +135,35 @@ def test_legacy_report_reuses_svm_cells_for_tree(spark, medium_dir):
     for col in ["sensitivity", "specificity", "legacy_kappa"]:
         assert rows["decision_tree"][col] == rows["linear_svm"][col]
     assert rows["linear_svm"]["legacy_error_rate"] == pytest.approx(1 - rows["linear_svm"]["legacy_accuracy"])
+
+
+def brute_threshold_counts(rows, thresholds):
+    """Count each (model, threshold) cell by looping over the rows."""
+    out = {}
+    for t in thresholds:
+        for model in {r[0] for r in rows}:
+            cells = {"tp": 0, "fp": 0, "fn": 0, "tn": 0}
+            for m, y, s in rows:
+                if m != model or s is None:
+                    continue
+                one = s > t
+                cells[{(0.0, False): "tp", (1.0, False): "fp", (0.0, True): "fn", (1.0, True): "tn"}[(y, one)]] += 1
+            out[(model, t)] = cells
+    return out
+
+
+def test_threshold_counts_match_a_row_by_row_count(spark):
+    # Scores exactly on a threshold, ties, nulls, repeats and a model whose
+    # scores all fall below every threshold.
+    rows = [
+        ("a", 0.0, 0.05), ("a", 0.0, 0.05), ("a", 1.0, 0.5), ("a", 0.0, 0.5), ("a", 1.0, 0.95),
+        ("a", 1.0, 1.0), ("a", 0.0, 0.0), ("a", 1.0, None), ("a", 0.0, 0.49999),
+        ("b", 1.0, 0.01), ("b", 0.0, 0.0),
+    ]
+    thresholds = [0.95, 0.05, 0.5, 0.25]
+    df = spark.createDataFrame(rows, "model string, label double, score double")
+    got = {
+        (r["model"], r["threshold"]): {k: r[k] for k in ("tp", "fp", "fn", "tn")}
+        for r in M.threshold_counts(df, thresholds).collect()
+    }
+    assert got == brute_threshold_counts(rows, thresholds)

@@ -71,6 +71,8 @@ CASES = [
     (N.late_submission_profile, N.LATE_SUBMISSION_PROFILE_SQL),
     (N.model_agreement, N.MODEL_AGREEMENT_SQL),
     (N.rating_not_applicable_share, N.RATING_NOT_APPLICABLE_SHARE_SQL),
+    (N.feature_drift_by_month, N.FEATURE_DRIFT_BY_MONTH_SQL),
+    (N.threshold_sweep, N.THRESHOLD_SWEEP_SQL),
     (I.survey_csv_ingest, I.SURVEY_CSV_INGEST_SQL),
     (I.survey_csv_quarantine, I.SURVEY_CSV_QUARANTINE_SQL),
     (I.survey_csv_schema_inference, I.SURVEY_CSV_SCHEMA_INFERENCE_SQL),
@@ -91,6 +93,8 @@ def test_matches_reference_sql(spark, medium_dir, job, sql):
         (P.repeated_respondents, P.REPEATED_RESPONDENTS_SQL),
         (P.sigma_outlier_filter, P.SIGMA_OUTLIER_FILTER_SQL),
         (S.metrics_report, S.METRICS_REPORT_SQL),
+        (N.threshold_sweep, N.THRESHOLD_SWEEP_SQL),
+        (N.feature_drift_by_month, N.FEATURE_DRIFT_BY_MONTH_SQL),
         (F.feature_prep_fit_apply, F.FEATURE_PREP_FIT_APPLY_SQL),
         (I.survey_csv_ingest, I.SURVEY_CSV_INGEST_SQL),
         (I.survey_csv_quarantine, I.SURVEY_CSV_QUARANTINE_SQL),
