@@ -1,10 +1,10 @@
-"""Cleaning: column removal and selection, range and outlier filters, dedupe."""
+"""Cleaning: column removal and selection, range and outlier filters, dedupe, latest row per key."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -97,3 +97,14 @@ def catalogue_bounds(fields: DataFrame, role: str = "feature") -> dict:
 def dedupe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Keep one copy of each distinct row (or of each distinct ``cols`` value)."""
     return df.dropDuplicates(list(cols)) if cols else df.dropDuplicates()
+
+
+def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One row per ``key``: the row greatest in ``order`` (compared column by column).
+
+    Written as a top-1 ``row_number`` filter, which Spark plans as a partial
+    group limit before the shuffle, so each task sends at most one row per
+    key however many rows one key holds.
+    """
+    w = Window.partitionBy(c(key)).orderBy(*[c(o).desc_nulls_last() for o in order])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

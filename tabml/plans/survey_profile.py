@@ -161,6 +161,15 @@ def survey_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_deduplicated(survey(spark, data_dir), fresh_folder(spark, "survey_dedupe"))
 
 
+def latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per respondent: the answer submitted last (the higher export row on a tie).
+
+    A resubmission supersedes the earlier answer, so keeping only the latest
+    stops one respondent from entering training twice with changed answers.
+    """
+    return cleaning.latest_per_key(survey(spark, data_dir), "id", ["submitted_at", "row"])
+
+
 @dataclass
 class SurveyProfile:
     """Everything the profiling step reports about a survey table."""
@@ -335,6 +344,13 @@ SURVEY_DEDUPE_SQL = f"SELECT DISTINCT {_ALL} FROM passenger_survey"
 
 SURVEY_PREVIEW_SQL = f"SELECT {_ALL} FROM passenger_survey ORDER BY row LIMIT 20"
 
+LATEST_SUBMISSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY submitted_at DESC NULLS LAST, row DESC NULLS LAST) AS rn
+  FROM passenger_survey)
+WHERE rn = 1
+"""
+
 REPEATED_RESPONDENTS_SQL = r"""
 SELECT id, count(DISTINCT row) AS n_rows, min(submitted_at) AS first_submitted_at,
        max(submitted_at) AS last_submitted_at,

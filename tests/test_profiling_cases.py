@@ -119,3 +119,13 @@ def test_jobs_have_no_python_udf(spark, medium_dir):
     ]:
         plan = explain(job(spark, medium_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_latest_per_key_keeps_the_last_answer(spark):
+    # Key 1 is hot (many answers) and has a timestamp tie broken by the row;
+    # key 2 has an exact repeat of its only answer; key 3 answers once.
+    rows = [(1, r, 10 + r % 7, f"a{r}") for r in range(200)]
+    rows += [(1, 500, 16, "tie-low"), (1, 501, 16, "tie-high"), (2, 7, 3, "x"), (2, 7, 3, "x"), (3, 9, 1, "y")]
+    df = spark.createDataFrame(rows, "id long, row long, t long, answer string")
+    got = sorted(tuple(r) for r in cleaning.latest_per_key(df, "id", ["t", "row"]).collect())
+    assert got == [(1, 501, 16, "tie-high"), (2, 7, 3, "x"), (3, 9, 1, "y")]

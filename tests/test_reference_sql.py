@@ -14,6 +14,7 @@ CASES = [
     (P.label_last_layout, P.LABEL_LAST_LAYOUT_SQL),
     (P.survey_distinct_rows, P.SURVEY_DISTINCT_ROWS_SQL),
     (P.survey_duplicate_count, P.SURVEY_DUPLICATE_COUNT_SQL),
+    (P.latest_submissions, P.LATEST_SUBMISSIONS_SQL),
     (P.duplicate_row_groups, P.DUPLICATE_ROW_GROUPS_SQL),
     (P.survey_null_counts, P.SURVEY_NULL_COUNTS_SQL),
     (P.satisfaction_class_balance, P.SATISFACTION_CLASS_BALANCE_SQL),
@@ -91,6 +92,7 @@ def test_matches_reference_sql(spark, medium_dir, job, sql):
         (P.survey_null_counts, P.SURVEY_NULL_COUNTS_SQL),
         (P.survey_duplicate_count, P.SURVEY_DUPLICATE_COUNT_SQL),
         (P.repeated_respondents, P.REPEATED_RESPONDENTS_SQL),
+        (P.latest_submissions, P.LATEST_SUBMISSIONS_SQL),
         (P.sigma_outlier_filter, P.SIGMA_OUTLIER_FILTER_SQL),
         (S.metrics_report, S.METRICS_REPORT_SQL),
         (N.threshold_sweep, N.THRESHOLD_SWEEP_SQL),
