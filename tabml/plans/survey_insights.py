@@ -188,12 +188,16 @@ def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df = survey(spark, data_dir)
     recs = F.array(*[F.struct(F.lit(f).alias("feature"), c(f).cast("double").alias("value")) for f in FEATURES])
-    long = df.select(F.date_format("flight_date", "yyyy-MM").alias("flight_month"), F.inline(recs)).where(
+    # Group on the month's first day (a date) and format only the result rows.
+    long = df.select(F.trunc("flight_date", "month").alias("_month"), F.inline(recs)).where(
         F.col("value").isNotNull()
     )
-    return long.groupBy("flight_month", "feature").agg(
+    stats = long.groupBy("_month", "feature").agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev")
     )
+    return stats.select(
+        F.date_format("_month", "yyyy-MM").alias("flight_month"), "feature", "n", "mean", "stddev"
+    )
 
 
 # Decision thresholds of the sweep: 0.05 to 0.95 in steps of 0.05.
