@@ -109,13 +109,19 @@ def late_submission_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     df = survey(spark, data_dir)
     days_after = (F.unix_timestamp("submitted_at") - F.unix_date("flight_date").cast("bigint") * 86400) / 86400.0
     return (
-        df.groupBy(F.date_format("flight_date", "yyyy-MM").alias("flight_month"))
+        df.groupBy(F.trunc("flight_date", "month").alias("_month"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(days_after > LATE_DAYS).alias("n_late"),
             F.count_if(days_after < 0).alias("n_before_flight"),
         )
-        .withColumn("share_late", ratio(F.col("n_late"), F.col("n_rows")))
+        .select(
+            F.date_format("_month", "yyyy-MM").alias("flight_month"),
+            "n_rows",
+            "n_late",
+            "n_before_flight",
+            ratio(F.col("n_late"), F.col("n_rows")).alias("share_late"),
+        )
     )
 
 
