@@ -1,5 +1,7 @@
 """Small worked cases for profiling, cleaning and feature operators."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +131,37 @@ def test_latest_per_key_keeps_the_last_answer(spark):
     df = spark.createDataFrame(rows, "id long, row long, t long, answer string")
     got = sorted(tuple(r) for r in cleaning.latest_per_key(df, "id", ["t", "row"]).collect())
     assert got == [(1, 501, 16, "tie-high"), (2, 7, 3, "x"), (3, 9, 1, "y")]
+
+
+def _plan_nodes(plan: str) -> list[tuple[int, str, str]]:
+    """``(id, operator, details)`` of each node in a formatted plan; ids grow from the scans upwards."""
+    nodes = []
+    for block in re.split(r"\n(?=\(\d+\) )", plan):
+        head = re.match(r"\((\d+)\) (\w+)", block)
+        if head:
+            nodes.append((int(head.group(1)), head.group(2), block))
+    return nodes
+
+
+def test_grouped_jobs_combine_before_the_first_shuffle(spark, medium_dir):
+    # A hot flight, month or respondent may hold a large share of the rows;
+    # each task must shrink its rows per key before anything is exchanged.
+    from tabml.plans import survey_insights, survey_profile
+
+    for job in [
+        survey_insights.satisfaction_by_flight,
+        survey_insights.feature_drift_by_month,
+        survey_insights.late_submission_profile,
+        survey_insights.rating_not_applicable_share,
+        survey_insights.model_agreement,
+        survey_profile.latest_submissions,
+    ]:
+        nodes = _plan_nodes(explain(job(spark, medium_dir)))
+        exchanges = [i for i, op, _ in nodes if op == "Exchange"]
+        partial = [
+            i
+            for i, op, text in nodes
+            if (op.endswith("Aggregate") and "partial_" in text) or (op == "WindowGroupLimit" and ", Partial" in text)
+        ]
+        assert exchanges and partial, job.__name__
+        assert min(partial) < min(exchanges), job.__name__
