@@ -22,12 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.tokens import encoded_texts, id_lists, ids_crc32, load_tokenizer, tokenizer_file
+from tabml.llm.tokens import encoded_texts, id_lists, ids_crc32, load_tokenizer, small_batches, tokenizer_file
 from tabml.sources.tables import read_table
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids array<int>"
 OPEN_LIMIT = 4096
-FLUSH_BYTES = 8_000_000
 
 # A piece of a document: doc_id, ids before it, tokens of the document, its ids as bytes.
 Piece = tuple[int | None, int, int, bytes]
@@ -162,14 +161,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             columns = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * 6
             return pa.RecordBatch.from_arrays([*columns, ids], names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-        for batch in batches:
-            held = 0
+        for batch in small_batches(batches):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded_texts(spec.value, batch.column("text").to_pylist())):
                 packer.add((doc_id, 0, len(ids) // 4 + 1, ids + end))
-                held += len(ids)
-                if held > FLUSH_BYTES:
-                    yield emit()
-                    held = 0
             yield emit()
         packer.finish()
         yield emit()

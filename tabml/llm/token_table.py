@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabml.llm.tokens import encoded_texts, id_lists, ids_crc32, load_tokenizer, tokenizer_file
+from tabml.llm.tokens import encoded_texts, id_lists, ids_crc32, load_tokenizer, small_batches, tokenizer_file
 from tabml.session import fresh_folder
 from tabml.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
-        for batch in batches:
+        for batch in small_batches(batches):
             encoded = [ids + end for ids in encoded_texts(spec.value, batch.column("text").to_pylist())]
             lengths = [len(ids) // 4 for ids in encoded]
             starts = []

@@ -110,6 +110,14 @@ def _batches(texts: Iterable[str | None]) -> Iterator[list[str]]:
         yield batch
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_CHARACTERS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, to bound what a task makes of them at once."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
