@@ -4,7 +4,7 @@ Texts are compared by their word shingles, weighted by term frequency and
 damped inverse document frequency, so that boilerplate counts less.  Improved
 consistent weighted sampling draws the same shingle from two texts with a
 chance equal to their weighted Jaccard similarity; texts that agree in a band
-of draws are compared in full.
+of draws, and in most draws altogether, are compared in full.
 
 Equal texts are settled first, by hash.  Among the others a band's texts are
 compared with one pivot and not with each other.  New pivots follow, for texts
@@ -29,6 +29,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 16
 ROWS = 4
+# Of 64 draws, 51 agree on average at a similarity of 0.8, and under 38 in about one pair in 50,000.
+LEAST_DRAWS = 38
 LEAST_WEIGHT = 0.75
 RARE = 1000
 
@@ -74,8 +76,8 @@ def weighted_shingles(text: str | None, rarity: np.ndarray) -> tuple[np.ndarray,
     return found, (1 + np.log(counts)).astype(np.float32) * rarity[buckets(found)]
 
 
-def band_keys(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One key for each band of consistent weighted samples."""
+def draws(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Hashes of BANDS x ROWS consistent weighted samples."""
     least = np.full(_DRAWS, np.inf, np.float32)
     drawn = np.zeros(_DRAWS, np.uint64)
     for at in range(0, len(found), _CHUNK):
@@ -90,6 +92,11 @@ def band_keys(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
         lower = cost[rows, best] < least
         least[lower] = cost[rows, best][lower]
         drawn[lower] = _mixed(part[best] + step[rows, best].astype(np.int64).astype(np.uint64))[lower]
+    return drawn
+
+
+def band_keys(drawn: np.ndarray) -> np.ndarray:
+    """One key for each band of draws."""
     keys = (drawn.reshape(BANDS, ROWS) * _WORDS[:ROWS]).sum(axis=1, dtype=np.uint64)
     return _mixed(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
@@ -135,20 +142,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shares = document_frequencies(docs, lambda text: np.unique(shingles(text))).shares()
     rarity = docs.sparkSession.sparkContext.broadcast(rarity_weights(shares))
 
-    @F.arrow_udf("array<bigint>")
-    def keys(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<keys: array<bigint>, draws: array<int>>")
+    def signature(texts: pa.Array) -> pa.Array:
         found = (weighted_shingles(text.as_py(), rarity.value) for text in texts)
-        return pa.array([band_keys(*x).tolist() if len(x[0]) else [] for x in found], pa.list_(pa.int64()))
+        drawn = [draws(*x) if len(x[0]) else None for x in found]
+        keys = pa.array([[] if x is None else band_keys(x) for x in drawn], pa.list_(pa.int64()))
+        short = pa.array([[] if x is None else x.astype(np.uint32).view(np.int32) for x in drawn], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([keys, short], ["keys", "draws"])
 
     own = F.col("text").isNull()
     content = F.struct(F.when(own, F.col("doc_id")).otherwise(F.xxhash64("text")).alias("one"), F.when(own, 0).otherwise(F.xxhash64(F.lit(1), "text")).alias("other"))
-    signed = saved(docs.select("doc_id", content.alias("content"), keys("text").alias("keys")), "signatures")
+    signed = saved(docs.select("doc_id", content.alias("content"), signature("text").alias("signature")), "signatures")
     # A text's copies are represented by the one with the smallest id.
-    distinct = saved(signed.groupBy("content").agg(F.min(F.struct("doc_id", "keys")).alias("first")).select("content", "first.*"), "distinct-texts")
+    distinct = saved(signed.groupBy("content").agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("content", "first.doc_id", "first.signature.*"), "distinct-texts")
     members = distinct.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = saved(members.join(shared, "key"), "band-members")
-    texts = saved(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id").select(F.col("doc_id").alias("node"), "text"), "compared-texts")
+    compared = distinct.select("doc_id", "draws").join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
+    texts = saved(docs.join(saved(compared, "compared-draws"), "doc_id").select(F.col("doc_id").alias("node"), "text", "draws"), "compared-texts")
     roots = _linked(members, texts, rarity)
     by_text = distinct.join(roots, distinct.doc_id == roots.node, "left").select("content", F.coalesce("root", "doc_id").alias("group_id"))
     return signed.select("doc_id", "content").join(by_text, "content").select("doc_id", "group_id").distinct()
@@ -166,15 +177,22 @@ def _linked(members: DataFrame, texts: DataFrame, rarity) -> DataFrame:
                 alike.append(weighted_jaccard(known, weighted_shingles(b, rarity.value)) >= SIMILARITY)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    links = roots = None
+    links = roots = compared = None
     turn = 0
     while True:
         grouped = members.withColumn("root", F.col("node")) if roots is None else members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         pivots = grouped.groupBy("key").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node", "root")).alias("pivot"))
         pairs = grouped.join(pivots, "key").where("root != pivot.root").select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
-        with_pivot = pairs.join(texts.toDF("a", "pivot_text"), "a")
-        found = with_pivot.join(texts.toDF("b", "text"), "b").select("a", "b", "pivot_text", "text").mapInArrow(compare, "a bigint, b bigint")
-        found = saved(found, "similar-texts")
+        drawn = texts.select("node", "draws")
+        agree = F.size(F.filter(F.zip_with("pivot_draws", "draws", lambda x, y: x == y), lambda same: same))
+        pairs = pairs.join(drawn.toDF("a", "pivot_draws"), "a").join(drawn.toDF("b", "draws"), "b").where(agree >= LEAST_DRAWS).select("a", "b")
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti").join(compared.toDF("b", "a"), ["a", "b"], "left_anti")
+        pairs = saved(pairs, "likely-pairs")
+        compared = pairs if compared is None else compared.union(pairs)
+        with_pivot = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("pivot_text")), "a")
+        with_both = with_pivot.join(texts.select(F.col("node").alias("b"), "text"), "b").select("a", "b", "pivot_text", "text")
+        found = saved(with_both.mapInArrow(compare, "a bigint, b bigint"), "similar-texts")
         new = not found.isEmpty()
         links = found if links is None else links.union(found)
         if new or roots is None:

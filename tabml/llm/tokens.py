@@ -24,8 +24,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CACHE_CHARACTERS = 10_000_000
+CACHE_CHARACTERS = 6_000_000
 BATCH_CHARACTERS = 2_000_000
+LIBRARY_BATCH = 4_000
 
 _NEXT_PIECE = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
@@ -76,7 +77,9 @@ class PieceTable:
 
     def _learn(self, table: dict[str, object], lead: str, pieces: set[str]) -> None:
         new = list(pieces - table.keys())
-        table.update(zip(new, map(self.value, self._ids([lead + piece for piece in new]))))
+        for at in range(0, len(new), LIBRARY_BATCH):  # the library's results are many times as large as the ids
+            part = new[at : at + LIBRARY_BATCH]
+            table.update(zip(part, map(self.value, self._ids([lead + piece for piece in part]))))
         self.held += sum(map(len, new))
 
     def pieces(self, text: str) -> list[str]:
