@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, NumericType, TimestampType
 
 from tabml.functions.columns import c, ratio, trimmed_lower
 
@@ -198,6 +198,8 @@ def _distinct_key(x: Column, data_type) -> Column:
     """
     if isinstance(data_type, (DoubleType, FloatType)):
         x = F.when(x == 0, F.lit(0.0)).otherwise(x.cast("double"))
+    if isinstance(data_type, TimestampType):
+        x = F.unix_micros(x)  # local time repeats an hour when clocks go back
     return x.cast("string")
 
 

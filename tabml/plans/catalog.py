@@ -38,7 +38,7 @@ _JOB_NAMES = {
         "satisfaction_class_balance", "satisfaction_label_index", "feature_stddev", "feature_sigma_bounds",
         "feature_sigma_bounds_legacy", "feature_min_max", "feature_outlier_counts", "column_profile_summary",
         "survey_preview", "sigma_outlier_filter", "sigma_outlier_filter_legacy", "valid_range_filter",
-        "outlier_sql_view_query", "repeated_respondents", "survey_dedupe", "survey_profile_report",
+        "outlier_sql_view_query", "repeated_respondents", "latest_submissions", "survey_dedupe", "survey_profile_report",
     ],
     survey_features: [
         "minmax_scale_features", "minmax_scale_train_fit", "scaled_value_rounding", "survey_preprocess",
@@ -47,6 +47,7 @@ _JOB_NAMES = {
     ],
     classifiers: [
         "classifier_comparison", "classifier_comparison_raw", "classifier_comparison_cleaned",
+        "classifier_comparison_train_fitted",
         "naive_bayes_minimum_slice", "naive_bayes_train", "logistic_regression_train",
         "logistic_regression_scores", "linear_svm_train", "decision_tree_train", "score_test_rows",
     ],
@@ -62,6 +63,7 @@ _JOB_NAMES = {
     survey_insights: [
         "feature_correlation", "satisfaction_by_segment", "satisfaction_by_flight", "score_calibration",
         "late_submission_profile", "tree_feature_importance", "model_agreement", "rating_not_applicable_share",
+        "feature_drift_by_month", "threshold_sweep",
     ],
     csv_ingest: ["survey_csv_incremental_ingest"],
     survey_streams: ["streaming_class_balance", "streaming_null_counts", "streaming_confusion_matrix"],

@@ -71,9 +71,13 @@ def compare_classifiers(
     dedupe: bool = False,
     remove_outliers: bool = False,
     profile: bool = True,
+    fit_on: str = "all",
 ) -> Comparison:
     """The full comparison over a survey table.
 
+    With ``fit_on="train"`` scaling bounds and class order come from training
+    rows only, and test values beyond the bounds are clipped.
+
     With ``profile`` the survey is profiled first (row, duplicate, null and
     spread summary, class balance) and the first rows inside every outlier
     bound are previewed; these small results are logged and kept on the
@@ -84,7 +88,8 @@ def compare_classifiers(
         info = run_profile(df)
         info.pop("profile")
     prepared = prepare_survey(
-        df, scale=scale, dedupe=dedupe, remove_outliers=remove_outliers, drop_negative=not scale
+        df, scale=scale, dedupe=dedupe, remove_outliers=remove_outliers, drop_negative=not scale,
+        fit_on=fit_on, clip=fit_on == "train",
     )
     result = compare_prepared(prepared, names)
     result.profile = info
@@ -106,6 +111,11 @@ def classifier_comparison_cleaned(spark: SparkSession, data_dir: str) -> DataFra
     return compare_classifiers(survey(spark, data_dir), dedupe=True, remove_outliers=True, profile=False).report
 
 
+def classifier_comparison_train_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison without leakage: everything fitted comes from training rows."""
+    return compare_classifiers(survey(spark, data_dir), profile=False, fit_on="train").report
+
+
 def _prepared(spark: SparkSession, data_dir: str) -> PreparedSurvey:
     return prepare_survey(survey(spark, data_dir))
 

@@ -335,7 +335,7 @@ d AS (
   WINDOW w AS (PARTITION BY model ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ), pts AS (
   SELECT model,
-         CASE WHEN n_distinct // 1000 >= 2 THEN (rank_ge - 1) // (n_distinct // 1000) ELSE rank_ge - 1 END AS point,
+         (rank_ge - 1) // ((n_distinct + 999) // 1000) AS point,
          max(pos_ge) AS pos_ge, max(neg_ge) AS neg_ge, max(n_pos) AS n_pos, max(n_neg) AS n_neg
   FROM cum GROUP BY 1, 2
 ), xy AS (

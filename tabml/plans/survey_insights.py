@@ -144,12 +144,10 @@ def model_agreement(spark: SparkSession, data_dir: str, models: list[str] | None
     column per model (repeated rows are copies, so any one is taken); each
     pair is then a pair of columns compared in a single aggregate.
     """
-    from tabml.plans.survey_schema import MODEL_NAMES
-
-    names = sorted(models or MODEL_NAMES)
+    scored = read_table(spark, data_dir, SCORED)
+    names = sorted(models or [row.model for row in scored.select("model").distinct().collect()])
     wide = (
-        read_table(spark, data_dir, SCORED)
-        .groupBy("id")
+        scored.groupBy("id")
         .pivot("model", names)
         .agg(F.first("prediction"))
     )

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from tabml.functions.columns import spread
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands before "c" for a comma between fields and before "e" for itself.
+_ESCAPE = "\x02"
 
 INT_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -39,8 +38,15 @@ def clean_line(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of one CSV line as an array of strings, quotes resolved."""
-    raw = F.split(text, _SPLIT, -1)
+    """Fields of one CSV line as an array of strings, quotes resolved.
+
+    Every second piece between double quotes lies outside quoted fields; only
+    commas there separate fields.  The line is passed over a fixed number of
+    times, however many quotes it holds.
+    """
+    pieces = F.split(F.replace(text, F.lit(_ESCAPE), F.lit(_ESCAPE + "e")), '"', -1)
+    marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_ESCAPE + "c"))).otherwise(p))
+    raw = F.transform(F.split(F.array_join(marked, '"'), _ESCAPE + "c", -1), lambda f: F.replace(f, F.lit(_ESCAPE + "e"), F.lit(_ESCAPE)))
     return F.transform(
         raw,
         lambda f: F.when(

@@ -41,10 +41,6 @@ def _ingested(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.option("basePath", output).parquet(*paths).drop("batch")
 
 
-# Export files parsed per micro-batch, so a large backlog is worked off in bounded steps.
-MAX_FILES_PER_BATCH = 1000
-
-
 def ingest_available(
     spark: SparkSession,
     source_dir: str,
@@ -52,10 +48,13 @@ def ingest_available(
     schema,
     checkpoint: str,
     output: str,
-    max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> None:
-    """Parse every line file not yet seen in ``source_dir`` and append its outcomes."""
-    stream = file_stream(spark, source_dir, pattern, schema, max_files)
+    """Parse every line file not yet seen in ``source_dir`` and append its outcomes.
+
+    All waiting files form one micro-batch: a limit could part an export's
+    lines from their header.
+    """
+    stream = file_stream(spark, source_dir, pattern, schema)
     run_available(stream, checkpoint, ingest_batch(output))
 
 

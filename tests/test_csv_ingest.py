@@ -1,5 +1,7 @@
 """The export-line parser against a plain-Python statement of the same rules."""
 
+import random
+
 import pytest
 
 import csv_reference as R
@@ -71,3 +73,13 @@ def test_type_inference_rules(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     got = {r["column_name"]: r["inferred_type"] for r in survey_csv.infer_types(lines).collect()}
     assert got == {"a": "int", "b": "bigint", "c": "double", "d": "date", "e": "string"}
+
+
+def test_fields_of_lines_with_odd_quotes(spark):
+    """Invented lines: a stray quote, very many quotes, the splitter's own mark, and random mixtures."""
+    rng = random.Random(3)
+    texts = ['1,30,seat 17" wide', '1,"' + '""' * 20_000 + ',x",2', "a\x02c,b\x02e\x02,\x02", "", ","]
+    texts += ["".join(rng.choices('ab,"\x02ce ', k=rng.randint(0, 25))) for _ in range(2000)]
+    lines = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in lines.select("text", survey_csv.split_fields(lines.text).alias("fields")).collect():
+        assert row.fields == R.split_line(row.text)

@@ -167,3 +167,9 @@ def test_threshold_counts_match_a_row_by_row_count(spark):
         for r in M.threshold_counts(df, thresholds).collect()
     }
     assert got == brute_threshold_counts(rows, thresholds)
+
+
+def test_model_without_scores_has_a_null_area(spark):
+    df = spark.createDataFrame([("a", 1.0, 0.5), ("a", 0.0, 0.1), ("b", 1.0, None)], "model string, label double, score double")
+    for area in (roc.roc_auc_exact, roc.roc_auc_binned):
+        assert {r.model: r.roc_auc for r in area(df).collect()} == {"a": 1.0, "b": None}

@@ -100,3 +100,12 @@ def test_tree_importances_are_a_distribution(spark, small_dir):
     assert [r["feature"] for r in rows] == FEATURES
     assert all(r["importance"] >= 0 for r in rows)
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+
+
+def test_fitting_on_training_rows_ignores_test_rows(spark, small_dir):
+    from tabml.plans.survey_features import prepare_survey, survey, with_split
+
+    rows = with_split(survey(spark, small_dir))
+    changed = rows.withColumn("age", F.when(F.col("split") == "test", F.lit(9999)).otherwise(F.col("age"))).drop("split")
+    one, two = (prepare_survey(df, fit_on="train", clip=True) for df in (rows.drop("split"), changed))
+    assert (one.bounds, one.labels) == (two.bounds, two.labels)
