@@ -7,8 +7,8 @@ chance equal to their weighted Jaccard similarity; texts that agree in a band
 of draws, and in most draws altogether, are compared in full.
 
 Equal texts are settled first, by hash.  Among the others a band's texts are
-compared with one pivot and not with each other.  New pivots follow, for texts
-not yet in one group, until a round finds no further link.
+compared with one pivot and not with each other.  Some more pivots follow, for
+texts not yet in one group, until a round finds no further link.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ ROWS = 4
 LEAST_DRAWS = 38
 LEAST_WEIGHT = 0.75
 RARE = 1000
+MORE_PIVOTS = 8
 
 _DRAWS = BANDS * ROWS
 _random = np.random.default_rng(17)
@@ -42,6 +43,7 @@ _WORDS = _random.integers(1, 2**62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(
 _RATE = _random.gamma(2, 1, 1 << 12).astype(np.float32)
 _SHIFT = _random.random(1 << 12).astype(np.float32)
 _LOG_COST = np.log(_random.gamma(2, 1, 1 << 16)).astype(np.float32)
+_UNIT_STEP = _RATE * (1 - _SHIFT)
 _FOLD = np.uint64(0xBF58476D1CE4E5B9)
 _CHUNK = 2048
 
@@ -80,18 +82,29 @@ def draws(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Hashes of BANDS x ROWS consistent weighted samples."""
     least = np.full(_DRAWS, np.inf, np.float32)
     drawn = np.zeros(_DRAWS, np.uint64)
-    for at in range(0, len(found), _CHUNK):
-        part = found[at : at + _CHUNK]
-        bits = _ODD[:, None] * part[None, :]
-        draw = (bits >> np.uint64(52)).astype(np.int32)
-        rate, shift = _RATE[draw], _SHIFT[draw]
-        step = np.floor(np.log(weights[at : at + _CHUNK])[None, :] / rate + shift)
-        cost = _LOG_COST[(bits >> np.uint64(36)).astype(np.uint16)] - rate * (step - shift + 1)
-        best = cost.argmin(axis=1)
-        rows = np.arange(_DRAWS)
-        lower = cost[rows, best] < least
-        least[lower] = cost[rows, best][lower]
-        drawn[lower] = _mixed(part[best] + step[rows, best].astype(np.int64).astype(np.uint64))[lower]
+    rows = np.arange(_DRAWS)
+    unit = weights == 1
+    # Most shingles weigh 1, which needs no logarithm and no step.
+    for own in (unit, ~unit):
+        own_found, logs = found[own], np.log(weights[own])
+        for at in range(0, len(own_found), _CHUNK):
+            part = own_found[at : at + _CHUNK]
+            bits = _ODD[:, None] * part[None, :]
+            draw = (bits >> np.uint64(52)).view(np.int64)
+            cost = _LOG_COST.take(((bits >> np.uint64(36)) & np.uint64(0xFFFF)).view(np.int64))
+            if own is unit:
+                cost -= _UNIT_STEP.take(draw)
+                best = cost.argmin(axis=1)
+                sample = part[best]
+            else:
+                rate, shift = _RATE.take(draw), _SHIFT.take(draw)
+                step = np.floor(logs[at : at + _CHUNK] / rate + shift)
+                cost -= rate * (step - shift + 1)
+                best = cost.argmin(axis=1)
+                sample = part[best] + step[rows, best].astype(np.int64).astype(np.uint64)
+            lower = cost[rows, best] < least
+            least[lower] = cost[rows, best][lower]
+            drawn[lower] = _mixed(sample)[lower]
     return drawn
 
 
@@ -110,26 +123,32 @@ def weighted_jaccard(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """``node`` and the smallest node of its component, ``root``, for links ``a``-``b``.
+    """``node`` and the smallest node of its component, ``root``, for links ``a``-``b``; roots have no row.
 
     Nodes are hung on their smallest neighbour in turns, over larger and over
-    smaller neighbours, until nothing moves.  Neighbours are never gathered in one place.
+    smaller neighbours, until each hangs on one root.  Neighbours are never gathered in one place.
     """
-
-    def state(frame: DataFrame) -> tuple:
-        return tuple(frame.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
     edges = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    before, now = None, state(edges)
-    while before != now:
+    while True:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+        between = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up + down > 1")
+        if not between.count():
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         both = edges.union(edges.select("b", "a")).toDF("u", "v")
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         larger = both.join(least, "u").where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = saved(smaller.union(least.toDF("a", "b")).distinct(), "links")
-        before, now = now, state(edges)
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (as ``connected`` gives them) after further links: only the components that these join are worked on."""
+    for end in ("a", "b"):
+        links = links.join(roots.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    joined = connected(links.select("a", "b"))
+    moved = roots.join(joined.toDF("root", "higher"), "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
+    return saved(moved.union(joined), "roots")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -177,12 +196,15 @@ def _linked(members: DataFrame, texts: DataFrame, rarity) -> DataFrame:
                 alike.append(weighted_jaccard(known, weighted_shingles(b, rarity.value)) >= SIMILARITY)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    links = roots = compared = None
+    roots = compared = None
     turn = 0
     while True:
         grouped = members.withColumn("root", F.col("node")) if roots is None else members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        pivots = grouped.groupBy("key").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node", "root")).alias("pivot"))
-        pairs = grouped.join(pivots, "key").where("root != pivot.root").select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
+        seeds = range(turn, turn + MORE_PIVOTS) if turn else [0]
+        turn += len(seeds)
+        pivots = grouped.groupBy("key").agg(F.array(*[F.min(F.struct(F.xxhash64(F.lit(seed), "node"), "node", "root")) for seed in seeds]).alias("pivots"))
+        other = F.filter("pivots", lambda pivot: pivot["root"] != F.col("root"))
+        pairs = grouped.join(pivots, "key").select(F.explode(other).alias("pivot"), F.col("node").alias("b")).select(F.col("pivot.node").alias("a"), "b").distinct()
         drawn = texts.select("node", "draws")
         agree = F.size(F.filter(F.zip_with("pivot_draws", "draws", lambda x, y: x == y), lambda same: same))
         pairs = pairs.join(drawn.toDF("a", "pivot_draws"), "a").join(drawn.toDF("b", "draws"), "b").where(agree >= LEAST_DRAWS).select("a", "b")
@@ -194,12 +216,12 @@ def _linked(members: DataFrame, texts: DataFrame, rarity) -> DataFrame:
         with_both = with_pivot.join(texts.select(F.col("node").alias("b"), "text"), "b").select("a", "b", "pivot_text", "text")
         found = saved(with_both.mapInArrow(compare, "a bigint, b bigint"), "similar-texts")
         new = not found.isEmpty()
-        links = found if links is None else links.union(found)
-        if new or roots is None:
-            roots = connected(links)
+        if roots is None:
+            roots = connected(found)
+        elif new:
+            roots = with_links(roots, found)
         if not new:
             return roots
-        turn += 1
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,6 +230,12 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without all but the first (by ``doc_id``) of each near-duplicate group."""
+    """The documents without all but the first (by ``doc_id``) of each near-duplicate group.
+
+    Of rows that repeat both ``doc_id`` and text one stays.  Rows without a ``doc_id`` all stay.
+    """
     surplus = saved(near_duplicate_groups(docs).where("doc_id != group_id").select("doc_id"), "surplus-copies")
-    return docs.join(surplus, "doc_id", "left_anti")
+    repeated = saved(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = docs.join(surplus, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
