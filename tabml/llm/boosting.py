@@ -10,6 +10,8 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabml.llm.storage import saved
+
 
 @dataclass
 class BoostedScorer:
@@ -36,6 +38,7 @@ def fit_boosted(rows: DataFrame, trees: int = 20, depth: int = 4, seed: int = 3)
 
     Every fourth row by ``order`` is kept from the trees and fits the calibration.
     """
+    rows = saved(rows.select("features", "label", "order"), "training-features")
     counts = {row.label: row["count"] for row in rows.groupBy("label").count().collect()}
     total = sum(counts.values())
     share = counts.get(1.0, 0) / total if total else 0.0

@@ -33,6 +33,8 @@ DISGUISES = str.maketrans("013457@$!", "oieastasi")
 
 _WORD = re.compile(r"[^\W_]+")
 _HIDDEN = re.compile(r"(?<!\S)(?=\S*[^\W\d_])[\w@$!*]*[^\W_][\d@$!*]+[^\W\d_][\w@$!*]*")
+# Part of every hidden word, and found faster.
+_SWAPPED = re.compile(r"[^\W_][\d@$!*]+[^\W\d_]")
 _SPELLED = re.compile(r"(?<!\w)(?:\w[ .\-*_]){3,}\w(?!\w)")
 
 
@@ -89,7 +91,7 @@ class ToxicFeatures:
         hits = [at for at, word in enumerate(words) if word[: STEMS.start] in openings and self.is_toxic(word)]
         n, size = max(1, len(words)), max(1, len(text))
         addressed = sum(not SECOND_PERSON.isdisjoint(words[max(0, at - 4) : at + 5]) for at in hits)
-        hidden = _HIDDEN.findall(text)
+        hidden = _HIDDEN.findall(text) if _SWAPPED.search(text) else []
         spelled = _SPELLED.findall(text)
         unmasked = [re.sub(r"[\W_]", "", word.lower().translate(DISGUISES)) for word in (*hidden, *spelled)]
         counts = np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=128)
