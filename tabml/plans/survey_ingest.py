@@ -65,8 +65,7 @@ def survey_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame
     return survey_csv.infer_types(read_table(spark, data_dir, CSV_LINES))
 
 
-# Reference SQL (DuckDB dialect).  DuckDB's regular expressions have no
-# look-ahead, so fields are tokenised left to right instead: a quoted field
+# Reference SQL (DuckDB dialect).  Fields are tokenised left to right: a quoted field
 # (doubled quotes inside) or a run of non-commas, each after a comma or the
 # line start.  For lines whose quotes enclose whole fields, as the exports
 # write them, this is the same split.
