@@ -6,14 +6,17 @@ consistent weighted sampling draws the same shingle from two texts with a
 chance equal to their weighted Jaccard similarity; texts that agree in a band
 of draws, and in most draws altogether, are compared in full.
 
-Equal texts are settled first, by hash.  Among the others a band's texts are
-compared with one pivot and not with each other.  Some more pivots follow, for
-texts not yet in one group, until a round finds no further link.
+Equal texts are settled first, by hash.  The others meet in their bands, in
+blocks of bounded size.  A block's texts are not all compared with each other:
+a leader takes the texts that most likely belong to it, the next leader comes
+from the rest.  Further rounds look only at bands that still hold several
+groups, and compare texts across these, until a round finds no further link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,10 @@ ROWS = 4
 LEAST_DRAWS = 38
 LEAST_WEIGHT = 0.75
 RARE = 1000
-MORE_PIVOTS = 8
+# A text with this many equal draws needs no second leader: at a similarity of 0.8 one in 10 has as many.
+SURE_DRAWS = 56
+PARTNERS = 4
+BLOCK_TEXTS = 512
 
 _DRAWS = BANDS * ROWS
 _random = np.random.default_rng(17)
@@ -151,6 +157,100 @@ def with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
     return saved(moved.union(joined), "roots")
 
 
+def pairs_with_leaders(draws: np.ndarray) -> list[tuple[int, int]]:
+    """Likely pairs of a block's rows, such that each row meets those it most likely belongs to.
+
+    Rows lead in turn unless a leader has settled them.  A leader meets all
+    unsettled rows that agree in LEAST_DRAWS or more, and the most similar
+    PARTNERS of the settled ones.
+    """
+    pairs: list[tuple[int, int]] = []
+    settled = np.zeros(len(draws), bool)
+    met = np.zeros(len(draws), np.int64)
+    for leader in range(len(draws)):
+        if settled[leader]:
+            continue
+        settled[leader] = True
+        agree = np.count_nonzero(draws == draws[leader], axis=1)
+        agree[leader] = 0
+        likely = agree >= LEAST_DRAWS
+        if not likely.any():
+            continue
+        taken = np.flatnonzero(likely & settled)
+        free = np.flatnonzero(likely & ~settled)
+        nearest = taken[np.argsort(-agree[taken], kind="stable")[:PARTNERS]]
+        pairs += [(leader, other) for other in (*free.tolist(), *nearest.tolist())]
+        met[free] += 1
+        settled[free] = (agree[free] >= SURE_DRAWS) | (met[free] >= PARTNERS)
+    return pairs
+
+
+def pairs_across(draws: np.ndarray, roots: np.ndarray, turn: int) -> list[tuple[int, int]]:
+    """For each row outside the block's largest group, up to PARTNERS likely rows of other groups; each ``turn`` ranks close ones anew."""
+    pairs: list[tuple[int, int]] = []
+    random = np.random.default_rng(turn)
+    found, group, sizes = np.unique(roots, return_inverse=True, return_counts=True)
+    if len(found) < 2:
+        return pairs
+    for row in np.flatnonzero(group != sizes.argmax()):
+        agree = np.count_nonzero(draws == draws[row], axis=1)
+        likely = np.flatnonzero((agree >= LEAST_DRAWS) & (group != group[row]))
+        if len(likely) > PARTNERS:
+            likely = likely[np.argsort(-agree[likely] - random.integers(0, 8, len(likely)), kind="stable")[:PARTNERS]]
+        pairs += [(int(row), other) for other in likely.tolist()]
+    return pairs
+
+
+def likely_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of texts in one band that agree in LEAST_DRAWS or more draws.
+
+    ``members`` has ``key``, ``node``, ``draws``, ``root``, and for each key ``n`` (rows) and
+    ``first`` (the smallest ``order``).  Large bands are dealt into blocks; the first text is in each of them.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    own = F.array(F.pmod(F.xxhash64("key", "order"), blocks))
+    block = F.explode(F.when(F.col("order") == F.col("first"), F.sequence(F.lit(0).cast("bigint"), blocks - 1)).otherwise(own))
+    dealt = members.select("key", block.alias("block"), "order", "node", "root", "draws")
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            nodes, roots = (block.column(name).to_numpy() for name in ("node", "root"))
+            draws = np.frombuffer(b"".join(block.column("draws").to_pylist()), np.uint8).reshape(-1, _DRAWS)
+            edges = np.flatnonzero(block.column("starts").to_numpy(zero_copy_only=False)).tolist()
+            found = []
+            for at, end in zip(edges, [*edges[1:], len(nodes)]):
+                part = draws[at:end]
+                rows = pairs_across(part, roots[at:end], turn) if turn else pairs_with_leaders(part)
+                found += [(at + x, at + y) for x, y in rows]
+            ends = nodes[np.array(found, np.int64).reshape(-1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(ends.min(axis=1)), pa.array(ends.max(axis=1))], ["a", "b"])
+
+    ordered = dealt.repartition("key", "block").sortWithinPartitions("key", "block", "order", "node")
+    return ordered.mapInArrow(pairs, "a bigint, b bigint").distinct()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows in batches that hold whole blocks; ``starts`` marks each block's first row."""
+    held = None
+    for batch in batches:
+        if held is not None:
+            batch = pa.concat_batches([held, batch])
+        starts = _starts(batch)
+        last = int(np.flatnonzero(starts)[-1]) if len(starts) else 0
+        if last:
+            yield batch.slice(0, last).append_column("starts", pa.array(starts[:last]))
+        held = batch.slice(last)
+    if held is not None and held.num_rows:
+        yield held.append_column("starts", pa.array(_starts(held)))
+
+
+def _starts(batch: pa.RecordBatch) -> np.ndarray:
+    keys, blocks = batch.column("key").to_numpy(), batch.column("block").to_numpy()
+    starts = np.ones(len(keys), bool)
+    starts[1:] = (keys[1:] != keys[:-1]) | (blocks[1:] != blocks[:-1])
+    return starts
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest ``doc_id`` of its group, for every document.
 
@@ -161,12 +261,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shares = document_frequencies(docs, lambda text: np.unique(shingles(text))).shares()
     rarity = docs.sparkSession.sparkContext.broadcast(rarity_weights(shares))
 
-    @F.arrow_udf("struct<keys: array<bigint>, draws: array<int>>")
+    @F.arrow_udf("struct<keys: array<bigint>, draws: binary>")
     def signature(texts: pa.Array) -> pa.Array:
         found = (weighted_shingles(text.as_py(), rarity.value) for text in texts)
         drawn = [draws(*x) if len(x[0]) else None for x in found]
         keys = pa.array([[] if x is None else band_keys(x) for x in drawn], pa.list_(pa.int64()))
-        short = pa.array([[] if x is None else x.astype(np.uint32).view(np.int32) for x in drawn], pa.list_(pa.int32()))
+        short = pa.array([b"" if x is None else x.astype(np.uint8).tobytes() for x in drawn], pa.binary())
         return pa.StructArray.from_arrays([keys, short], ["keys", "draws"])
 
     own = F.col("text").isNull()
@@ -174,46 +274,40 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = saved(docs.select("doc_id", content.alias("content"), signature("text").alias("signature")), "signatures")
     # A text's copies are represented by the one with the smallest id.
     distinct = saved(signed.groupBy("content").agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("content", "first.doc_id", "first.signature.*"), "distinct-texts")
-    members = distinct.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = saved(members.join(shared, "key"), "band-members")
-    compared = distinct.select("doc_id", "draws").join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
-    texts = saved(docs.join(saved(compared, "compared-draws"), "doc_id").select(F.col("doc_id").alias("node"), "text", "draws"), "compared-texts")
-    roots = _linked(members, texts, rarity)
+    members = distinct.select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"), "draws")
+    roots = _linked(members, docs, rarity)
     by_text = distinct.join(roots, distinct.doc_id == roots.node, "left").select("content", F.coalesce("root", "doc_id").alias("group_id"))
     return signed.select("doc_id", "content").join(by_text, "content").select("doc_id", "group_id").distinct()
 
 
-def _linked(members: DataFrame, texts: DataFrame, rarity) -> DataFrame:
+def _linked(members: DataFrame, docs: DataFrame, rarity) -> DataFrame:
     """Components of texts that are alike, from pairs that share a band."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(maxsize=16)(lambda text: weighted_shingles(text, rarity.value))
         for batch in small_batches(batches):
-            pivot, known, alike = None, None, []
-            for a, b in zip(batch.column("pivot_text").to_pylist(), batch.column("text").to_pylist()):
-                if a != pivot:
-                    pivot, known = a, weighted_shingles(a, rarity.value)
-                alike.append(weighted_jaccard(known, weighted_shingles(b, rarity.value)) >= SIMILARITY)
+            texts = zip(batch.column("a_text").to_pylist(), batch.column("b_text").to_pylist())
+            alike = [weighted_jaccard(known(a), known(b)) >= SIMILARITY for a, b in texts]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    roots = compared = None
+    roots = compared = texts = None
     turn = 0
     while True:
-        grouped = members.withColumn("root", F.col("node")) if roots is None else members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        seeds = range(turn, turn + MORE_PIVOTS) if turn else [0]
-        turn += len(seeds)
-        pivots = grouped.groupBy("key").agg(F.array(*[F.min(F.struct(F.xxhash64(F.lit(seed), "node"), "node", "root")) for seed in seeds]).alias("pivots"))
-        other = F.filter("pivots", lambda pivot: pivot["root"] != F.col("root"))
-        pairs = grouped.join(pivots, "key").select(F.explode(other).alias("pivot"), F.col("node").alias("b")).select(F.col("pivot.node").alias("a"), "b").distinct()
-        drawn = texts.select("node", "draws")
-        agree = F.size(F.filter(F.zip_with("pivot_draws", "draws", lambda x, y: x == y), lambda same: same))
-        pairs = pairs.join(drawn.toDF("a", "pivot_draws"), "a").join(drawn.toDF("b", "draws"), "b").where(agree >= LEAST_DRAWS).select("a", "b")
+        rooted = members.withColumn("root", F.col("node")) if roots is None else members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rooted = rooted.withColumn("order", F.xxhash64(F.lit(turn), "node"))
+        # Bands whose texts are all in one group have nothing left to find.
+        open_keys = rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("order").alias("first"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        open_members = saved(rooted.join(open_keys.drop("low", "high"), "key"), "band-members")
+        members = open_members.select("key", "node", "draws")
+        pairs = likely_pairs(open_members, turn)
         if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti").join(compared.toDF("b", "a"), ["a", "b"], "left_anti")
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = saved(pairs, "likely-pairs")
         compared = pairs if compared is None else compared.union(pairs)
-        with_pivot = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("pivot_text")), "a")
-        with_both = with_pivot.join(texts.select(F.col("node").alias("b"), "text"), "b").select("a", "b", "pivot_text", "text")
+        if texts is None:
+            texts = saved(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id"), "compared-texts")
+        with_one = pairs.join(texts.toDF("a", "a_text"), "a")
+        with_both = with_one.join(texts.toDF("b", "b_text"), "b").select("a", "b", "a_text", "b_text")
         found = saved(with_both.mapInArrow(compare, "a bigint, b bigint"), "similar-texts")
         new = not found.isEmpty()
         if roots is None:
@@ -222,6 +316,7 @@ def _linked(members: DataFrame, texts: DataFrame, rarity) -> DataFrame:
             roots = with_links(roots, found)
         if not new:
             return roots
+        turn += 1
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

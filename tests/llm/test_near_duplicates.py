@@ -73,3 +73,40 @@ def test_draws_agree_as_often_as_texts_are_alike():
     one, two = (np.sort(np.concatenate([shared, x])) for x in (own, other))
     agreed = np.mean(N.draws(one, weigh(one)) == N.draws(two, weigh(two)))
     assert abs(agreed - N.weighted_jaccard((one, weigh(one)), (two, weigh(two)))) < 0.2
+
+
+def made_up_draws(groups, size, changed=6):
+    """Invented draws: in each group all rows share most of theirs."""
+    rng = np.random.default_rng(9)
+    rows = np.repeat(rng.integers(0, 256, (groups, N.BANDS * N.ROWS), dtype=np.uint8), size, axis=0)
+    for row in rows:
+        row[rng.choice(len(row), changed, replace=False)] = rng.integers(0, 256, changed)
+    return rows
+
+
+def test_leaders_connect_each_group_with_few_pairs():
+    pairs = N.pairs_with_leaders(made_up_draws(groups=3, size=100))
+    assert all(a // 100 == b // 100 for a, b in pairs)
+    reached = {0, 100, 200}
+    for _ in range(10):
+        reached |= {x for pair in pairs if reached & set(pair) for x in pair}
+    assert reached == set(range(300))
+    assert len(pairs) < 300 * 2 * N.PARTNERS
+
+
+def test_later_rounds_pair_only_texts_of_different_groups():
+    draws = made_up_draws(groups=1, size=50)
+    roots = np.array([1] * 40 + [2] * 10)
+    pairs = N.pairs_across(draws, roots, turn=1)
+    assert {a for a, _ in pairs} == set(range(40, 50))
+    assert all(roots[a] != roots[b] for a, b in pairs)
+    assert N.pairs_across(draws, np.ones(50, int), turn=1) == []
+
+
+def test_bands_larger_than_a_block_stay_connected(spark, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK_TEXTS", 4)
+    rng = random.Random(8)
+    words = rng.choices(WORDS, k=200)
+    rows = [(i, " ".join([*words[:i], f"changed{i}", *words[i + 1 :]])) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.group_id for r in N.near_duplicate_groups(docs).collect()} == {0}
