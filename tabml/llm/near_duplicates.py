@@ -201,16 +201,26 @@ def pairs_across(draws: np.ndarray, roots: np.ndarray, turn: int) -> list[tuple[
     return pairs
 
 
+def in_first_band(one: np.ndarray, other: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """Whether rows of draws agree in the band given for them and in none before it."""
+    agree = (one == other).reshape(-1, BANDS, ROWS).all(axis=2)
+    return agree.argmax(axis=1) == bands
+
+
 def likely_pairs(members: DataFrame, turn: int) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of texts in one band that agree in LEAST_DRAWS or more draws.
 
-    ``members`` has ``key``, ``node``, ``draws``, ``root``, and for each key ``n`` (rows) and
+    In the first turn a pair comes from the first band that it shares, and not
+    again from the others.  As stored draws are short, a band may seem shared that
+    is not; the later turns, which leave nothing out, find such pairs.
+
+    ``members`` has ``key``, ``band``, ``node``, ``draws``, ``root``, and for each key ``n`` (rows) and
     ``first`` (the smallest ``order``).  Large bands are dealt into blocks; the first text is in each of them.
     """
     blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
     own = F.array(F.pmod(F.xxhash64("key", "order"), blocks))
     block = F.explode(F.when(F.col("order") == F.col("first"), F.sequence(F.lit(0).cast("bigint"), blocks - 1)).otherwise(own))
-    dealt = members.select("key", block.alias("block"), "order", "node", "root", "draws")
+    dealt = members.select("key", "band", block.alias("block"), "order", "node", "root", "draws")
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -222,7 +232,10 @@ def likely_pairs(members: DataFrame, turn: int) -> DataFrame:
                 part = draws[at:end]
                 rows = pairs_across(part, roots[at:end], turn) if turn else pairs_with_leaders(part)
                 found += [(at + x, at + y) for x, y in rows]
-            ends = nodes[np.array(found, np.int64).reshape(-1, 2)]
+            met = np.array(found, np.int64).reshape(-1, 2)
+            if not turn:
+                met = met[in_first_band(draws[met[:, 0]], draws[met[:, 1]], block.column("band").to_numpy()[met[:, 0]])]
+            ends = nodes[met]
             yield pa.RecordBatch.from_arrays([pa.array(ends.min(axis=1)), pa.array(ends.max(axis=1))], ["a", "b"])
 
     ordered = dealt.repartition("key", "block").sortWithinPartitions("key", "block", "order", "node")
@@ -274,7 +287,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = saved(docs.select("doc_id", content.alias("content"), signature("text").alias("signature")), "signatures")
     # A text's copies are represented by the one with the smallest id.
     distinct = saved(signed.groupBy("content").agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("content", "first.doc_id", "first.signature.*"), "distinct-texts")
-    members = distinct.select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"), "draws")
+    members = distinct.select(F.posexplode("keys").alias("band", "key"), F.col("doc_id").alias("node"), "draws")
     roots = _linked(members, docs, rarity)
     by_text = distinct.join(roots, distinct.doc_id == roots.node, "left").select("content", F.coalesce("root", "doc_id").alias("group_id"))
     return signed.select("doc_id", "content").join(by_text, "content").select("doc_id", "group_id").distinct()
@@ -298,7 +311,7 @@ def _linked(members: DataFrame, docs: DataFrame, rarity) -> DataFrame:
         # Bands whose texts are all in one group have nothing left to find.
         open_keys = rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("order").alias("first"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         open_members = saved(rooted.join(open_keys.drop("low", "high"), "key"), "band-members")
-        members = open_members.select("key", "node", "draws")
+        members = open_members.select("key", "band", "node", "draws")
         pairs = likely_pairs(open_members, turn)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
@@ -314,7 +327,7 @@ def _linked(members: DataFrame, docs: DataFrame, rarity) -> DataFrame:
             roots = connected(found)
         elif new:
             roots = with_links(roots, found)
-        if not new:
+        if turn and not new:
             return roots
         turn += 1
 

@@ -94,6 +94,13 @@ def test_leaders_connect_each_group_with_few_pairs():
     assert len(pairs) < 300 * 2 * N.PARTNERS
 
 
+def test_pairs_count_in_their_first_shared_band_only():
+    one = np.zeros((3, N.BANDS * N.ROWS), np.uint8)
+    other = one.copy()
+    other[:, 0] = 1  # the first band differs
+    assert N.in_first_band(one, other, np.array([0, 1, 2])).tolist() == [False, True, False]
+
+
 def test_later_rounds_pair_only_texts_of_different_groups():
     draws = made_up_draws(groups=1, size=50)
     roots = np.array([1] * 40 + [2] * 10)
