@@ -105,7 +105,7 @@ def _headers(cleaned: DataFrame, schema: Sequence[tuple[str, str]] = ()) -> Data
     return cleaned.where(F.col("line_no") == 1).select(*cols)
 
 
-def _cleaned(lines: DataFrame, file_col: str, no_col: str, line_col: str) -> DataFrame:
+def _cleaned(lines: DataFrame, file_col: str = "file_name", no_col: str = "line_no", line_col: str = "line") -> DataFrame:
     return lines.select(
         F.col(file_col).alias("file_name"),
         F.col(no_col).alias("line_no"),
@@ -161,12 +161,15 @@ def infer_types(lines: DataFrame, **cols) -> DataFrame:
     missing ones are null.  A column is ``int`` if every non-null value is a
     32-bit integer, ``bigint`` if 64-bit, ``double`` if every value is a
     decimal number, ``date`` if every value is ``yyyy-MM-dd``, else
-    ``string``; a column with no value is ``string``.  Partial aggregation
+    ``string``; a column with no value, such as one found only in a file
+    without data lines, is ``string``.  Partial aggregation
     keeps one row per column per task before the shuffle.
     """
     dl = data_lines(lines, **cols)
     pairs = dl.select(F.inline(F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("value"))))
     pairs = pairs.where(F.col("name").isNotNull()).select("name", null_if_missing(F.col("value")).alias("value"))
+    named = _headers(_cleaned(lines, **cols)).select(F.explode("header").alias("name"), F.lit(None).cast("string").alias("value"))
+    pairs = pairs.unionByName(named)
     v = F.col("value")
     present = v.isNotNull()
     agg = pairs.groupBy("name").agg(

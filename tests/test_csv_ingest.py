@@ -83,3 +83,9 @@ def test_fields_of_lines_with_odd_quotes(spark):
     lines = spark.createDataFrame([(t,) for t in texts], "text string")
     for row in lines.select("text", survey_csv.split_fields(lines.text).alias("fields")).collect():
         assert row.fields == R.split_line(row.text)
+
+
+def test_columns_of_a_file_without_data_lines_are_strings(spark):
+    lines = spark.createDataFrame([("a", 1, "id"), ("a", 2, "7"), ("b", 1, "id,extra")], "file_name string, line_no int, line string")
+    got = {r["column_name"]: r["inferred_type"] for r in survey_csv.infer_types(lines).collect()}
+    assert got == {"id": "int", "extra": "string"}
