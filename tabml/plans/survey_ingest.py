@@ -21,11 +21,10 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "reason", "line"]
 
 
 def outcomes(lines: DataFrame) -> DataFrame:
-    """Parsed lines with ``outcome`` = 'survey' or 'quarantine'."""
+    """Parsed lines with ``outcome`` = 'survey' or 'quarantine'; only the latter keep their ``line``."""
     parsed = survey_csv.parse_lines(lines, EXPORT_SCHEMA)
-    return parsed.withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("survey")).otherwise(F.lit("quarantine"))
-    )
+    valid = F.col("reason").isNull()
+    return parsed.withColumns({"outcome": F.when(valid, F.lit("survey")).otherwise(F.lit("quarantine")), "line": F.when(~valid, F.col("line"))})
 
 
 def write_outcomes(lines: DataFrame, path: str) -> None:

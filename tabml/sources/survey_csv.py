@@ -7,9 +7,9 @@ file is its header.  Parsing is done with column expressions only:
 * fields split on commas outside double quotes; a quoted field loses its
   quotes and doubled quotes become one;
 * blank lines and repeats of the header are skipped;
-* each data line is matched to its file's header by a join on the file name
-  (adaptive execution broadcasts the small header side, or splits a file with
-  very many lines when the join is a shuffle).
+* each data line is matched to its file's header by a join on the file name;
+  the headers are written to a small table first, so that Spark knows their
+  size and broadcasts them instead of shuffling the lines.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import spread
+from tabml.session import fresh_folder
 
 # Stands before "c" for a comma between fields and before "e" for itself.
 _ESCAPE = "\x02"
@@ -126,8 +127,12 @@ def data_lines(
     Blank lines and lines equal to the header are dropped.
     """
     cleaned = _cleaned(spread(lines), file_col, no_col, line_col)
+    spark = lines.sparkSession
+    path = fresh_folder(spark, "export-headers")
+    _headers(_cleaned(lines, file_col, no_col, line_col), schema).write.parquet(path)
+    headers = spark.read.parquet(path)
     body = cleaned.where((F.col("line_no") != 1) & ~F.col("text").rlike(r"^\s*$"))
-    joined = body.join(_headers(cleaned, schema), on="file_name").where(F.col("text") != F.col("header_text"))
+    joined = body.join(headers, on="file_name").where(F.col("text") != F.col("header_text"))
     return joined.drop("text", "header_text").withColumn("fields", split_fields(clean_line(F.col("line"))))
 
 

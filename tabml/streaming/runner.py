@@ -3,25 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tabml.session import stable_folder
+from tabml.sources.tables import table_path
 from tabml.sources.versioned import latest_version, new_version
 
 
+@dataclass(frozen=True)
+class TableFiles:
+    """The files that make up a table, as a stream can watch them.
+
+    ``pattern`` selects file names in ``folder`` (None: all), and ``version``
+    changes when a table that is one file is replaced.
+    """
+
+    folder: str
+    pattern: str | None = None
+    version: str = ""
+
+    def state_folder(self, spark: SparkSession, job: str) -> str:
+        """Where ``job`` keeps its progress over these files."""
+        return stable_folder(spark, job, self.folder, self.pattern or "", self.version)
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> TableFiles:
+    """The same files that a batch read of the table takes: its folder's, or the one file that it is."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path = files.makeQualified(path)
+    status = files.getFileStatus(path)
+    if status.isDirectory():
+        return TableFiles(path.toString())
+    return TableFiles(path.getParent().toString(), path.getName(), f"{status.getLen()}-{status.getModificationTime()}")
+
+
 def file_stream(
     spark: SparkSession,
     source_dir: str,
-    pattern: str,
+    pattern: str | None,
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream of rows from Parquet files in ``source_dir`` whose names match ``pattern``.
+    """Stream of rows from the Parquet files in ``source_dir``, or those whose names match ``pattern``.
 
     Files already processed are recorded in the checkpoint and never re-read.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 
 from tabml.plans import survey_ingest as I
+from tabml.sources import survey_csv
 from tabml.streaming import csv_ingest, survey_streams
 
 
@@ -79,3 +80,41 @@ def test_incremental_ingest_equals_batch_ingest(spark, small_dir):
     assert len(keys) == len(set(keys))
     q = csv_ingest.ingested_quarantine(spark, f"{base}/out").count()
     assert q == I.quarantine(spark, batch_path).count()
+
+
+def test_lines_wait_for_a_header_that_arrives_later(spark, small_dir):
+    """One export in three files: some lines, then the header with others, then the rest."""
+    base = tempfile.mkdtemp(prefix="stream-")
+    lines = spark.read.parquet(f"{small_dir}/survey_csv_lines.parquet")
+    parts = [lines.where("line_no % 3 = 0"), lines.where("line_no % 3 = 1"), lines.where("line_no % 3 = 2")]
+    for i, part in enumerate(parts):
+        _drop_file(part, f"{base}/in/part-{i}.parquet")
+        csv_ingest.ingest_available(spark, f"{base}/in", None, lines.schema, f"{base}/cp", f"{base}/out")
+    I.write_outcomes(lines, f"{base}/batch")
+    for stream, batch in ((csv_ingest.ingested_survey, I.typed_survey), (csv_ingest.ingested_quarantine, I.quarantine)):
+        assert sorted(map(str, stream(spark, f"{base}/out").collect())) == sorted(map(str, batch(spark, f"{base}/batch").collect()))
+
+
+def test_streams_read_the_files_that_batch_jobs_read(spark, small_dir):
+    """A table in one file, the same file rewritten beside a similar name, a folder, and a folder with a new part."""
+    base = tempfile.mkdtemp(prefix="stream-")
+    survey = spark.read.parquet(f"{small_dir}/passenger_survey.parquet")
+
+    def counted(data_dir):
+        return sum(r["n"] for r in survey_streams.streaming_class_balance(spark, data_dir).collect())
+
+    _drop_file(survey, f"{base}/one/passenger_survey.parquet")
+    assert counted(f"{base}/one") == survey.count()
+    _drop_file(survey.union(survey), f"{base}/one/passenger_survey.parquet")
+    _drop_file(survey, f"{base}/one/passenger_survey_old.parquet")
+    assert counted(f"{base}/one") == 2 * survey.count()
+    survey.repartition(3).write.parquet(f"{base}/many/passenger_survey.parquet")
+    assert counted(f"{base}/many") == survey.count()
+    survey.write.mode("append").parquet(f"{base}/many/passenger_survey.parquet")
+    assert counted(f"{base}/many") == 2 * survey.count()
+
+
+def test_headers_are_broadcast_to_the_lines(spark, medium_dir):
+    lines = spark.read.parquet(f"{medium_dir}/survey_csv_lines.parquet")
+    plan = survey_csv.data_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
