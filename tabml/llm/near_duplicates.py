@@ -10,7 +10,9 @@ Equal texts are settled first, by hash.  The others meet in their bands, in
 blocks of bounded size.  A block's texts are not all compared with each other:
 a leader takes the texts that most likely belong to it, the next leader comes
 from the rest.  Further rounds look only at bands that still hold several
-groups, and compare texts across these, until a round finds no further link.
+groups, and compare texts across these: first each with its most similar
+partners, which joins most groups at little cost, and in the last round all
+likely pairs that are left.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ RARE = 1000
 SURE_DRAWS = 56
 PARTNERS = 4
 BLOCK_TEXTS = 512
+PAIRS_HELD = 100_000
 
 _DRAWS = BANDS * ROWS
 _random = np.random.default_rng(17)
@@ -185,8 +188,11 @@ def pairs_with_leaders(draws: np.ndarray) -> list[tuple[int, int]]:
     return pairs
 
 
-def pairs_across(draws: np.ndarray, roots: np.ndarray, turn: int) -> list[tuple[int, int]]:
-    """For each row outside the block's largest group, up to PARTNERS likely rows of other groups; each ``turn`` ranks close ones anew."""
+def pairs_across(draws: np.ndarray, roots: np.ndarray, turn: int, most: int | None = PARTNERS) -> list[tuple[int, int]]:
+    """For each row outside the block's largest group, the likely rows of other groups.
+
+    They are the ``most`` similar ones, where each ``turn`` ranks close ones anew, or all without ``most``.
+    """
     pairs: list[tuple[int, int]] = []
     random = np.random.default_rng(turn)
     found, group, sizes = np.unique(roots, return_inverse=True, return_counts=True)
@@ -195,8 +201,8 @@ def pairs_across(draws: np.ndarray, roots: np.ndarray, turn: int) -> list[tuple[
     for row in np.flatnonzero(group != sizes.argmax()):
         agree = np.count_nonzero(draws == draws[row], axis=1)
         likely = np.flatnonzero((agree >= LEAST_DRAWS) & (group != group[row]))
-        if len(likely) > PARTNERS:
-            likely = likely[np.argsort(-agree[likely] - random.integers(0, 8, len(likely)), kind="stable")[:PARTNERS]]
+        if most is not None and len(likely) > most:
+            likely = likely[np.argsort(-agree[likely] - random.integers(0, 8, len(likely)), kind="stable")[:most]]
         pairs += [(int(row), other) for other in likely.tolist()]
     return pairs
 
@@ -207,7 +213,32 @@ def in_first_band(one: np.ndarray, other: np.ndarray, bands: np.ndarray) -> np.n
     return agree.argmax(axis=1) == bands
 
 
-def likely_pairs(members: DataFrame, turn: int) -> DataFrame:
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Add ``block``: large bands are dealt into blocks; the first text is in each of them."""
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    own = F.array(F.pmod(F.xxhash64("key", "order"), blocks))
+    return members.withColumn("block", F.explode(F.when(F.col("order") == F.col("first"), F.sequence(F.lit(0).cast("bigint"), blocks - 1)).otherwise(own)))
+
+
+def in_meeting_blocks(members: DataFrame) -> DataFrame:
+    """Add ``block`` such that any two texts of a band that are in different groups share one.
+
+    A band is a grid of blocks: all texts are dealt over its rows, and those outside
+    the band's largest group over its columns too.  A text is in all blocks of its row and column.
+    """
+    sizes = members.groupBy("key", "root").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("size", "root")).alias("largest"))
+    placed = members.join(largest, "key")
+    outside = F.col("root") != F.col("largest.root")
+    rows = F.ceil(F.col("n") / BLOCK_TEXTS)
+    columns = F.ceil((F.col("n") - F.col("largest.size")) / BLOCK_TEXTS)
+    row, column = F.pmod(F.xxhash64("key", "order"), rows), F.pmod(F.xxhash64("order", "key"), columns)
+    along = F.sequence(row * columns, (row + 1) * columns - 1)
+    down = F.sequence(column, column + (rows - 1) * columns, columns)
+    return placed.withColumn("block", F.explode(F.when(outside, F.array_union(along, down)).otherwise(along)))
+
+
+def likely_pairs(members: DataFrame, turn: int, most: int | None = PARTNERS) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of texts in one band that agree in LEAST_DRAWS or more draws.
 
     In the first turn a pair comes from the first band that it shares, and not
@@ -215,12 +246,9 @@ def likely_pairs(members: DataFrame, turn: int) -> DataFrame:
     is not; the later turns, which leave nothing out, find such pairs.
 
     ``members`` has ``key``, ``band``, ``node``, ``draws``, ``root``, and for each key ``n`` (rows) and
-    ``first`` (the smallest ``order``).  Large bands are dealt into blocks; the first text is in each of them.
+    ``first`` (the smallest ``order``).  Without ``most``, a later turn gives all such pairs of different groups.
     """
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
-    own = F.array(F.pmod(F.xxhash64("key", "order"), blocks))
-    block = F.explode(F.when(F.col("order") == F.col("first"), F.sequence(F.lit(0).cast("bigint"), blocks - 1)).otherwise(own))
-    dealt = members.select("key", "band", block.alias("block"), "order", "node", "root", "draws")
+    dealt = (in_meeting_blocks(members) if turn else in_blocks(members)).select("key", "band", "block", "order", "node", "root", "draws")
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -230,13 +258,16 @@ def likely_pairs(members: DataFrame, turn: int) -> DataFrame:
             found = []
             for at, end in zip(edges, [*edges[1:], len(nodes)]):
                 part = draws[at:end]
-                rows = pairs_across(part, roots[at:end], turn) if turn else pairs_with_leaders(part)
+                rows = pairs_across(part, roots[at:end], turn, most) if turn else pairs_with_leaders(part)
                 found += [(at + x, at + y) for x, y in rows]
-            met = np.array(found, np.int64).reshape(-1, 2)
-            if not turn:
-                met = met[in_first_band(draws[met[:, 0]], draws[met[:, 1]], block.column("band").to_numpy()[met[:, 0]])]
-            ends = nodes[met]
-            yield pa.RecordBatch.from_arrays([pa.array(ends.min(axis=1)), pa.array(ends.max(axis=1))], ["a", "b"])
+                if len(found) < PAIRS_HELD and end < len(nodes):
+                    continue
+                met = np.array(found, np.int64).reshape(-1, 2)
+                found = []
+                if not turn:
+                    met = met[in_first_band(draws[met[:, 0]], draws[met[:, 1]], block.column("band").to_numpy()[met[:, 0]])]
+                ends = np.unique(np.sort(nodes[met], axis=1), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
     ordered = dealt.repartition("key", "block").sortWithinPartitions("key", "block", "order", "node")
     return ordered.mapInArrow(pairs, "a bigint, b bigint").distinct()
@@ -304,15 +335,18 @@ def _linked(members: DataFrame, docs: DataFrame, rarity) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     roots = compared = texts = None
-    turn = 0
+    turn, most, new = 0, PARTNERS, True
     while True:
+        # Once few links are left to find, or partners would fill a block, one turn takes all likely pairs.
+        if turn and (not new or most >= BLOCK_TEXTS):
+            most = None
         rooted = members.withColumn("root", F.col("node")) if roots is None else members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         rooted = rooted.withColumn("order", F.xxhash64(F.lit(turn), "node"))
         # Bands whose texts are all in one group have nothing left to find.
         open_keys = rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("order").alias("first"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         open_members = saved(rooted.join(open_keys.drop("low", "high"), "key"), "band-members")
         members = open_members.select("key", "band", "node", "draws")
-        pairs = likely_pairs(open_members, turn)
+        pairs = likely_pairs(open_members, turn, most)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = saved(pairs, "likely-pairs")
@@ -327,8 +361,9 @@ def _linked(members: DataFrame, docs: DataFrame, rarity) -> DataFrame:
             roots = connected(found)
         elif new:
             roots = with_links(roots, found)
-        if turn and not new:
+        if most is None:
             return roots
+        most = most * 8 if turn else most
         turn += 1
 
 

@@ -117,3 +117,29 @@ def test_bands_larger_than_a_block_stay_connected(spark, monkeypatch):
     rows = [(i, " ".join([*words[:i], f"changed{i}", *words[i + 1 :]])) for i in range(100)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert {r.group_id for r in N.near_duplicate_groups(docs).collect()} == {0}
+
+
+def test_one_link_among_many_likely_pairs_is_found(spark, monkeypatch):
+    """Invented texts: the last one looks like all 300 variants of a text, but is alike enough to one only."""
+    monkeypatch.setattr(N, "PARTNERS", 1)
+    words = random.Random(5).choices(WORDS, k=800)
+
+    def changed(places):
+        return " ".join(f"new{at}" if at in places else word for at, word in enumerate(words))
+
+    odd = set(range(0, 800, 42))
+    rows = [(at, changed({2 * at + 101})) for at in range(300)]
+    rows += [(300, changed(set(sorted(odd)[:4]))), (301, changed(odd))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.group_id for r in N.near_duplicate_groups(docs).collect()} == {0}
+
+
+def test_all_texts_of_different_groups_meet(spark, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK_TEXTS", 4)
+    members = spark.range(40).selectExpr("1L key", "id node", "if(id < 25, 0, id % 4) root", "xxhash64(id) order", "40L n")
+    blocks = {}
+    for row in N.in_meeting_blocks(members).collect():
+        blocks.setdefault(row.block, []).append((row.node, row.root))
+    met = {(a, b) for rows in blocks.values() for a, x in rows for b, y in rows if x != y}
+    root = lambda node: 0 if node < 25 else node % 4
+    assert met == {(a, b) for a in range(40) for b in range(40) if root(a) != root(b)}
