@@ -1,6 +1,6 @@
 """Mix document sources to target shares, repeating small sources and thinning large ones.
 
-A document's hash decides where it stands in its source.  The words of each
+The hash of a document's id and text decides where it stands in its source.  The words of each
 source are summed by hash bucket; the bucket in which the budget runs out is
 split again, twice, until it holds about one document.  What lies below the
 resulting threshold is taken: no sort, and a smaller budget always takes a
@@ -96,7 +96,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     Null texts have no words; a source without words is not taken.  Repeated
     rows share their place, so they are taken or left together.
     """
-    measured = docs.select(F.struct("*").alias("row"), "source", n_words(F.col("text")).alias("size"), place("doc_id").alias("place"))
+    measured = docs.select(F.struct("*").alias("row"), "source", n_words(F.col("text")).alias("size"), place("doc_id", "text").alias("place"))
     thresholds = mix_thresholds(saved(measured.select("source", "size", "place"), "mix-sizes"))
     taken = copies_taken(measured, thresholds).where("taken_copies > 0")
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("taken_copies")))).select("row.*")
@@ -105,6 +105,6 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of each document, beside its source's size and target."""
     docs = read_table(spark, data_dir, "documents")
-    sized = saved(docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), place("doc_id").alias("place")), "mix-sizes")
+    sized = saved(docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), place("doc_id", "text").alias("place")), "mix-sizes")
     taken = copies_taken(sized, mix_thresholds(sized))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("taken_copies")).alias("taken"), "source")

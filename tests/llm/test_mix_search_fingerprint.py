@@ -51,6 +51,14 @@ def test_mix_of_odd_rows(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_documents_without_ids_are_mixed_one_by_one(spark):
+    """Invented texts: the target of source a is a quarter of its words."""
+    rows = [(None, f"word{i}", source) for source, n in (("a", 400), ("b", 100), ("c", 100)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    taken = {r.source: r["count"] for r in mixing.mix_documents(docs).groupBy("source").count().collect()}
+    assert taken == pytest.approx({"a": 100, "b": 200, "c": 300}, abs=1)
+
+
 def test_neighbours_found_nearly_as_by_comparing_all(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", 700)
     rng = np.random.default_rng(8)
