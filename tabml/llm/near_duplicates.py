@@ -377,8 +377,12 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat both ``doc_id`` and text one stays.  Rows without a ``doc_id`` all stay.
     """
-    surplus = saved(near_duplicate_groups(docs).where("doc_id != group_id").select("doc_id"), "surplus-copies")
-    repeated = saved(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    kept = docs.join(surplus, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    # One doc_id may stand on different texts, so both together tell documents apart.
+    known = docs.where("doc_id is not null").withColumn("document", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(known.select(F.col("document").alias("doc_id"), "text")).withColumnRenamed("doc_id", "document")
+    ids = saved(known.groupBy("document").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")), "document-ids")
+    first = groups.join(ids, "document").groupBy("group_id").agg(F.min(F.struct("doc_id", "document", "rows")).alias("first"))
+    first = saved(first.select("first.document", "first.rows"), "first-copies")
+    kept = known.join(first.where("rows = 1"), "document", "left_semi")
+    once = known.join(first.where("rows > 1"), "document", "left_semi").dropDuplicates(["document"])
+    return kept.unionByName(once).drop("document").unionByName(docs.where("doc_id is null"))

@@ -61,6 +61,16 @@ def test_one_of_each_group_stays(spark):
     assert kept.count(None) == 1
 
 
+def test_other_texts_with_the_id_of_a_copy_stay(spark):
+    """Invented texts: ids 5 and 7 stand on a copy and on an unrelated text each."""
+    rng = random.Random(6)
+    copied, near, one, two = (rng.choices(WORDS, k=150) for _ in range(4))
+    rows = [(3, copied), (5, copied), (5, one), (6, near), (7, [*near[:-1], "changed"]), (7, two)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id bigint, text string")
+    kept = sorted((r.doc_id, r.text) for r in N.keep_one_of_each(docs).collect())
+    assert kept == sorted((i, " ".join(words)) for i, words in [(3, copied), (5, one), (6, near), (7, two)])
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert N.near_duplicate_groups(docs).count() == 0
