@@ -2,7 +2,8 @@
 
 Very common terms say little and very rare ones change with every slip, so a
 fingerprint rests on the distinct terms whose share of all documents lies in
-BAND (an inverse-document-frequency band).  They are sorted, and a hash is
+BAND (an inverse-document-frequency band) and that LEAST_DOCUMENTS or more
+hold, however few documents there are.  They are sorted, and a hash is
 taken of those that fall into each of SUBSETS random parts of the lexicon.  An
 edit changes the hashes of the parts whose terms it touches and leaves the
 others, so the share of equal hashes tells how alike two texts are.
@@ -30,6 +31,7 @@ from tabml.llm.tokens import small_batches
 from tabml.sources.tables import read_table
 
 BAND = (0.00001, 0.02)
+LEAST_DOCUMENTS = 2
 SUBSETS = 64
 LEVELS = 3
 DIGITS = 4
@@ -111,8 +113,9 @@ def edited_fingerprints(spark: SparkSession, data_dir: str, band: tuple[float, f
     The edited copy ends in the beginning of the next document by falling ``doc_id``.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    shares = document_frequencies(docs, distinct_words).shares()
-    in_band = spark.sparkContext.broadcast((shares >= band[0]) & (shares <= band[1]))
+    frequencies = document_frequencies(docs, distinct_words)
+    shares = frequencies.shares()
+    in_band = spark.sparkContext.broadcast((frequencies.counts >= LEAST_DOCUMENTS) & (shares >= band[0]) & (shares <= band[1]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: deque = deque()

@@ -105,3 +105,11 @@ def test_fingerprints_of_documents_and_their_edits(spark, medium_dir):
         assert 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1
     other = [r for i, r in rows.items() if docs[i] != docs[following[i]] and r.n_chars > 200]
     assert np.mean([r.near_edited > r.near_next for r in other]) > 0.9
+
+
+def test_terms_of_a_single_document_do_not_change_its_fingerprint(spark, tmp_path):
+    """Invented texts: two documents each share five words, and every document has one word of its own."""
+    rows = [(i, " ".join([*(f"pair{i // 2}x{k}" for k in range(5)), f"single{i}"])) for i in range(120)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    prints = {r.doc_id: r.fingerprint for r in fingerprints.edited_fingerprints(spark, str(tmp_path)).collect()}
+    assert all(prints[i] == prints[i + 1] for i in range(0, 120, 2))
