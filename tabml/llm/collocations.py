@@ -15,6 +15,7 @@ bounds memory and never changes a result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -34,6 +35,7 @@ TABLE_BITS = 27
 PART_CHARACTERS = 32_000_000
 TEXT_BYTES = 8_000_000
 HELD_PHRASES = 500_000
+PHRASE_PARTS = 4096
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _random = np.random.default_rng(29)
@@ -121,6 +123,11 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def _part(key: tuple[str, str, int]) -> int:
+    """The part in which a language's phrase is added up."""
+    return zlib.crc32(f"{key[0]} {key[1]}".encode()) % PHRASE_PARTS
+
+
 class Summary:
     """A Misra-Gries summary of ``capacity`` counters; ``taken`` is what every count may lack.
 
@@ -230,11 +237,12 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
         totals: dict[tuple[str, str, int], int] = {}
 
         def rows() -> pa.RecordBatch:
-            keys = list(totals)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()), pa.array([k[2] for k in keys], pa.int32()), pa.array(list(totals.values()), pa.int64())],
-                ["lang", "phrase", "words", "n"],
-            )
+            """A row for each part of the phrases: a task's counts are many times as many as the parts."""
+            keys = sorted(totals, key=_part)
+            ends = np.searchsorted([_part(key) for key in keys], np.arange(PHRASE_PARTS + 1))
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*keys), (pa.string(), pa.string(), pa.int32()))]
+            counts = pa.StructArray.from_arrays([*columns, pa.array(map(totals.get, keys), pa.int64())], ["lang", "phrase", "words", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(PHRASE_PARTS), pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), counts)], ["part", "counts"])
 
         for own, languages in _batches(batches):
             words = words_of(own)
@@ -250,10 +258,30 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
             if len(totals) > HELD_PHRASES:
                 yield rows()
                 totals.clear()
-        yield rows()
+        if totals:
+            yield rows()
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, []
 
-    found = texts.mapInArrow(counted, "lang string, phrase string, words int, n bigint")
-    return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a")).where((F.col("a") >= least) | (F.col("words") == 0))
+        def sums() -> pa.Table:
+            return pa.concat_tables(held).group_by(["lang", "phrase", "words"]).aggregate([("a", "sum")]).rename_columns(["lang", "phrase", "words", "a"])
+
+        for batch in batches:
+            for row in range(batch.num_rows):
+                if batch.column(0)[row].as_py() != part:
+                    if held:
+                        yield from sums().to_batches()
+                    part, held = batch.column(0)[row].as_py(), []
+                held.append(pa.Table.from_struct_array(batch.column(1)[row].values).rename_columns(["lang", "phrase", "words", "a"]))
+                if sum(table.num_rows for table in held[1:]) > max(HELD_PHRASES, held[0].num_rows):
+                    held = [sums()]
+        if held:
+            yield from sums().to_batches()
+
+    shares = texts.mapInArrow(counted, "part int, counts array<struct<lang: string, phrase: string, words: int, n: bigint>>")
+    totals = shares.repartition("part").sortWithinPartitions("part").mapInArrow(added, "lang string, phrase string, words int, a bigint")
+    return totals.where((F.col("a") >= least) | (F.col("words") == 0))
 
 
 def first_words(phrase: Column, n: Column) -> Column:
