@@ -4,21 +4,19 @@ Texts are compared by their word shingles, weighted by term frequency and
 damped inverse document frequency, so that boilerplate counts less.  Improved
 consistent weighted sampling draws the same shingle from two texts with a
 chance equal to their weighted Jaccard similarity; texts that agree in a band
-of draws, and in most draws altogether, are compared in full.
+of draws are compared in full.
 
 Equal texts are settled first, by hash.  The others meet in their bands, in
-blocks of bounded size.  A block's texts are not all compared with each other:
-a leader takes the texts that most likely belong to it, the next leader comes
-from the rest.  Further rounds look only at bands that still hold several
-groups, and compare texts across these: first each with its most similar
-partners, which joins most groups at little cost, and in the last round all
-likely pairs that are left.
+blocks of bounded size, which hold every text's shingles.  There each text is
+compared with those that no link joins to it yet, most typical texts first, so a
+block of texts that belong together costs about one comparison each and gives
+fewer links than it has texts.  Bands that fill several blocks are then gone
+through again: their texts meet all others that are still in another group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,22 +25,16 @@ from pyspark.sql import functions as F
 
 from tabml.llm.frequencies import buckets, document_frequencies, word_hashes
 from tabml.llm.storage import saved
-from tabml.llm.tokens import small_batches
 from tabml.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 16
 ROWS = 4
-# Of 64 draws, 51 agree on average at a similarity of 0.8, and under 38 in about one pair in 50,000.
-LEAST_DRAWS = 38
 LEAST_WEIGHT = 0.75
 RARE = 1000
-# A text with this many equal draws needs no second leader: at a similarity of 0.8 one in 10 has as many.
-SURE_DRAWS = 56
-PARTNERS = 4
-BLOCK_TEXTS = 512
-PAIRS_HELD = 100_000
+BLOCK_TEXTS = 2048
+BLOCK_SHINGLES = 8_000_000
 
 _DRAWS = BANDS * ROWS
 _random = np.random.default_rng(17)
@@ -151,71 +143,41 @@ def connected(links: DataFrame) -> DataFrame:
         edges = saved(smaller.union(least.toDF("a", "b")).distinct(), "links")
 
 
-def with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """``roots`` (as ``connected`` gives them) after further links: only the components that these join are worked on."""
-    for end in ("a", "b"):
-        links = links.join(roots.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
-    joined = connected(links.select("a", "b"))
-    moved = roots.join(joined.toDF("root", "higher"), "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
-    return saved(moved.union(joined), "roots")
+def links_within(shingles: list[np.ndarray], weights: list[np.ndarray], groups: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of rows that are alike and together join all groups of rows that any such pair joins.
 
-
-def pairs_with_leaders(draws: np.ndarray) -> list[tuple[int, int]]:
-    """Likely pairs of a block's rows, such that each row meets those it most likely belongs to.
-
-    Rows lead in turn unless a leader has settled them.  A leader meets all
-    unsettled rows that agree in LEAST_DRAWS or more, and the most similar
-    PARTNERS of the settled ones.
+    Rows with the same number in ``groups`` need no link.  Each found link joins
+    two groups, so there are fewer links than rows.
     """
-    pairs: list[tuple[int, int]] = []
-    settled = np.zeros(len(draws), bool)
-    met = np.zeros(len(draws), np.int64)
-    for leader in range(len(draws)):
-        if settled[leader]:
-            continue
-        settled[leader] = True
-        agree = np.count_nonzero(draws == draws[leader], axis=1)
-        agree[leader] = 0
-        likely = agree >= LEAST_DRAWS
-        if not likely.any():
+    _, common, counts = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    sizes = np.array([len(own) for own in shingles])
+    starts = np.cumsum(sizes) - sizes
+    totals = np.array([own.sum(dtype=np.float64) for own in weights])
+    # The row that shares most with the others joins most of them at once.
+    typical = np.argsort(-np.add.reduceat(counts[common], starts) / sizes, kind="stable")
+    own = [common[at : at + n] for at, n in zip(starts.tolist(), sizes.tolist())]
+    groups = np.unique(groups, return_inverse=True)[1]
+    marked = np.zeros(len(counts), np.float32)
+    links = []
+    for turn, row in enumerate(typical.tolist()):
+        others = typical[turn + 1 :]
+        others = others[(groups[others] != groups[row]) & (np.minimum(totals[others], totals[row]) >= SIMILARITY * np.maximum(totals[others], totals[row]) * 0.9999)]
+        if not len(others):
             continue
-        taken = np.flatnonzero(likely & settled)
-        free = np.flatnonzero(likely & ~settled)
-        nearest = taken[np.argsort(-agree[taken], kind="stable")[:PARTNERS]]
-        pairs += [(leader, other) for other in (*free.tolist(), *nearest.tolist())]
-        met[free] += 1
-        settled[free] = (agree[free] >= SURE_DRAWS) | (met[free] >= PARTNERS)
-    return pairs
-
-
-def pairs_across(draws: np.ndarray, roots: np.ndarray, turn: int, most: int | None = PARTNERS) -> list[tuple[int, int]]:
-    """For each row outside the block's largest group, the likely rows of other groups.
-
-    They are the ``most`` similar ones, where each ``turn`` ranks close ones anew, or all without ``most``.
-    """
-    pairs: list[tuple[int, int]] = []
-    random = np.random.default_rng(turn)
-    found, group, sizes = np.unique(roots, return_inverse=True, return_counts=True)
-    if len(found) < 2:
-        return pairs
-    for row in np.flatnonzero(group != sizes.argmax()):
-        agree = np.count_nonzero(draws == draws[row], axis=1)
-        likely = np.flatnonzero((agree >= LEAST_DRAWS) & (group != group[row]))
-        if most is not None and len(likely) > most:
-            likely = likely[np.argsort(-agree[likely] - random.integers(0, 8, len(likely)), kind="stable")[:most]]
-        pairs += [(int(row), other) for other in likely.tolist()]
-    return pairs
-
-
-def in_first_band(one: np.ndarray, other: np.ndarray, bands: np.ndarray) -> np.ndarray:
-    """Whether rows of draws agree in the band given for them and in none before it."""
-    agree = (one == other).reshape(-1, BANDS, ROWS).all(axis=2)
-    return agree.argmax(axis=1) == bands
+        marked[own[row]] = weights[row]
+        both = np.minimum(marked[np.concatenate([own[other] for other in others])], np.concatenate([weights[other] for other in others]))
+        marked[own[row]] = 0
+        shared = np.add.reduceat(both, np.cumsum(sizes[others]) - sizes[others], dtype=np.float64)
+        alike = others[shared >= SIMILARITY * (totals[others] + totals[row] - shared)]
+        joined, first = np.unique(groups[alike], return_index=True)
+        links += [(row, other) for other in alike[first].tolist()]
+        groups[np.isin(groups, joined)] = groups[row]
+    return links
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
     """Add ``block``: large bands are dealt into blocks; the first text is in each of them."""
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    blocks = F.col("blocks")
     own = F.array(F.pmod(F.xxhash64("key", "order"), blocks))
     return members.withColumn("block", F.explode(F.when(F.col("order") == F.col("first"), F.sequence(F.lit(0).cast("bigint"), blocks - 1)).otherwise(own)))
 
@@ -230,47 +192,29 @@ def in_meeting_blocks(members: DataFrame) -> DataFrame:
     largest = sizes.groupBy("key").agg(F.max(F.struct("size", "root")).alias("largest"))
     placed = members.join(largest, "key")
     outside = F.col("root") != F.col("largest.root")
-    rows = F.ceil(F.col("n") / BLOCK_TEXTS)
-    columns = F.ceil((F.col("n") - F.col("largest.size")) / BLOCK_TEXTS)
+    rows = F.col("blocks")
+    columns = F.ceil(rows * (F.col("n") - F.col("largest.size")) / F.col("n"))
     row, column = F.pmod(F.xxhash64("key", "order"), rows), F.pmod(F.xxhash64("order", "key"), columns)
     along = F.sequence(row * columns, (row + 1) * columns - 1)
     down = F.sequence(column, column + (rows - 1) * columns, columns)
     return placed.withColumn("block", F.explode(F.when(outside, F.array_union(along, down)).otherwise(along)))
 
 
-def likely_pairs(members: DataFrame, turn: int, most: int | None = PARTNERS) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of texts in one band that agree in LEAST_DRAWS or more draws.
+def block_links(dealt: DataFrame) -> DataFrame:
+    """Links ``a``-``b`` between texts of the same ``key`` and ``block`` that are alike and in different groups."""
 
-    In the first turn a pair comes from the first band that it shares, and not
-    again from the others.  As stored draws are short, a band may seem shared that
-    is not; the later turns, which leave nothing out, find such pairs.
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in _blocks(batches):
+            nodes, roots = (blocks.column(name).to_numpy() for name in ("node", "root"))
+            shingles = [np.frombuffer(own.as_buffer(), np.uint64) for own in blocks.column("shingles")]
+            weights = [np.frombuffer(own.as_buffer(), np.float32) for own in blocks.column("weights")]
+            edges = np.flatnonzero(blocks.column("starts").to_numpy(zero_copy_only=False)).tolist()
+            found = [(at + x, at + y) for at, end in zip(edges, [*edges[1:], len(nodes)]) if end > at + 1 for x, y in links_within(shingles[at:end], weights[at:end], roots[at:end])]
+            ends = nodes[np.array(found, np.int64).reshape(-1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
-    ``members`` has ``key``, ``band``, ``node``, ``draws``, ``root``, and for each key ``n`` (rows) and
-    ``first`` (the smallest ``order``).  Without ``most``, a later turn gives all such pairs of different groups.
-    """
-    dealt = (in_meeting_blocks(members) if turn else in_blocks(members)).select("key", "band", "block", "order", "node", "root", "draws")
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            nodes, roots = (block.column(name).to_numpy() for name in ("node", "root"))
-            draws = np.frombuffer(b"".join(block.column("draws").to_pylist()), np.uint8).reshape(-1, _DRAWS)
-            edges = np.flatnonzero(block.column("starts").to_numpy(zero_copy_only=False)).tolist()
-            found = []
-            for at, end in zip(edges, [*edges[1:], len(nodes)]):
-                part = draws[at:end]
-                rows = pairs_across(part, roots[at:end], turn, most) if turn else pairs_with_leaders(part)
-                found += [(at + x, at + y) for x, y in rows]
-                if len(found) < PAIRS_HELD and end < len(nodes):
-                    continue
-                met = np.array(found, np.int64).reshape(-1, 2)
-                found = []
-                if not turn:
-                    met = met[in_first_band(draws[met[:, 0]], draws[met[:, 1]], block.column("band").to_numpy()[met[:, 0]])]
-                ends = np.unique(np.sort(nodes[met], axis=1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
-
-    ordered = dealt.repartition("key", "block").sortWithinPartitions("key", "block", "order", "node")
-    return ordered.mapInArrow(pairs, "a bigint, b bigint").distinct()
+    columns = ["key", "block", "node", "root", "shingles", "weights"]
+    return dealt.select(columns).repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(links, "a bigint, b bigint")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,66 +249,51 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shares = document_frequencies(docs, lambda text: np.unique(shingles(text))).shares()
     rarity = docs.sparkSession.sparkContext.broadcast(rarity_weights(shares))
 
-    @F.arrow_udf("struct<keys: array<bigint>, draws: binary>")
-    def signature(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<bigint>")
+    def keys(texts: pa.Array) -> pa.Array:
         found = (weighted_shingles(text.as_py(), rarity.value) for text in texts)
-        drawn = [draws(*x) if len(x[0]) else None for x in found]
-        keys = pa.array([[] if x is None else band_keys(x) for x in drawn], pa.list_(pa.int64()))
-        short = pa.array([b"" if x is None else x.astype(np.uint8).tobytes() for x in drawn], pa.binary())
-        return pa.StructArray.from_arrays([keys, short], ["keys", "draws"])
+        return pa.array([band_keys(draws(*own)) if len(own[0]) else [] for own in found], pa.list_(pa.int64()))
 
     own = F.col("text").isNull()
     content = F.struct(F.when(own, F.col("doc_id")).otherwise(F.xxhash64("text")).alias("one"), F.when(own, 0).otherwise(F.xxhash64(F.lit(1), "text")).alias("other"))
-    signed = saved(docs.select("doc_id", content.alias("content"), signature("text").alias("signature")), "signatures")
+    signed = saved(docs.select("doc_id", content.alias("content"), keys("text").alias("keys")), "signatures")
     # A text's copies are represented by the one with the smallest id.
-    distinct = saved(signed.groupBy("content").agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("content", "first.doc_id", "first.signature.*"), "distinct-texts")
-    members = distinct.select(F.posexplode("keys").alias("band", "key"), F.col("doc_id").alias("node"), "draws")
-    roots = _linked(members, docs, rarity)
+    distinct = saved(signed.groupBy("content").agg(F.min(F.struct("doc_id", "keys")).alias("first")).select("content", "first.*"), "distinct-texts")
+    roots = _linked(distinct.select(F.explode("keys").alias("key"), F.col("doc_id").alias("node")), docs, rarity)
     by_text = distinct.join(roots, distinct.doc_id == roots.node, "left").select("content", F.coalesce("root", "doc_id").alias("group_id"))
     return signed.select("doc_id", "content").join(by_text, "content").select("doc_id", "group_id").distinct()
 
 
 def _linked(members: DataFrame, docs: DataFrame, rarity) -> DataFrame:
-    """Components of texts that are alike, from pairs that share a band."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = lru_cache(maxsize=16)(lambda text: weighted_shingles(text, rarity.value))
-        for batch in small_batches(batches):
-            texts = zip(batch.column("a_text").to_pylist(), batch.column("b_text").to_pylist())
-            alike = [weighted_jaccard(known(a), known(b)) >= SIMILARITY for a, b in texts]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    roots = compared = texts = None
-    turn, most, new = 0, PARTNERS, True
-    while True:
-        # Once few links are left to find, or partners would fill a block, one turn takes all likely pairs.
-        if turn and (not new or most >= BLOCK_TEXTS):
-            most = None
-        rooted = members.withColumn("root", F.col("node")) if roots is None else members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        rooted = rooted.withColumn("order", F.xxhash64(F.lit(turn), "node"))
-        # Bands whose texts are all in one group have nothing left to find.
-        open_keys = rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("order").alias("first"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        open_members = saved(rooted.join(open_keys.drop("low", "high"), "key"), "band-members")
-        members = open_members.select("key", "band", "node", "draws")
-        pairs = likely_pairs(open_members, turn, most)
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = saved(pairs, "likely-pairs")
-        compared = pairs if compared is None else compared.union(pairs)
-        if texts is None:
-            texts = saved(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id"), "compared-texts")
-        with_one = pairs.join(texts.toDF("a", "a_text"), "a")
-        with_both = with_one.join(texts.toDF("b", "b_text"), "b").select("a", "b", "a_text", "b_text")
-        found = saved(with_both.mapInArrow(compare, "a bigint, b bigint"), "similar-texts")
-        new = not found.isEmpty()
-        if roots is None:
-            roots = connected(found)
-        elif new:
-            roots = with_links(roots, found)
-        if most is None:
-            return roots
-        most = most * 8 if turn else most
-        turn += 1
+    """Components of the texts (``node``) that are alike and share a band (``key``)."""
+
+    @F.arrow_udf("struct<n: int, shingles: binary, weights: binary>")
+    def weighted(texts: pa.Array) -> pa.Array:
+        found = [weighted_shingles(text.as_py(), rarity.value) for text in texts]
+        columns = [pa.array([len(own) for own, _ in found], pa.int32()), *(pa.array([own[at].tobytes() for own in found], pa.binary()) for at in (0, 1))]
+        return pa.StructArray.from_arrays(columns, ["n", "shingles", "weights"])
+
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = saved(members.join(shared, "key"), "band-members")
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members.select("node").distinct(), "node")
+    texts = saved(texts.select("node", weighted("text").alias("own")).select("node", "own.*"), "text-shingles")
+    room = members.join(texts.select("node", F.col("n").alias("shingles")), "node").groupBy("key").agg(F.sum("shingles").alias("shingles"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES))
+    order = F.xxhash64("node")
+    members = members.join(room, "key").select("key", "node", "n", blocks.alias("blocks"), order.alias("order"))
+    members = saved(members.join(members.groupBy("key").agg(F.min("order").alias("first")), "key"), "placed-members")
+
+    dealt = in_blocks(members).withColumn("root", F.col("node"))
+    links = saved(block_links(dealt.join(texts.drop("n"), "node")), "similar-texts")
+    roots = connected(links)
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return roots
+    large = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = large.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    large = saved(large.join(several.select("key"), "key"), "open-members")
+    more = block_links(in_meeting_blocks(large).join(texts.drop("n"), "node"))
+    return connected(links.union(saved(more, "similar-texts")))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

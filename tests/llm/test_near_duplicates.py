@@ -85,39 +85,27 @@ def test_draws_agree_as_often_as_texts_are_alike():
     assert abs(agreed - N.weighted_jaccard((one, weigh(one)), (two, weigh(two)))) < 0.2
 
 
-def made_up_draws(groups, size, changed=6):
-    """Invented draws: in each group all rows share most of theirs."""
+def made_up_shingles(groups, size, changed=5):
+    """Invented shingles: in each group all rows share most of theirs."""
     rng = np.random.default_rng(9)
-    rows = np.repeat(rng.integers(0, 256, (groups, N.BANDS * N.ROWS), dtype=np.uint8), size, axis=0)
-    for row in rows:
-        row[rng.choice(len(row), changed, replace=False)] = rng.integers(0, 256, changed)
-    return rows
+    found = [np.delete(base, rng.choice(100, changed, replace=False)) for base in rng.integers(1, 2**63, (groups, 100), dtype=np.uint64) for _ in range(size)]
+    return found, [np.ones(len(own), np.float32) for own in found]
 
 
-def test_leaders_connect_each_group_with_few_pairs():
-    pairs = N.pairs_with_leaders(made_up_draws(groups=3, size=100))
-    assert all(a // 100 == b // 100 for a, b in pairs)
+def test_each_group_is_joined_by_the_fewest_links():
+    links = N.links_within(*made_up_shingles(groups=3, size=100), np.arange(300))
+    assert all(a // 100 == b // 100 for a, b in links)
+    assert len(links) == 3 * 99
     reached = {0, 100, 200}
-    for _ in range(10):
-        reached |= {x for pair in pairs if reached & set(pair) for x in pair}
+    for _ in range(300):
+        reached |= {x for link in links if reached & set(link) for x in link}
     assert reached == set(range(300))
-    assert len(pairs) < 300 * 2 * N.PARTNERS
 
 
-def test_pairs_count_in_their_first_shared_band_only():
-    one = np.zeros((3, N.BANDS * N.ROWS), np.uint8)
-    other = one.copy()
-    other[:, 0] = 1  # the first band differs
-    assert N.in_first_band(one, other, np.array([0, 1, 2])).tolist() == [False, True, False]
-
-
-def test_later_rounds_pair_only_texts_of_different_groups():
-    draws = made_up_draws(groups=1, size=50)
-    roots = np.array([1] * 40 + [2] * 10)
-    pairs = N.pairs_across(draws, roots, turn=1)
-    assert {a for a, _ in pairs} == set(range(40, 50))
-    assert all(roots[a] != roots[b] for a, b in pairs)
-    assert N.pairs_across(draws, np.ones(50, int), turn=1) == []
+def test_rows_of_one_group_need_no_link():
+    shingles, weights = made_up_shingles(groups=1, size=50)
+    assert len(N.links_within(shingles, weights, np.array([1] * 40 + [2] * 10))) == 1
+    assert N.links_within(shingles, weights, np.ones(50, int)) == []
 
 
 def test_bands_larger_than_a_block_stay_connected(spark, monkeypatch):
@@ -131,7 +119,7 @@ def test_bands_larger_than_a_block_stay_connected(spark, monkeypatch):
 
 def test_one_link_among_many_likely_pairs_is_found(spark, monkeypatch):
     """Invented texts: the last one looks like all 300 variants of a text, but is alike enough to one only."""
-    monkeypatch.setattr(N, "PARTNERS", 1)
+    monkeypatch.setattr(N, "BLOCK_TEXTS", 40)
     words = random.Random(5).choices(WORDS, k=800)
 
     def changed(places):
@@ -144,9 +132,8 @@ def test_one_link_among_many_likely_pairs_is_found(spark, monkeypatch):
     assert {r.group_id for r in N.near_duplicate_groups(docs).collect()} == {0}
 
 
-def test_all_texts_of_different_groups_meet(spark, monkeypatch):
-    monkeypatch.setattr(N, "BLOCK_TEXTS", 4)
-    members = spark.range(40).selectExpr("1L key", "id node", "if(id < 25, 0, id % 4) root", "xxhash64(id) order", "40L n")
+def test_all_texts_of_different_groups_meet(spark):
+    members = spark.range(40).selectExpr("1L key", "id node", "if(id < 25, 0, id % 4) root", "xxhash64(id) order", "40L n", "10L blocks")
     blocks = {}
     for row in N.in_meeting_blocks(members).collect():
         blocks.setdefault(row.block, []).append((row.node, row.root))
