@@ -33,8 +33,8 @@ LEAST_COUNT = 100
 NO_LANGUAGE = "und"
 TABLE_BITS = 27
 PART_CHARACTERS = 32_000_000
-TEXT_BYTES = 8_000_000
-HELD_PHRASES = 500_000
+TEXT_BYTES = 3_000_000
+HELD_PHRASES = 200_000
 PHRASE_PARTS = 4096
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"

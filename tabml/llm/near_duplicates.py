@@ -10,8 +10,10 @@ Equal texts are settled first, by hash.  The others meet in their bands, in
 blocks of bounded size, which hold every text's shingles.  There each text is
 compared with those that no link joins to it yet, most typical texts first, so a
 block of texts that belong together costs about one comparison each and gives
-fewer links than it has texts.  Bands that fill several blocks are then gone
-through again: their texts meet all others that are still in another group.
+fewer links than it has texts.  The first bands join nearly all texts that belong
+together.  The others, and bands that fill several blocks, are gone through
+afterwards, and only where they still hold several groups: there each text meets
+all that are in another group.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ BANDS = 16
 ROWS = 4
 LEAST_WEIGHT = 0.75
 RARE = 1000
+FIRST_BANDS = 5
 BLOCK_TEXTS = 2048
 BLOCK_SHINGLES = 8_000_000
 
@@ -206,7 +209,7 @@ def block_links(dealt: DataFrame) -> DataFrame:
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for blocks in _blocks(batches):
             nodes, roots = (blocks.column(name).to_numpy() for name in ("node", "root"))
-            shingles = [np.frombuffer(own.as_buffer(), np.uint64) for own in blocks.column("shingles")]
+            shingles = [np.frombuffer(own.as_buffer(), np.uint32) for own in blocks.column("shingles")]
             weights = [np.frombuffer(own.as_buffer(), np.float32) for own in blocks.column("weights")]
             edges = np.flatnonzero(blocks.column("starts").to_numpy(zero_copy_only=False)).tolist()
             found = [(at + x, at + y) for at, end in zip(edges, [*edges[1:], len(nodes)]) if end > at + 1 for x, y in links_within(shingles[at:end], weights[at:end], roots[at:end])]
@@ -259,18 +262,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = saved(docs.select("doc_id", content.alias("content"), keys("text").alias("keys")), "signatures")
     # A text's copies are represented by the one with the smallest id.
     distinct = saved(signed.groupBy("content").agg(F.min(F.struct("doc_id", "keys")).alias("first")).select("content", "first.*"), "distinct-texts")
-    roots = _linked(distinct.select(F.explode("keys").alias("key"), F.col("doc_id").alias("node")), docs, rarity)
+    roots = _linked(distinct.select(F.posexplode("keys").alias("band", "key"), F.col("doc_id").alias("node")), docs, rarity)
     by_text = distinct.join(roots, distinct.doc_id == roots.node, "left").select("content", F.coalesce("root", "doc_id").alias("group_id"))
     return signed.select("doc_id", "content").join(by_text, "content").select("doc_id", "group_id").distinct()
 
 
 def _linked(members: DataFrame, docs: DataFrame, rarity) -> DataFrame:
-    """Components of the texts (``node``) that are alike and share a band (``key``)."""
+    """Components of the texts (``node``) that are alike and share a band (its number, ``band``, and ``key``)."""
 
     @F.arrow_udf("struct<n: int, shingles: binary, weights: binary>")
     def weighted(texts: pa.Array) -> pa.Array:
         found = [weighted_shingles(text.as_py(), rarity.value) for text in texts]
-        columns = [pa.array([len(own) for own, _ in found], pa.int32()), *(pa.array([own[at].tobytes() for own in found], pa.binary()) for at in (0, 1))]
+        # Half of a shingle's hash tells the few thousand of two texts apart.
+        short = [(own >> np.uint64(32)).astype(np.uint32).tobytes() for own, _ in found]
+        columns = [pa.array([len(own) for own, _ in found], pa.int32()), pa.array(short, pa.binary()), pa.array([weights.tobytes() for _, weights in found], pa.binary())]
         return pa.StructArray.from_arrays(columns, ["n", "shingles", "weights"])
 
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -280,19 +285,17 @@ def _linked(members: DataFrame, docs: DataFrame, rarity) -> DataFrame:
     room = members.join(texts.select("node", F.col("n").alias("shingles")), "node").groupBy("key").agg(F.sum("shingles").alias("shingles"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES))
     order = F.xxhash64("node")
-    members = members.join(room, "key").select("key", "node", "n", blocks.alias("blocks"), order.alias("order"))
+    members = members.join(room, "key").select("band", "key", "node", "n", blocks.alias("blocks"), order.alias("order"))
     members = saved(members.join(members.groupBy("key").agg(F.min("order").alias("first")), "key"), "placed-members")
 
-    dealt = in_blocks(members).withColumn("root", F.col("node"))
+    dealt = in_blocks(members.where(F.col("band") < FIRST_BANDS)).withColumn("root", F.col("node"))
     links = saved(block_links(dealt.join(texts.drop("n"), "node")), "similar-texts")
     roots = connected(links)
-    large = members.where("blocks > 1")
-    if large.isEmpty():
-        return roots
-    large = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    several = large.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    large = saved(large.join(several.select("key"), "key"), "open-members")
-    more = block_links(in_meeting_blocks(large).join(texts.drop("n"), "node"))
+    left = members.where((F.col("blocks") > 1) | (F.col("band") >= FIRST_BANDS))
+    left = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    left = saved(left.join(several.select("key"), "key"), "open-members")
+    more = block_links(in_meeting_blocks(left).join(texts.drop("n"), "node"))
     return connected(links.union(saved(more, "similar-texts")))
 
 
