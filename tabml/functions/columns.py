@@ -26,15 +26,19 @@ def trimmed_lower(col: Column) -> Column:
     return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
-def keyed_bucket(key: Column, seed: int, buckets: int = 10000) -> Column:
-    """Stable bucket in ``[0, buckets)`` from the MD5 of ``'<seed>:<key>'``.
+def keyed_hash(key: Column, seed: int) -> Column:
+    """The first 8 hex digits of the MD5 of ``'<seed>:<key>'``, as an unsigned integer.
 
-    The first 8 hex digits of the digest are read as an unsigned integer, so
-    the bucket depends only on the seed and the key -- never on partitioning,
-    row order or the Python process.
+    It depends only on the seed and the key -- never on partitioning, row
+    order or the Python process.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(buckets))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def keyed_bucket(key: Column, seed: int, buckets: int = 10000) -> Column:
+    """Stable bucket in ``[0, buckets)`` from :func:`keyed_hash`."""
+    return F.pmod(keyed_hash(key, seed), F.lit(buckets))
 
 
 def keyed_split(key: Column, seed: int, train_share: float = 0.8, buckets: int = 10000) -> Column:

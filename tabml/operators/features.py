@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabml.functions.columns import all_of, c, keyed_split, trimmed_lower
+from tabml.functions.columns import all_of, c, keyed_split, quote, trimmed_lower
 from tabml.operators.profiling import column_min_max, label_index
 
 MinMax = Mapping[str, tuple[float | None, float | None]]
@@ -52,6 +53,27 @@ def fit_min_max(df: DataFrame, cols: Sequence[str]) -> dict:
     return {r["column_name"]: (r["min"], r["max"]) for r in column_min_max(df, cols).collect()}
 
 
+def fit_labels_and_bounds(df: DataFrame, label_col: str, features: list[str]) -> tuple[list[str], dict]:
+    """Label order and per-feature (min, max) from one aggregate grouped by label.
+
+    One row per label value comes back: its count and its feature extremes.
+    Labels are ordered by falling count, ties alphabetical; the bounds are the
+    extremes over all labels.
+    """
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, f in enumerate(features):
+        aggs += [F.min(c(f)).cast("double").alias(f"_lo{i}"), F.max(c(f)).cast("double").alias(f"_hi{i}")]
+    rows = df.groupBy(c(label_col)).agg(*aggs).collect()
+    rows = [r for r in rows if r[label_col] is not None]
+    labels = [r[label_col] for r in sorted(rows, key=lambda r: (-r["_n"], r[label_col]))]
+    bounds = {}
+    for i, f in enumerate(features):
+        los = [r[f"_lo{i}"] for r in rows if r[f"_lo{i}"] is not None]
+        his = [r[f"_hi{i}"] for r in rows if r[f"_hi{i}"] is not None]
+        bounds[f] = (min(los) if los else None, max(his) if his else None)
+    return labels, bounds
+
+
 def min_max_column(x: F.Column, lo: float | None, hi: float | None, clip: bool = False) -> F.Column:
     """``(x - lo) / (hi - lo)``; 0.5 for a constant column; null stays null."""
     xd = x.cast("double")
@@ -66,6 +88,44 @@ def min_max_column(x: F.Column, lo: float | None, hi: float | None, clip: bool =
     return scaled
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """Fitted class order and scaling bounds; bounds are applied with clipping into [0, 1]."""
+
+    label: str
+    labels: list[str]
+    bounds: MinMax
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Add ``label`` (the class number, null for other values) and ``features`` (the scaled vector)."""
+        scaled = apply_min_max(df, self.bounds, suffix="_s", clip=True)
+        indexed = apply_label_index(scaled, self.label, self.labels, "label")
+        return assemble_vector(indexed, [f"{name}_s" for name in self.bounds], "features")
+
+    def scaling_stages(self) -> list:
+        """The scaling and assembly as stages that a ``PipelineModel`` can save; a null feature becomes NaN."""
+        from pyspark.ml.feature import SQLTransformer, VectorAssembler
+
+        terms = [f"{_scaled_sql(name, *bounds)} AS {quote(name + '_s')}" for name, bounds in self.bounds.items()]
+        return [
+            SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__"),
+            VectorAssembler(inputCols=[f"{name}_s" for name in self.bounds], outputCol="features", handleInvalid="keep"),
+        ]
+
+
+def _scaled_sql(name: str, lo: float | None, hi: float | None) -> str:
+    x = f"CAST({quote(name)} AS DOUBLE)"
+    if lo is None:
+        return "CAST(NULL AS DOUBLE)"
+    scaled = "0.5D" if lo == hi else f"LEAST(GREATEST(({x} - {float(lo)!r}D) / {float(hi) - float(lo)!r}D, 0D), 1D)"
+    return f"IF({x} IS NULL, NULL, {scaled})"
+
+
+def fit_preparation(df: DataFrame, features: Sequence[str], label: str) -> Preparation:
+    """Class order and scaling bounds of ``df``."""
+    return Preparation(label, *fit_labels_and_bounds(df, label, features))
+
+
 def apply_min_max(
     df: DataFrame,
     bounds: MinMax,

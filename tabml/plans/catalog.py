@@ -10,6 +10,8 @@ from tabml.plans import (
     classifiers,
     report,
     scored_metrics,
+    survey_cleaning,
+    survey_exports,
     survey_features,
     survey_ingest,
     survey_insights,
@@ -27,6 +29,8 @@ _MODULES = [
     report,
     survey_ingest,
     survey_insights,
+    survey_cleaning,
+    survey_exports,
     csv_ingest,
     survey_streams,
 ]
@@ -47,7 +51,7 @@ _JOB_NAMES = {
     ],
     classifiers: [
         "classifier_comparison", "classifier_comparison_raw", "classifier_comparison_cleaned",
-        "classifier_comparison_train_fitted",
+        "classifier_comparison_train_fitted", "order_line_status_comparison", "classifier_tuning",
         "naive_bayes_minimum_slice", "naive_bayes_train", "logistic_regression_train",
         "logistic_regression_scores", "linear_svm_train", "decision_tree_train", "score_test_rows",
     ],
@@ -63,8 +67,10 @@ _JOB_NAMES = {
     survey_insights: [
         "feature_correlation", "satisfaction_by_segment", "satisfaction_by_flight", "score_calibration",
         "late_submission_profile", "tree_feature_importance", "model_agreement", "rating_not_applicable_share",
-        "feature_drift_by_month", "threshold_sweep",
+        "feature_drift_by_month", "threshold_sweep", "model_errors_by_segment",
     ],
+    survey_cleaning: ["survey_clean_table"],
+    survey_exports: ["export_satisfaction_scoring", "export_drift_check", "survey_exports_to_report"],
     csv_ingest: ["survey_csv_incremental_ingest"],
     survey_streams: ["streaming_class_balance", "streaming_null_counts", "streaming_confusion_matrix"],
 }

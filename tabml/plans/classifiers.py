@@ -15,13 +15,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions.columns import spread
+from tabml.functions.columns import all_of, keyed_hash, spread
+from tabml.operators import features as FE
 from tabml.operators import metrics as M
 from tabml.operators import models as ML
+from tabml.operators.tuning import accuracies, cross_validate
 from tabml.plans.scored_metrics import build_metrics_report
 from tabml.plans.survey_features import PreparedSurvey, prepare_survey, survey
 from tabml.plans.survey_profile import run_profile
-from tabml.plans.survey_schema import FEATURES, MODEL_NAMES
+from tabml.plans.survey_schema import CLASSES, FEATURES, LABEL, MODEL_NAMES, SPLIT_SEED, TRAIN_SHARE
+from tabml.sources.tables import read_table
 
 
 @dataclass
@@ -53,7 +56,7 @@ def test_rows(prepared: PreparedSurvey, distinct: bool = False) -> DataFrame:
 def compare_prepared(prepared: PreparedSurvey, names: list[str] = MODEL_NAMES, params: dict | None = None) -> Comparison:
     """Fit, score once and report; the report (one row per model) is materialised."""
     models = fit_on_train(prepared, names, params)
-    scored = ML.score_models(models, test_rows(prepared), keep=["row", "id"])
+    scored = ML.score_models(models, test_rows(prepared))
     scored.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = build_metrics_report(scored, positive_label=prepared.labels[0])
@@ -72,8 +75,17 @@ def compare_classifiers(
     remove_outliers: bool = False,
     profile: bool = True,
     fit_on: str = "all",
+    features: list[str] = FEATURES,
+    label: str = LABEL,
+    classes: list[str] = CLASSES,
+    key: str = "id",
+    clean: bool = True,
 ) -> Comparison:
-    """The full comparison over a survey table.
+    """The full comparison over a table with two classes, by default the survey.
+
+    ``features`` and ``label`` name its columns and ``classes`` the label's two
+    values (compared trimmed and in lower case unless ``clean`` is off); all rows
+    of one ``key`` are on the same side of the split.
 
     With ``fit_on="train"`` scaling bounds and class order come from training
     rows only, and test values beyond the bounds are clipped.
@@ -85,11 +97,12 @@ def compare_classifiers(
     """
     info = {}
     if profile:
-        info = run_profile(df)
+        info = run_profile(df, features=features, label=label)
         info.pop("profile")
     prepared = prepare_survey(
         df, scale=scale, dedupe=dedupe, remove_outliers=remove_outliers, drop_negative=not scale,
         fit_on=fit_on, clip=fit_on == "train",
+        features=features, label=label, classes=classes, key=key, keep=[], clean=clean,
     )
     result = compare_prepared(prepared, names)
     result.profile = info
@@ -116,6 +129,61 @@ def classifier_comparison_train_fitted(spark: SparkSession, data_dir: str) -> Da
     return compare_classifiers(survey(spark, data_dir), profile=False, fit_on="train").report
 
 
+LINE_FEATURES = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
+LINE_CLASSES = ["O", "F"]
+
+
+def order_line_status_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison on order lines: is a line's status open or fulfilled, judged by its amounts?
+
+    Lines of one order stay together in the split.  Lines with a missing or
+    infinite amount are left out.
+    """
+    lines = read_table(spark, data_dir, "lineitem")
+    finite = all_of([F.abs(F.col(name).cast("double")) < float("inf") for name in LINE_FEATURES])
+    return compare_classifiers(lines.where(finite), profile=False, features=LINE_FEATURES, label="l_linestatus", classes=LINE_CLASSES, key="l_orderkey", clean=False).report
+
+
+TUNING_FOLDS = 3
+# The model, its parameter's name in reports and in MLlib, and the values tried.
+TUNED = [
+    ("logistic_regression", "penalty", "regParam", [0.0, 0.01, 0.1]),
+    ("naive_bayes", "smoothing", "smoothing", [0.1, 1.0, 10.0]),
+    ("linear_svm", "penalty", "regParam", [0.0, 0.01, 0.1]),
+    ("decision_tree", "depth", "maxDepth", [3.0, 5.0, 8.0]),
+]
+
+
+def tune_classifiers(df: DataFrame) -> DataFrame:
+    """Try several settings of each model by cross-validation on training rows; test the best one.
+
+    Everything fitted, class order and scaling included, comes from the rows
+    trained on.  Test rows decide nothing but ``test_accuracy``, which only the
+    chosen value of each model has.
+    """
+    valid = FE.valid_rows(FE.clean_label(df, LABEL, "class"), FEATURES, "class", CLASSES).withColumn("split_hash", keyed_hash(F.col("id"), SPLIT_SEED))
+    columns = valid.select("class", *FEATURES, (F.col("split_hash") % 10000 < TRAIN_SHARE * 10000).alias("train"), (F.col("split_hash") % TUNING_FOLDS).alias("fold"))
+    columns = spread(columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = columns.where("train"), columns.where("not train")
+        settings = [(model, parameter, value) for model, _, parameter, values in TUNED for value in values]
+        means = cross_validate(train, FEATURES, "class", "fold", TUNING_FOLDS, settings, {})
+        chosen = {model: max(((model, parameter, value) for value in values), key=lambda s: (-1 if means[s] is None else means[s], -s[2])) for model, _, parameter, values in TUNED}
+        tested = accuracies(train, test, FEATURES, "class", list(chosen.values()), {})
+    finally:
+        columns.unpersist()
+    rows = [
+        (model, name, value, means[model, parameter, value], chosen[model][2] == value, tested.get((model, parameter, value)))
+        for model, name, parameter, values in TUNED for value in values
+    ]
+    return df.sparkSession.createDataFrame(rows, "model string, parameter string, value double, mean_accuracy double, chosen boolean, test_accuracy double")
+
+
+def classifier_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which setting of each classifier suits the survey best, and how it does on unseen respondents."""
+    return tune_classifiers(survey(spark, data_dir))
+
+
 def _prepared(spark: SparkSession, data_dir: str) -> PreparedSurvey:
     return prepare_survey(survey(spark, data_dir))
 

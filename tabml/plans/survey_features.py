@@ -106,37 +106,21 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class PreparedSurvey:
-    """Rows ready for training: ``row, id, split, label, features`` plus fitted state."""
+    """Rows ready for training: the kept columns, ``split, label, features``, plus fitted state."""
 
     frame: DataFrame
     labels: list[str]
     bounds: dict | None
 
 
-def fit_labels_and_bounds(df: DataFrame, label_col: str, features: list[str]) -> tuple[list[str], dict]:
-    """Label order and per-feature (min, max) from one aggregate grouped by label.
-
-    One row per label value comes back: its count and its feature extremes.
-    Labels are ordered by falling count, ties alphabetical; the bounds are the
-    extremes over all labels.
-    """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, f in enumerate(features):
-        aggs += [F.min(c(f)).cast("double").alias(f"_lo{i}"), F.max(c(f)).cast("double").alias(f"_hi{i}")]
-    rows = df.groupBy(c(label_col)).agg(*aggs).collect()
-    rows = [r for r in rows if r[label_col] is not None]
-    labels = [r[label_col] for r in sorted(rows, key=lambda r: (-r["_n"], r[label_col]))]
-    bounds = {}
-    for i, f in enumerate(features):
-        los = [r[f"_lo{i}"] for r in rows if r[f"_lo{i}"] is not None]
-        his = [r[f"_hi{i}"] for r in rows if r[f"_hi{i}"] is not None]
-        bounds[f] = (min(los) if los else None, max(his) if his else None)
-    return labels, bounds
-
-
 def prepare_survey(
     df: DataFrame,
     features: list[str] = FEATURES,
+    label: str = LABEL,
+    classes: list[str] = CLASSES,
+    key: str = "id",
+    keep: list[str] = ("row", "id"),
+    clean: bool = True,
     scale: bool = True,
     fit_on: str = "all",
     clip: bool = False,
@@ -147,14 +131,19 @@ def prepare_survey(
 ) -> PreparedSurvey:
     """Validate, split, index the label and scale features for training.
 
-    A row is valid when its cleaned label (trimmed, lower-cased) is one of the
+    The defaults are the survey's; any table with two classes can be prepared by
+    naming its ``features``, ``label``, ``classes``, the ``key`` that decides
+    the split, and the columns to ``keep``.
+
+    A row is valid when its label (trimmed and lower-cased, or with
+    ``clean=False`` exactly as stored) is one of the
     two classes and every feature is non-null.  ``fit_on="train"`` fits the
     label index and scaling bounds on valid training rows only; ``"all"`` uses
     every valid row.  Class 0.0 is the more frequent label, ties alphabetical.
     """
     out = cleaning.dedupe(df) if dedupe else df
-    out = FE.clean_label(out, LABEL, "clean_label")
-    out = FE.valid_rows(out, features, "clean_label", CLASSES)
+    out = FE.clean_label(out, label, "clean_label") if clean else out.withColumn("clean_label", c(label))
+    out = FE.valid_rows(out, features, "clean_label", classes)
     if dedupe:
         # Bounds, fits, training and scoring all read the de-duplicated rows;
         # checkpointing shuffles them once and cuts the lineage.
@@ -164,9 +153,9 @@ def prepare_survey(
         out = cleaning.sigma_outlier_filter(out, features, 3.0, "mean")
     if drop_negative:
         out = out.where(F.least(*[c(f) for f in features]) >= 0) if len(features) > 1 else out.where(c(features[0]) >= 0)
-    out = with_split(out)
+    out = FE.add_keyed_split(out, key, SPLIT_SEED, TRAIN_SHARE)
     fit_df = out.where(F.col("split") == "train") if fit_on == "train" else out
-    labels, bounds = fit_labels_and_bounds(fit_df, "clean_label", features if scale else [])
+    labels, bounds = FE.fit_labels_and_bounds(fit_df, "clean_label", features if scale else [])
     out = FE.apply_label_index(out, "clean_label", labels, "label")
     cols = list(features)
     if scale:
@@ -178,7 +167,7 @@ def prepare_survey(
         out = FE.assemble_vector(out, cols, "features")
     else:
         out = FE.assemble_array(out, cols, "features")
-    return PreparedSurvey(out.select("row", "id", "split", "label", "features"), labels, bounds)
+    return PreparedSurvey(out.select(*keep, "split", "label", "features"), labels, bounds)
 
 
 def feature_prep_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:

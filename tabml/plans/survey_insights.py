@@ -19,7 +19,9 @@
   month, to see whether the surveyed population shifts over the year;
 * ``threshold_sweep`` -- accuracy, sensitivity and specificity of each
   probability model at a grid of decision thresholds, to pick a threshold
-  other than 0.5.
+  other than 0.5;
+* ``model_errors_by_segment`` -- each model's errors by gender, customer type,
+  trip type and cabin class, to see whom it serves badly.
 """
 
 from __future__ import annotations
@@ -32,8 +34,9 @@ from tabml.functions.columns import c, ratio, trimmed_lower
 from tabml.operators import features as FE
 from tabml.operators import metrics as M
 from tabml.plans.classifiers import fit_on_train
+from tabml.plans.survey_cleaning import category_sql, clean_categories
 from tabml.plans.survey_features import prepare_survey, survey
-from tabml.plans.survey_schema import CLASSES, FEATURES, LABEL, SCORED
+from tabml.plans.survey_schema import CLASSES, FEATURES, LABEL, SCORED, SURVEY
 from tabml.sources.tables import read_table
 
 LATE_DAYS = 30
@@ -231,6 +234,36 @@ def threshold_sweep(spark: SparkSession, data_dir: str, thresholds: list[float]
     )
 
 
+SEGMENTS = ["gender", "customer_type", "type_of_travel", "travel_class"]
+
+
+def errors_by_segment(scored: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each model's errors per value of the respondents' own details.
+
+    Details come from a respondent's first answer; respondents without one form
+    the null group.  Scores are counted per respondent before the join, so a
+    respondent with many scores is joined once per model.
+    """
+    errors = scored.groupBy("model", "id").agg(
+        F.count("*").alias("n"),
+        F.count_if((F.col("label") == 0) & (F.col("prediction") == 1)).alias("false_satisfied"),
+        F.count_if((F.col("label") == 1) & (F.col("prediction") == 0)).alias("false_dissatisfied"),
+        F.count_if(F.col("prediction") != F.col("label")).alias("wrong"),
+    )
+    first = answers.groupBy("id").agg(F.min_by(F.struct(*SEGMENTS), F.struct("submitted_at", "row")).alias("first")).select("id", "first.*")
+    details = clean_categories(first, SEGMENTS)
+    segments = F.inline(F.array(*[F.struct(F.lit(name).alias("segment_column"), F.col(name).alias("segment_value")) for name in SEGMENTS]))
+    counts = ["n", "false_satisfied", "false_dissatisfied", "wrong"]
+    long = errors.join(details, "id", "left").select("model", *counts, segments)
+    sums = long.groupBy("model", "segment_column", "segment_value").agg(*[F.sum(name).alias(name) for name in counts])
+    return sums.withColumn("error_rate", ratio(F.col("wrong"), F.col("n"))).drop("wrong")
+
+
+def model_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each model errs: by gender, customer type, trip type and cabin class."""
+    return errors_by_segment(read_table(spark, data_dir, SCORED), read_table(spark, data_dir, SURVEY))
+
+
 # Reference SQL (DuckDB dialect).
 _CLEAN = "lower(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'))"
 
@@ -316,3 +349,18 @@ SELECT model, threshold, tp, fp, fn, tn,
        tn / NULLIF(CAST(tn + fp AS DOUBLE), 0) AS specificity
 FROM k
 """
+
+
+_SEGMENT_ROWS = " UNION ALL ".join(f"SELECT model, label, prediction, '{name}' AS segment_column, {name} AS segment_value FROM joined" for name in SEGMENTS)
+
+MODEL_ERRORS_BY_SEGMENT_SQL = f"""
+WITH details AS (
+  SELECT id, {', '.join(f'{category_sql(name)} AS {name}' for name in SEGMENTS)} FROM passenger_survey
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY submitted_at, row) = 1
+), joined AS (SELECT s.*, {', '.join(SEGMENTS)} FROM scored_responses s LEFT JOIN details USING (id))
+SELECT model, segment_column, segment_value, count(*) AS n,
+       count(*) FILTER (label = 0 AND prediction = 1) AS false_satisfied,
+       count(*) FILTER (label = 1 AND prediction = 0) AS false_dissatisfied,
+       count(*) FILTER (label <> prediction) / count(*)::DOUBLE AS error_rate
+FROM ({_SEGMENT_ROWS}) GROUP BY ALL
+"""

@@ -209,14 +209,14 @@ def profile_survey(df: DataFrame, features: list[str] = FEATURES, label: str = L
     return SurveyProfile(summary, balance, inside)
 
 
-def run_profile(df: DataFrame, preview_rows: int = 20) -> dict:
+def run_profile(df: DataFrame, preview_rows: int = 20, features: list[str] = FEATURES, label: str = LABEL) -> dict:
     """Profile ``df`` and run every step: the summary, the row count per stored
     label (null included) and a preview of the rows inside every bound.
 
     The three results are small and are computed as concurrent jobs, logged,
     and returned as lists of rows.
     """
-    prof = profile_survey(df)
+    prof = profile_survey(df, features, label)
     summary, balance, preview = run_concurrently(
         prof.summary.collect, prof.class_balance.collect, prof.inside_bounds.limit(preview_rows).collect
     )

@@ -25,6 +25,12 @@ def new_version(folder: str, prefix: str, number: int | None = None) -> str:
     return f"{folder.rstrip('/')}/{prefix}{n:015d}-{uuid.uuid4().hex[:12]}"
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has written all of ``folder``."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def committed_versions(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Committed version folders below ``folder``, oldest first (one listing call)."""
     jvm = spark.sparkContext._jvm

@@ -5,6 +5,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 
 from tabml.operators import metrics as M
 from tabml.operators import roc
+from tabml.operators.running import running_totals
 
 
 def matrix_rows(model, cells):
@@ -86,18 +87,20 @@ def test_auc_null_when_one_class_absent(spark):
     assert roc.roc_auc_exact(df).collect()[0]["roc_auc"] is None
 
 
-def test_bucketed_running_sums_equal_single_bucket(spark, medium_dir):
-    from tabml.plans.scored_metrics import scored_rows
+@pytest.mark.parametrize("descending", [False, True])
+def test_running_totals_over_many_ranges(spark, descending):
+    rows = [(g, None if v == 3 else float(v * 7 % 101), v % 5) for g in ("a", "b") for v in range(101 if g == "a" else 7)]
+    found = running_totals(spark.createDataFrame(rows, "g string, v double, n int").repartition(3), ["g"], "v", ["n"], descending).collect()
+    place = lambda v: (v is None, -v if v is not None else 0) if descending else (v is not None, v or 0)
+    expected = {(g, v): sum(m for h, w, m in rows if h == g and place(w) <= place(v)) for g, v, _ in rows}
+    assert {(r.g, r.v): r.n_to for r in found} == expected
+    assert {(r.g, r.n_all) for r in found} == {(g, sum(m for h, _, m in rows if h == g)) for g in ("a", "b")}
+
 
-    scored = scored_rows(spark, medium_dir)
-    one = sorted(roc.roc_curve_points(scored).collect())
-    many = sorted(roc.roc_curve_points(scored, bucket_rows=17).collect())
-    assert one == many
-    a = sorted(roc.roc_auc_exact(scored).collect())
-    b = sorted(roc.roc_auc_exact(scored, bucket_rows=9).collect())
-    assert [x["model"] for x in a] == [x["model"] for x in b]
-    for x, y in zip(a, b):
-        assert x["roc_auc"] == pytest.approx(y["roc_auc"], abs=1e-12)
+def test_a_model_without_scores_has_no_area(spark):
+    df = spark.createDataFrame([("m", 1.0, None), ("n", 1.0, 0.5), ("n", 0.0, None), ("n", 0.0, 0.2)], "model string, label double, score double")
+    for area in (roc.roc_auc_exact, roc.roc_auc_binned):
+        assert {r.model: r.roc_auc for r in area(df).collect()} == {"m": None, "n": 1.0}
 
 
 def test_exact_auc_matches_mllib_and_binned_is_close(spark, medium_dir):

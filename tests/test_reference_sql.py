@@ -2,12 +2,15 @@
 
 import pytest
 
-from tabml.plans import classifiers, report, scored_metrics as S, survey_features as F, survey_ingest as I, survey_insights as N, survey_profile as P
+from tabml.plans import survey_cleaning, survey_exports, classifiers, report, scored_metrics as S, survey_features as F, survey_ingest as I, survey_insights as N, survey_profile as P
 from tabml.streaming import csv_ingest, survey_streams
 
 from duck import assert_same
 
 CASES = [
+    (survey_cleaning.survey_clean_table, survey_cleaning.SURVEY_CLEAN_TABLE_SQL),
+    (survey_exports.export_drift_check, survey_exports.EXPORT_DRIFT_CHECK_SQL),
+    (N.model_errors_by_segment, N.MODEL_ERRORS_BY_SEGMENT_SQL),
     (P.survey_row_count, P.SURVEY_ROW_COUNT_SQL),
     (P.survey_drop_columns, P.SURVEY_DROP_COLUMNS_SQL),
     (P.numeric_feature_select, P.NUMERIC_FEATURE_SELECT_SQL),
@@ -89,6 +92,9 @@ def test_matches_reference_sql(spark, medium_dir, job, sql):
 @pytest.mark.parametrize(
     "job,sql",
     [
+        (N.model_errors_by_segment, N.MODEL_ERRORS_BY_SEGMENT_SQL),
+        (survey_exports.export_drift_check, survey_exports.EXPORT_DRIFT_CHECK_SQL),
+        (survey_cleaning.survey_clean_table, survey_cleaning.SURVEY_CLEAN_TABLE_SQL),
         (P.survey_null_counts, P.SURVEY_NULL_COUNTS_SQL),
         (P.survey_duplicate_count, P.SURVEY_DUPLICATE_COUNT_SQL),
         (P.repeated_respondents, P.REPEATED_RESPONDENTS_SQL),
