@@ -15,6 +15,7 @@ import json
 import os
 import re
 import struct
+import threading
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
@@ -24,7 +25,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CACHE_CHARACTERS = 6_000_000
+CACHE_CHARACTERS = 4_000_000
+IDLE_SECONDS = 3
 BATCH_CHARACTERS = 2_000_000
 LIBRARY_BATCH = 4_000
 
@@ -130,9 +132,28 @@ def _id_table(spec: str) -> PieceTable:
     return PieceTable(spec, _packed)
 
 
+def _forget_ids() -> None:
+    _id_table.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
+_forgetting = threading.Timer(0, _forget_ids)
+
+
 def encoded_texts(spec: str, texts: Iterable[str | None]) -> Iterator[bytes]:
-    """Each text's ids as little-endian unsigned 32-bit integers."""
-    return map(b"".join, _id_table(spec).values(texts))
+    """Each text's ids as little-endian unsigned 32-bit integers.
+
+    The worker's table of pieces serves later tasks, too.  Spark keeps workers for
+    other stages, so the table goes once none has used it for IDLE_SECONDS.
+    """
+    global _forgetting
+    _forgetting.cancel()
+    try:
+        yield from map(b"".join, _id_table(spec).values(texts))
+    finally:
+        _forgetting = threading.Timer(IDLE_SECONDS, _forget_ids)
+        _forgetting.daemon = True
+        _forgetting.start()
 
 
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
