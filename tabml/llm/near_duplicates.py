@@ -280,7 +280,9 @@ def _linked(members: DataFrame, docs: DataFrame, rarity) -> DataFrame:
 
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(members.join(shared, "key"), "band-members")
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members.select("node").distinct(), "node")
+    # As a table of its own, whose size Spark knows, the ids need not send all texts through a shuffle.
+    nodes = saved(members.select("node").distinct(), "compared-texts")
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node")
     texts = saved(texts.select("node", weighted("text").alias("own")).select("node", "own.*"), "text-shingles")
     room = members.join(texts.select("node", F.col("n").alias("shingles")), "node").groupBy("key").agg(F.sum("shingles").alias("shingles"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES))
