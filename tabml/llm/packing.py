@@ -14,6 +14,7 @@ lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.tokens import encoded_texts, id_lists, ids_crc32, load_tokenizer, small_batches, tokenizer_file
+from tabml.llm.tokens import encoded_texts, id_lists, load_tokenizer, small_batches, tokenizer_file
 from tabml.sources.tables import read_table
 
-PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids array<int>"
+PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids_crc32 bigint, ids array<int>"
 OPEN_LIMIT = 4096
 
 # A piece of a document: doc_id, ids before it, tokens of the document, its ids as bytes.
@@ -134,7 +135,7 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
-    """Tokenise whole texts, close each with ``end_id`` and pack them; one row per piece, with its ids.
+    """Tokenise whole texts, close each with ``end_id`` and pack them; one row per piece, with its ids and their checksum.
 
     ``sequence_id`` is unique over all tasks and ``offset`` has no gaps within a
     sequence.  A null text is an empty document, which still has its end id;
@@ -153,13 +154,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             for sequence in packer.closed:
                 offset = 0
                 for piece in sequence:
-                    rows.append((piece[0], piece[1], _size(piece), piece[2], next_id, offset))
+                    rows.append((piece[0], piece[1], _size(piece), piece[2], next_id, offset, zlib.crc32(piece[3])))
                     offset += _size(piece)
                 next_id += 1
             ids = id_lists([piece[3] for sequence in packer.closed for piece in sequence])
             packer.closed = []
-            columns = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * 6
-            return pa.RecordBatch.from_arrays([*columns, ids], names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            columns = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * 7
+            return pa.RecordBatch.from_arrays([*columns, ids], names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32", "ids"])
 
         for batch in small_batches(batches):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded_texts(spec.value, batch.column("text").to_pylist())):
@@ -173,7 +174,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Where each piece lies, with a checksum in place of its ids."""
-    return pieces.select("doc_id", "start", "length", ids_crc32(F.col("ids")).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.drop("ids")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, end_id: int = 2) -> DataFrame:
