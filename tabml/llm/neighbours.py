@@ -139,11 +139,11 @@ def usable(vector: Column) -> Column:
 def build_index(vectors: DataFrame, k: int) -> DataFrame:
     """One row for each shard: its vectors, their ids and the graph's flat arrays.
 
-    Equal vectors share a place, which keeps the ``k`` + 1 smallest of their
-    ids: no answer can need more.  Vectors of different length go to different shards.
+    Repeated rows count once.  Equal vectors share a place, which keeps the
+    ``k`` + 1 smallest of their ids: no answer can need more.  Vectors of different length go to different shards.
     """
     first = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    places = vectors.withColumn("n", first).where(F.col("n") <= k + 1).groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
+    places = vectors.select("vec_id", "vector").distinct().withColumn("n", first).where(F.col("n") <= k + 1).groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
     places = saved(places, "vector-places")
     shards = -(-places.count() // SHARD_VECTORS)
     dealt = places.withColumns({"size": F.size("vector"), "shard": F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(max(1, shards)))})
@@ -162,40 +162,59 @@ def build_index(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest rows to each query but itself, ties to the smaller id."""
+    """The ``k`` nearest rows to each query but itself, ties to the smaller id.
+
+    Each shard's graph is sent once, to a task that then reads the queries'
+    blocks one after another.  A query id that occurs more than once is
+    searched once, with the smallest of its vectors.
+    """
+    single = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    asked = queries.groupBy(F.size("vector").alias("size"), block.alias("block")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    shards = index.select("size", "shard")
-    tasks = asked.join(shards, "size")
-    spread = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
+    asked = single.groupBy(F.size("vector").alias("size"), block.alias("block")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+    graphs = index.select("size", "shard", F.lit(-1).cast("bigint").alias("block"), F.struct("ids", "vectors", "heights", "links", "entry").alias("graph"))
+    rows = graphs.unionByName(asked.join(index.select("size", "shard"), "size"), allowMissingColumns=True)
+    by_shard = rows.repartition("size", "shard").sortWithinPartitions("size", "shard", "block")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
-                yield _answers(row, k)
+                if row["graph"]:
+                    shard = Shard(row["size"], **row["graph"])
+                else:
+                    yield shard.answers(row["queries"], k)
 
-    found = spread.join(tasks, ["size", "shard", "block"]).mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+    found = by_shard.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+    nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _answers(shard: dict, k: int) -> pa.RecordBatch:
-    """The best ``k`` answers of one shard to each query of a block."""
-    exact = np.frombuffer(shard["vectors"], np.float64).reshape(-1, shard["size"])
-    heights = np.frombuffer(shard["heights"], np.int64)
-    graph = SmallWorldGraph(exact.astype(np.float32), heights, [np.frombuffer(x, np.int32).reshape(len(exact), -1) for x in shard["links"]])
-    graph.entry = shard["entry"]
-    rows = []
-    for query in shard["queries"]:
-        vector = np.array(query["vector"], np.float64)
-        near = graph.search(vector.astype(np.float32))[: 2 * k + 2]
-        distances = np.sqrt(((exact[near] - vector) ** 2).sum(axis=1)).tolist()
-        answers = sorted((d, i) for d, row in zip(distances, near) for i in shard["ids"][row] if i != query["vec_id"])
-        rows += [(query["vec_id"], i, d) for d, i in answers[:k]]
-    columns = list(zip(*rows)) or [[], [], []]
-    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
+    return nearest.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+class Shard:
+    """A shard's graph with the exact vectors and ids of its places."""
+
+    def __init__(self, size: int, ids: list[list[int]], vectors: bytes, heights: bytes, links: list[bytes], entry: int):
+        self.ids = ids
+        self.exact = np.frombuffer(vectors, np.float64).reshape(-1, size)
+        layers = [np.frombuffer(layer, np.int32).reshape(len(self.exact), -1) for layer in links]
+        self.graph = SmallWorldGraph(self.exact.astype(np.float32), np.frombuffer(heights, np.int64), layers)
+        self.graph.entry = entry
+
+    def answers(self, queries: list[dict], k: int) -> pa.RecordBatch:
+        """The best ``k`` answers to each query."""
+        rows = []
+        for query in queries:
+            vector = np.array(query["vector"], np.float64)
+            near = self.graph.search(vector.astype(np.float32))[: 2 * k + 2]
+            distances = np.sqrt(((self.exact[near] - vector) ** 2).sum(axis=1)).tolist()
+            best: dict[int, float] = {}
+            for distance, i in sorted((d, i) for d, row in zip(distances, near) for i in self.ids[row] if i != query["vec_id"]):
+                best.setdefault(i, distance)
+            rows += [(query["vec_id"], i, d) for i, d in list(best.items())[:k]]
+        columns = list(zip(*rows)) or [[], [], []]
+        return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, every: int = 100) -> DataFrame:

@@ -82,6 +82,21 @@ def test_neighbours_found_nearly_as_by_comparing_all(spark, monkeypatch):
     assert [found[100][rank][0] for rank in range(1, 11)] == list(range(101, 111))
 
 
+def test_repeated_rows_and_several_blocks(spark, monkeypatch):
+    """Every row stands there twice; one id also has a second vector."""
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 60)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 7)
+    rows = [(i, [float(i), 1.0]) for i in range(200)] * 2 + [(199, [500.0, 1.0])]
+    frame = spark.createDataFrame(rows, "vec_id bigint, vector array<double>")
+    found = {}
+    for r in neighbours.search_index(neighbours.build_index(frame, 4), frame.where("vec_id % 5 = 0"), 4).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
+    assert found.keys() == set(range(0, 200, 5))
+    for query, got in found.items():
+        best = sorted((abs(i - query), i) for i in range(200) if i != query)[:4]
+        assert got == {rank: (i, float(d)) for rank, (d, i) in enumerate(best, 1)}
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 3.0])], "vec_id bigint, vector array<double>")
     rows = neighbours.search_index(neighbours.build_index(few, 10), few, 10).collect()
