@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tabml.llm.storage import saved
 
+FEW_ROWS = 32
+
 
 @dataclass
 class BoostedScorer:
@@ -34,19 +36,22 @@ class BoostedScorer:
 
 
 def fit_boosted(rows: DataFrame, trees: int = 20, depth: int = 4, seed: int = 3) -> BoostedScorer:
-    """Fit on ``features`` (array of doubles), ``label`` (0.0 or 1.0) and ``order`` (a hash).
+    """Fit on ``features`` (array of doubles), ``label`` (0.0 or 1.0), ``place`` (number within the label) and ``weight``.
 
-    Every fourth row by ``order`` is kept from the trees and fits the calibration.
+    Every fourth row of each label is kept from the trees and fits the
+    calibration, which counts rows by weight.  Of a label with fewer than
+    FEW_ROWS a quarter says too little, so the calibration then uses all rows.
     """
-    rows = saved(rows.select("features", "label", "order"), "training-features")
-    counts = {row.label: row["count"] for row in rows.groupBy("label").count().collect()}
-    total = sum(counts.values())
-    share = counts.get(1.0, 0) / total if total else 0.0
-    ready = rows.select(array_to_vector("features").alias("features"), "label", (F.pmod("order", F.lit(4)) == 0).alias("calibrates"))
-    if min(counts.get(0.0, 0), counts.get(1.0, 0)) < 8:
-        return BoostedScorer(share)
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=seed, maxMemoryInMB=64)
-    model = booster.fit(ready.where("not calibrates").select("features", "label"))
-    raw = model.transform(ready.where("calibrates")).select(vector_to_array("probability")[1].alias("raw"), "label")
-    curve = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(raw)
-    return BoostedScorer(share, model, curve)
+    rows = saved(rows.select("features", "label", "place", "weight"), "training-features")
+    counts = {row.label: (row.n, row.weight) for row in rows.groupBy("label").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")).collect()}
+    if len(counts) < 2:
+        return BoostedScorer(max(counts, default=0.0))
+    fewest = min(n for n, _ in counts.values())
+    calibrates = F.col("place") % 4 == 3
+    ready = rows.withColumn("features", array_to_vector("features"))
+    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=max(1, min(5, fewest // 4)), seed=seed, maxMemoryInMB=64)
+    model = booster.fit(ready.where(~calibrates).select("features", "label"))
+    judged = ready if fewest < FEW_ROWS else ready.where(calibrates)
+    raw = model.transform(judged).select(vector_to_array("probability")[1].alias("raw"), "label", "weight")
+    curve = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight", predictionCol="calibrated").fit(raw)
+    return BoostedScorer(counts[1.0][1] / sum(weight for _, weight in counts.values()), model, curve)

@@ -45,7 +45,7 @@ def terms(text: str) -> set[str]:
 
 
 def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> frozenset[str]:
-    """At most ``size`` terms found in 1.5 % of toxic documents or more, and there 20 times as often as in others.
+    """At most ``size`` terms found in 1.5 % of toxic documents or more (at least four, or half of fewer than eight), and there 20 times as often as in others.
 
     Of stems that mark nearly the same toxic documents only the longest is kept.
     """
@@ -64,7 +64,7 @@ def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> frozenset[str]
         return frozenset()
     counted = sample.select("label", "text").mapInArrow(count, "term string, toxic bigint, clean bigint")
     ratio = (F.sum("toxic") / shares.toxic) / ((F.sum("clean") + 0.5) / shares.clean)
-    found = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), ratio.alias("ratio")).where((F.col("toxic") >= max(4, 0.015 * shares.toxic)) & (F.col("ratio") >= 20))
+    found = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), ratio.alias("ratio")).where((F.col("toxic") >= max(min(4, shares.toxic / 2), 0.015 * shares.toxic)) & (F.col("ratio") >= 20))
     held = {row.term: row.toxic for row in found.orderBy(F.desc("toxic"), "term").limit(size).collect()}
     longer: Counter[str] = Counter()
     for term, n in held.items():
@@ -125,8 +125,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, held_out: Column, s
     The lexicon comes from three quarters of them and the calibration from the rest.
     """
     sample = labelled_texts(docs, labels, "toxic", held_out, size)
-    features = ToxicFeatures(learn_lexicon(sample.where(F.pmod("order", F.lit(4)) != 0)))
-    return features, fit_boosted(sample.select("order", "label", features.column(F.col("text")).alias("features")))
+    features = ToxicFeatures(learn_lexicon(sample.where(F.col("place") % 4 != 3)))
+    return features, fit_boosted(sample.select("place", "label", "weight", features.column(F.col("text")).alias("features")))
 
 
 def score_toxicity(docs: DataFrame, features: ToxicFeatures, model: BoostedScorer) -> DataFrame:

@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm.boosting import fit_boosted
+from tabml.llm.labelled import with_places
 from tabml.llm.storage import saved
 from tabml.sources.tables import read_table
 
 TRAINING_URLS = 20_000
 SUFFIX_BUCKETS = 4096
+ADDED = ("host", "path", "rule", "verdict", "score")
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -62,8 +64,8 @@ def suffix_bucket(host: str, labels: int) -> int:
     return zlib.crc32(".".join(host.split(".")[-labels:]).encode()) % SUFFIX_BUCKETS
 
 
-def url_features(url: str, host: str, path: str, blocked: np.ndarray) -> list[float]:
-    """Lexical features; ``blocked`` has the share of blocked addresses by suffix bucket."""
+def url_features(url: str, host: str, path: str, common: np.ndarray) -> list[float]:
+    """Lexical features; ``common`` tells by suffix bucket how common a suffix is."""
     size = max(1, len(url))
     query = url.partition("?")[2].partition("#")[0]
     counts = Counter(url)
@@ -78,22 +80,24 @@ def url_features(url: str, host: str, path: str, blocked: np.ndarray) -> list[fl
         float(len([p for p in query.split("&") if p])),
         float("#" in url),
         float(url.startswith("https")),
-        float(blocked[suffix_bucket(host, 1)]),
-        float(blocked[suffix_bucket(host, 2)]),
+        float(len(host.rpartition(".")[2])),
+        float(common[suffix_bucket(host, 1)]),
+        float(common[suffix_bucket(host, 2)]),
     ]
 
 
-def suffix_shares(labelled: DataFrame) -> np.ndarray:
-    """Smoothed share of blocked addresses by bucket of the last one and last two host labels, over all labelled rows.
+def suffix_levels(hosts: DataFrame) -> np.ndarray:
+    """How common the last one and last two host labels are among all addresses, by bucket, in powers of two.
 
-    The table's size is fixed, however many hosts there are.
+    The labels play no part in it: a suffix that one rule covers would else
+    hand that rule's verdict to every other page below it.  The table's size is
+    fixed, however many hosts there are.
     """
     buckets = [F.crc32(F.substring_index("host", ".", -n)) % SUFFIX_BUCKETS for n in (1, 2)]
-    counted = labelled.select("label", F.explode(F.array(*buckets)).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"), F.sum("label").alias("blocked"))
-    shares = np.full(SUFFIX_BUCKETS, 0.5)
-    for row in counted.collect():
-        shares[row.bucket] = (row.blocked + 2) / (row.n + 4)
-    return shares
+    counts = np.zeros(SUFFIX_BUCKETS)
+    for row in hosts.select(F.explode(F.array(*buckets)).alias("bucket")).groupBy("bucket").count().collect():
+        counts[row.bucket] = row["count"]
+    return np.round(np.log2((counts + 1) / (counts.sum() / 2 + 1)))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, size: int = TRAINING_URLS) -> DataFrame:
@@ -101,23 +105,24 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, size: int = TRAI
 
     The trees learn from at most ``size`` addresses, chosen by hash, to which a
     rule applies.  Null and malformed urls have empty host and path and are
-    judged by the trees.  Columns of these names are replaced.
+    judged by the trees.  Columns of these names are replaced, all others kept.
     """
-    judged = with_address(pages).withColumns({"rule": matching_rule(rules, "pattern"), "ruled": matching_rule(rules, "verdict")})
+    kept = F.struct(*[name for name in pages.columns if name not in ADDED])
+    judged = with_address(pages.select(kept.alias("page"), "url")).withColumns({"rule": matching_rule(rules, "pattern"), "ruled": matching_rule(rules, "verdict")})
     labelled = judged.where("ruled is not null").select("url", "host", "path", (F.col("ruled") == "block").cast("double").alias("label"))
-    blocked = suffix_shares(labelled)
+    common = suffix_levels(judged)
 
     @F.arrow_udf("array<double>")
     def features(urls: pa.Array, hosts: pa.Array, paths: pa.Array) -> pa.Array:
         rows = zip(urls.to_pylist(), hosts.to_pylist(), paths.to_pylist())
-        return pa.array([url_features(url or "", host, path, blocked) for url, host, path in rows], pa.list_(pa.float64()))
+        return pa.array([url_features(url or "", host, path, common) for url, host, path in rows], pa.list_(pa.float64()))
 
     order = F.xxhash64("url")
     sample = saved(labelled.withColumn("order", order).orderBy("order", "url").limit(size), "labelled-urls")
-    model = fit_boosted(sample.select("order", "label", features("url", "host", "path").alias("features")))
+    model = fit_boosted(with_places(sample).select("place", "label", F.lit(1.0).alias("weight"), features("url", "host", "path").alias("features")))
     scored = model.score(judged.withColumn("url_features", features("url", "host", "path")), "url_features")
     by_trees = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
-    return scored.withColumn("verdict", F.coalesce("ruled", by_trees)).drop("ruled")
+    return scored.select("page.*", "host", "path", "rule", F.coalesce("ruled", by_trees).alias("verdict"), "score")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabml.llm import quality, toxicity, urls
+from tabml.llm import labelled, quality, toxicity, urls
 
 
 def ranked_right(rows):
@@ -51,6 +51,25 @@ def test_without_labels_every_document_stays(spark):
         assert kept.columns == docs.columns and kept.count() == len(ODD)
 
 
+def test_few_toxic_documents_are_learned(spark):
+    """Invented texts: 5 of 400 labelled documents hold made-up insults."""
+    clean = "the river runs past seven quiet villages and turns north at mill number {}"
+    toxic = "you are a grobnik and a filthy snarkle, number {}!"
+    docs = spark.createDataFrame([(i, (toxic if i % 80 == 0 else clean).format(i)) for i in range(1600)], "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 80 == 0).cast("int").alias("toxic"))
+    features, trees = toxicity.train_toxicity_model(docs, labels, F.col("doc_id") >= 400)
+    scored = toxicity.score_toxicity(docs.where("doc_id >= 400"), features, trees).where("score >= 0.3")
+    assert {r.doc_id for r in scored.collect()} == set(range(400, 1600, 80))
+
+
+def test_sample_keeps_rare_labels_and_skips_absent_documents(spark, monkeypatch):
+    monkeypatch.setattr(labelled, "LEAST_PER_LABEL", 20)
+    labels = spark.range(2000).select(F.col("id").alias("doc_id"), (F.col("id") % 40 == 0).cast("int").alias("toxic"))
+    docs = labels.where("doc_id < 1600").select("doc_id", F.lit("x").alias("text"))
+    rows = labelled.labelled_texts(docs, labels, "toxic", F.lit(False), 100).groupBy("label").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")).collect()
+    assert {r.label: (r.n, round(r.weight)) for r in rows} == {0.0: (80, 1560), 1.0: (20, 40)}
+
+
 def test_attention_gradients():
     rng = np.random.default_rng(0)
     bags = [rng.random((n, quality.N_FEATURES)) for n in (1, 4, 2)]
@@ -100,5 +119,13 @@ def test_addresses_and_rules(spark, medium_dir):
         assert row.verdict == rule.verdict if rule else row.verdict in ("allow", "block")
 
 
+def test_pages_below_one_suffix_are_not_judged_alike(spark, small_dir):
+    """A rule for some .com pages says nothing about the others."""
+    pages = spark.read.parquet(f"{small_dir}/pages.parquet").select("page_id", "url", F.lit(1).alias("ruled"), F.lit(2).alias("url_features"))
+    judged = urls.judge_urls(pages)
+    assert judged.columns == [*pages.columns, *urls.ADDED]
+    assert judged.where("rule is null and host like '%.com'").select("score").distinct().count() > 1
+
+
 def test_no_pages(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id bigint, url string")).count() == 0
