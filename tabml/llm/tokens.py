@@ -10,6 +10,7 @@ these tokens are cut out before pre-tokens are formed.
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import json
 import os
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 
 CACHE_CHARACTERS = 4_000_000
 IDLE_SECONDS = 3
-BATCH_CHARACTERS = 2_000_000
-LIBRARY_BATCH = 4_000
+BATCH_CHARACTERS = 1_000_000
+LIBRARY_BATCH = 1_000
 
 _NEXT_PIECE = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
@@ -132,9 +133,21 @@ def _id_table(spec: str) -> PieceTable:
     return PieceTable(spec, _packed)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark reuses its Python workers, and what one step has freed stays with the
+    process otherwise, on top of what the next step needs.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def _forget_ids() -> None:
     _id_table.cache_clear()
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 _forgetting = threading.Timer(0, _forget_ids)
@@ -148,6 +161,7 @@ def encoded_texts(spec: str, texts: Iterable[str | None]) -> Iterator[bytes]:
     """
     global _forgetting
     _forgetting.cancel()
+    give_back_memory()
     try:
         yield from map(b"".join, _id_table(spec).values(texts))
     finally:
