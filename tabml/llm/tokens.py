@@ -35,6 +35,11 @@ _NEXT_PIECE = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 _PROBE = "It's  two words,\n\n and 3 more; \t café 中文 x"
 
+# A word of Latin letters that ends for certain: no combining accent, other script or contraction follows.
+_LETTERS = [chr(i) for i in range(256) if chr(i).isalpha() and chr(i) not in "ªµº"]
+_WORD = re.compile(rf"[{''.join(_LETTERS)}]+(?![A-Za-z'\x80-\U0010ffff])")
+_PROBE_WORDS = ["The", "quick", "BROWN", "fox", "jumps", "Over", "lazy", "dogs", "xqzvkw", "Éàßüñ", "ÀÖØöøÿ"]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -69,6 +74,21 @@ class PieceTable:
         first, *rest = _NEXT_PIECE.split(_PROBE)
         by_piece = [i for piece in (first, *(" " + p for p in rest)) for i in self._ids([piece])[0]]
         self.divisible = by_piece == self._ids([_PROBE])[0]
+        self.word_form = self._word_form()
+
+    def _word_form(self) -> Callable[[str], str] | None:
+        """How the model itself spells a word that follows a space; None where words are not pre-tokens of their own."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if not self.divisible or splitter is None:
+            return None
+        spelled = lambda text: splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[0][0]
+        mark = spelled(" x")[:-1]
+        letters = str.maketrans({letter: spelled(" x" + letter)[len(mark) + 1 :] for letter in _LETTERS})
+        form = lambda word: mark + word.translate(letters)
+        spell = lambda word: [token.id for token in self.tokenizer.model.tokenize(form(word))]
+        tail = self._ids([",\n3"])[0]
+        right = self._ids([f" {word},\n3" for word in _PROBE_WORDS]) == [spell(word) + tail for word in _PROBE_WORDS]
+        return form if right else None
 
     def _forget(self) -> None:
         self.opening: dict[str, object] = {}
@@ -79,12 +99,32 @@ class PieceTable:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, table: dict[str, object], lead: str, pieces: set[str]) -> None:
-        new = list(pieces - table.keys())
+        new = [piece for piece in pieces if piece not in table]
         for at in range(0, len(new), LIBRARY_BATCH):  # the library's results are many times as large as the ids
             part = new[at : at + LIBRARY_BATCH]
             table.update(zip(part, map(self.value, self._ids([lead + piece for piece in part]))))
         self.held += sum(map(len, new))
 
+    def _learn_inner(self, pieces: set[str]) -> None:
+        """Learn pieces that follow a space.
+
+        Most new ones are a word, or a known word with a punctuation mark.  The
+        model takes words directly, which costs a fraction of a whole encoding.
+        """
+        if self.word_form:
+            ends = {piece: word.end() for piece in pieces if piece not in self.inner and (word := _WORD.match(piece))}
+            words = {word for piece, end in ends.items() if (word := piece[:end]) not in self.inner}
+            spell = self.tokenizer.model.tokenize
+            for word in words:
+                self.inner[word] = self.value([token.id for token in spell(self.word_form(word))])
+            self.held += sum(map(len, words))
+            longer = [(piece, end) for piece, end in ends.items() if end < len(piece)]
+            self._learn(self.opening, "", {piece[end:] for piece, end in longer})
+            for piece, end in longer:
+                self.inner[piece] = self.inner[piece[:end]] + self.opening[piece[end:]]
+            self.held += sum(len(piece) for piece, _ in longer)
+        self._learn(self.inner, " ", pieces)
+
     def pieces(self, text: str) -> list[str]:
         """The text up to its second piece, then the other pieces without their leading space."""
         if not self.divisible or any(token in text for token in self.added):
@@ -99,7 +139,7 @@ class PieceTable:
             split = [self.pieces(text) for text in batch]
             openings = [pieces.pop(0) for pieces in split]
             self._learn(self.opening, "", set(openings))
-            self._learn(self.inner, " ", set().union(*split))
+            self._learn_inner(set().union(*split))
             for opening, pieces in zip(openings, split):
                 yield [self.opening[opening], *map(self.inner.__getitem__, pieces)]
 
@@ -232,7 +272,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", outpu
     spec = load_tokenizer(spark, tokenizer_path)
     frequent = frequent_pieces(docs, text)
     known = PieceTable(spec.value, len)
-    known._learn(known.inner, " ", set(frequent))
+    known._learn_inner(set(frequent))
     lengths = spark.sparkContext.broadcast({piece: known.inner[piece] for piece in frequent})
 
     @F.arrow_udf("bigint")

@@ -1,14 +1,17 @@
 """Token tables, counts and packing against the tokenizers library."""
 
+import functools
 import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tabml.llm import packing, token_table
 from tabml.llm.token_counts import document_token_counts
-from tabml.llm.tokens import count_tokens, tokenizer_file
+from tabml.llm.tokens import PieceTable, count_tokens, tokenizer_file
 
 # Invented texts with odd white space, scripts and the models' own special strings.
 TEXTS = [
@@ -23,14 +26,35 @@ def docs(spark):
     return spark.createDataFrame([*rows, rows[3], (None, "no id", None)], "doc_id bigint, text string, ids string").repartition(3)
 
 
+@functools.cache
+def library(name):
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def encoded(name, text):
-    return Tokenizer.from_file(tokenizer_file(name)).encode(text or "", add_special_tokens=False).ids
+    return library(name).encode(text or "", add_special_tokens=False).ids
 
 
 def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+def table(request):
+    with open(tokenizer_file(request.param), encoding="utf-8") as file:
+        table = PieceTable(file.read(), list)
+    assert table.word_form  # words are looked up without the library's whole pipeline
+    return request.param, table
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("aBtsSé ßÉñªº'’,.\n\t1²_-$İσΣ\u0301\u00a0中", max_size=40), max_size=4))
+def test_pieces_add_up_to_the_whole_text(table, texts):
+    name, pieces = table
+    for text, ids in zip(texts, pieces.values(texts)):
+        assert sum(ids, []) == encoded(name, text)
+
+
 def test_counts(docs):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         for row in count_tokens(docs, tokenizer_file(name)).collect():
