@@ -90,17 +90,21 @@ def min_max_column(x: F.Column, lo: float | None, hi: float | None, clip: bool =
 
 @dataclass(frozen=True)
 class Preparation:
-    """Fitted class order and scaling bounds; bounds are applied with clipping into [0, 1]."""
+    """Fitted class order and scaling bounds; bounds are applied with clipping into [0, 1].
+
+    ``plain`` names further features that are taken as they are.
+    """
 
     label: str
     labels: list[str]
     bounds: MinMax
+    plain: tuple[str, ...] = ()
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add ``label`` (the class number, null for other values) and ``features`` (the scaled vector)."""
         scaled = apply_min_max(df, self.bounds, suffix="_s", clip=True)
         indexed = apply_label_index(scaled, self.label, self.labels, "label")
-        return assemble_vector(indexed, [f"{name}_s" for name in self.bounds], "features")
+        return assemble_vector(indexed, [*(f"{name}_s" for name in self.bounds), *self.plain], "features")
 
     def scaling_stages(self) -> list:
         """The scaling and assembly as stages that a ``PipelineModel`` can save; a null feature becomes NaN."""
@@ -109,7 +113,7 @@ class Preparation:
         terms = [f"{_scaled_sql(name, *bounds)} AS {quote(name + '_s')}" for name, bounds in self.bounds.items()]
         return [
             SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"{name}_s" for name in self.bounds], outputCol="features", handleInvalid="keep"),
+            VectorAssembler(inputCols=[*(f"{name}_s" for name in self.bounds), *self.plain], outputCol="features", handleInvalid="keep"),
         ]
 
 
