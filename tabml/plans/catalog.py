@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabml.plans import (
     classifiers,
+    model_differences,
     report,
     scored_metrics,
+    segment_drivers,
     survey_cleaning,
     survey_exports,
     survey_features,
     survey_ingest,
     survey_insights,
     survey_profile,
+    survey_store,
+    training_gains,
 )
 from tabml.streaming import csv_ingest, survey_streams
 
@@ -31,6 +35,10 @@ _MODULES = [
     survey_insights,
     survey_cleaning,
     survey_exports,
+    survey_store,
+    training_gains,
+    segment_drivers,
+    model_differences,
     csv_ingest,
     survey_streams,
 ]
@@ -71,6 +79,10 @@ _JOB_NAMES = {
     ],
     survey_cleaning: ["survey_clean_table"],
     survey_exports: ["export_satisfaction_scoring", "export_drift_check", "survey_exports_to_report"],
+    survey_store: ["survey_exports_merge"],
+    training_gains: ["retraining_gain", "descriptive_columns_gain"],
+    segment_drivers: ["satisfaction_drivers_by_segment"],
+    model_differences: ["model_difference_intervals"],
     csv_ingest: ["survey_csv_incremental_ingest"],
     survey_streams: ["streaming_class_balance", "streaming_null_counts", "streaming_confusion_matrix"],
 }
