@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tabml.functions import columns
 from tabml.operators import cleaning, features as FE, profiling
 
 
@@ -165,3 +166,13 @@ def test_grouped_jobs_combine_before_the_first_shuffle(spark, medium_dir):
         ]
         assert exchanges and partial, job.__name__
         assert min(partial) < min(exchanges), job.__name__
+
+
+def test_repeated_keys_hold_a_bounded_number_of_rows_per_task(spark, monkeypatch):
+    monkeypatch.setattr(columns, "ROWS_PER_TASK", 10)
+    labels = ["yes", " YES ", None, "no"]
+    rows = [(i % 50, i, i, labels[i // 50 if i % 2 else 2]) for i in range(200)]
+    df = spark.createDataFrame([*rows, rows[7], (99, 999, 0, "no"), (99, 999, 1, "yes")], "id bigint, row bigint, at bigint, label string")
+    repeated = profiling.repeated_keys(df, "id", "row", "at", "label")
+    assert repeated.rdd.getNumPartitions() == 21
+    assert sorted(map(tuple, repeated.collect())) == [(i, 4, i, i + 150, i % 2 == 1) for i in range(50)]
