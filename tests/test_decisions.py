@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabml.functions import columns
 from tabml.plans import model_differences, segment_drivers, survey_store, training_gains
 from tabml.plans.survey_cleaning import clean_survey
 from tabml.plans.survey_features import survey
@@ -114,3 +115,12 @@ def test_segment_weights_are_optimal(spark, small_dir):
             p = 1 / (1 + np.exp(-z @ w))
             w -= np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z / len(y) + penalty + 1e-12 * np.eye(18), z.T @ (p - y) / len(y) + penalty @ w)
         assert own.set_index("feature").weight[FEATURES].to_numpy() == pytest.approx(w[:17], rel=0.01, abs=0.01)
+
+
+def test_training_tasks_hold_a_bounded_number_of_rows(spark, small_dir, monkeypatch):
+    answers = survey(spark, small_dir)
+    held = []
+    monkeypatch.setattr(columns, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(training_gains, "train_and_judge", lambda train, *_: held.append(train.rdd.getNumPartitions()) or {})
+    training_gains.gain_of_descriptive_columns(answers)
+    assert held == [-(-answers.count() // 100)] * 2
