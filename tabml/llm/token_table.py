@@ -25,6 +25,7 @@ SCHEMA = "doc_id bigint, shard int, shard_start bigint, n_tokens int, ids array<
 NUMBERS = ("doc_id", "shard", "shard_start", "n_tokens")
 ROW_GROUP_BYTES = 32 * 2**20
 PAGE_BYTES = 256 * 2**10
+REMEMBERED_CHARACTERS = 8_000_000  # of words whose ids a worker keeps; a task holds little else
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -40,7 +41,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for batch in small_batches(batches):
-            encoded = [ids + end for ids in encoded_texts(spec.value, batch.column("text").to_pylist())]
+            encoded = [ids + end for ids in encoded_texts(spec.value, batch.column("text").to_pylist(), REMEMBERED_CHARACTERS)]
             lengths = [len(ids) // 4 for ids in encoded]
             starts = []
             for n in lengths:

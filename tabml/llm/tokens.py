@@ -15,9 +15,10 @@ import functools
 import json
 import os
 import re
-import struct
+import sys
 import threading
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
@@ -29,7 +30,6 @@ from pyspark.sql import functions as F
 CACHE_CHARACTERS = 4_000_000
 IDLE_SECONDS = 3
 BATCH_CHARACTERS = 1_000_000
-LIBRARY_BATCH = 1_000
 
 _NEXT_PIECE = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
@@ -52,28 +52,54 @@ def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+class _Remembered(dict):
+    """Values by text, each found when it is first asked for.
+
+    ``renew`` drops what has not been asked for since the last call, so frequent texts stay.
+    """
+
+    def __init__(self, find: Callable[[str], object]):
+        super().__init__()
+        self.find, self.older, self.held = find, {}, 0
+
+    def __missing__(self, text: str) -> object:
+        value = self.older.get(text)
+        if value is None:
+            value = self.find(text)
+        self[text] = value
+        self.held += len(text)
+        return value
+
+    def renew(self) -> None:
+        self.older, self.held = dict(self), 0
+        self.clear()
+
+
 class PieceTable:
     """What ``value`` makes of the ids of texts, remembered piece by piece.
 
     ``frequent`` holds values known beforehand for pieces that follow a space;
-    they stay, while the worker's own finds are dropped once they hold more
-    than CACHE_CHARACTERS characters.
+    they stay.  The worker's own finds are kept up to about ``characters``
+    characters; those not met lately go first.
     """
 
-    def __init__(self, spec: str, value: Callable[[list[int]], object], frequent: dict | None = None):
+    def __init__(self, spec: str, value: Callable[[list[int]], object], frequent: dict | None = None, characters: int = CACHE_CHARACTERS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.spell = self.tokenizer.model.tokenize
         self.value = value
+        self.characters = characters
         self.frequent = frequent or {}
         self.added = [token["content"] for token in json.loads(spec).get("added_tokens", [])]
-        self._forget()
+        self.opening = _Remembered(lambda text: self.value(self._ids(text)))
+        self.inner = _Remembered(self._inner_value)
         first, *rest = _NEXT_PIECE.split(_PROBE)
-        by_piece = [i for piece in (first, *(" " + p for p in rest)) for i in self._ids([piece])[0]]
-        self.divisible = by_piece == self._ids([_PROBE])[0]
+        by_piece = [i for piece in (first, *(" " + p for p in rest)) for i in self._ids(piece)]
+        self.divisible = by_piece == self._ids(_PROBE)
         self.word_form = self._word_form()
 
     def _word_form(self) -> Callable[[str], str] | None:
@@ -85,45 +111,28 @@ class PieceTable:
         mark = spelled(" x")[:-1]
         letters = str.maketrans({letter: spelled(" x" + letter)[len(mark) + 1 :] for letter in _LETTERS})
         form = lambda word: mark + word.translate(letters)
-        spell = lambda word: [token.id for token in self.tokenizer.model.tokenize(form(word))]
-        tail = self._ids([",\n3"])[0]
-        right = self._ids([f" {word},\n3" for word in _PROBE_WORDS]) == [spell(word) + tail for word in _PROBE_WORDS]
+        tail = self._ids(",\n3")
+        right = all(self._ids(f" {word},\n3") == [token.id for token in self.spell(form(word))] + tail for word in _PROBE_WORDS)
         return form if right else None
 
-    def _forget(self) -> None:
-        self.opening: dict[str, object] = {}
-        self.inner: dict[str, object] = dict(self.frequent)
-        self.held = 0
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, table: dict[str, object], lead: str, pieces: set[str]) -> None:
-        new = [piece for piece in pieces if piece not in table]
-        for at in range(0, len(new), LIBRARY_BATCH):  # the library's results are many times as large as the ids
-            part = new[at : at + LIBRARY_BATCH]
-            table.update(zip(part, map(self.value, self._ids([lead + piece for piece in part]))))
-        self.held += sum(map(len, new))
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn_inner(self, pieces: set[str]) -> None:
-        """Learn pieces that follow a space.
+    def _inner_value(self, piece: str) -> object:
+        """The value of a piece that follows a space.
 
         Most new ones are a word, or a known word with a punctuation mark.  The
         model takes words directly, which costs a fraction of a whole encoding.
         """
-        if self.word_form:
-            ends = {piece: word.end() for piece in pieces if piece not in self.inner and (word := _WORD.match(piece))}
-            words = {word for piece, end in ends.items() if (word := piece[:end]) not in self.inner}
-            spell = self.tokenizer.model.tokenize
-            for word in words:
-                self.inner[word] = self.value([token.id for token in spell(self.word_form(word))])
-            self.held += sum(map(len, words))
-            longer = [(piece, end) for piece, end in ends.items() if end < len(piece)]
-            self._learn(self.opening, "", {piece[end:] for piece, end in longer})
-            for piece, end in longer:
-                self.inner[piece] = self.inner[piece[:end]] + self.opening[piece[end:]]
-            self.held += sum(len(piece) for piece, _ in longer)
-        self._learn(self.inner, " ", pieces)
+        if piece in self.frequent:
+            return self.frequent[piece]
+        word = self.word_form and _WORD.match(piece)
+        if not word:
+            return self.value(self._ids(" " + piece))
+        end = word.end()
+        if end < len(piece):
+            return self.inner[piece[:end]] + self.opening[piece[end:]]
+        return self.value([token.id for token in self.spell(self.word_form(piece))])
 
     def pieces(self, text: str) -> list[str]:
         """The text up to its second piece, then the other pieces without their leading space."""
@@ -133,27 +142,12 @@ class PieceTable:
 
     def values(self, texts: Iterable[str | None]) -> Iterator[list]:
         """For each text (null counts as empty) the values of its pieces, in order."""
-        for batch in _batches(texts):
-            if self.held > CACHE_CHARACTERS:
-                self._forget()
-            split = [self.pieces(text) for text in batch]
-            openings = [pieces.pop(0) for pieces in split]
-            self._learn(self.opening, "", set(openings))
-            self._learn_inner(set().union(*split))
-            for opening, pieces in zip(openings, split):
-                yield [self.opening[opening], *map(self.inner.__getitem__, pieces)]
-
-
-def _batches(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    batch, size = [], 0
-    for text in texts:
-        batch.append(text or "")
-        size += len(batch[-1])
-        if size >= BATCH_CHARACTERS:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch
+        for text in texts:
+            for table in (self.opening, self.inner):
+                if table.held > self.characters // 2:
+                    table.renew()
+            opening, *pieces = self.pieces(text or "")
+            yield [self.opening[opening], *map(self.inner.__getitem__, pieces)]
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_CHARACTERS) -> Iterator[pa.RecordBatch]:
@@ -165,12 +159,15 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_CHARACTER
 
 
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
 
 
 @functools.lru_cache(maxsize=1)
-def _id_table(spec: str) -> PieceTable:
-    return PieceTable(spec, _packed)
+def _id_table(spec: str, characters: int) -> PieceTable:
+    return PieceTable(spec, _packed, characters=characters)
 
 
 def give_back_memory() -> None:
@@ -193,17 +190,17 @@ def _forget_ids() -> None:
 _forgetting = threading.Timer(0, _forget_ids)
 
 
-def encoded_texts(spec: str, texts: Iterable[str | None]) -> Iterator[bytes]:
+def encoded_texts(spec: str, texts: Iterable[str | None], characters: int = CACHE_CHARACTERS) -> Iterator[bytes]:
     """Each text's ids as little-endian unsigned 32-bit integers.
 
-    The worker's table of pieces serves later tasks, too.  Spark keeps workers for
+    The worker's table of pieces, of about ``characters`` characters, serves later tasks, too.  Spark keeps workers for
     other stages, so the table goes once none has used it for IDLE_SECONDS.
     """
     global _forgetting
     _forgetting.cancel()
     give_back_memory()
     try:
-        yield from map(b"".join, _id_table(spec).values(texts))
+        yield from map(b"".join, _id_table(spec, characters).values(texts))
     finally:
         _forgetting = threading.Timer(IDLE_SECONDS, _forget_ids)
         _forgetting.daemon = True
@@ -272,7 +269,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", outpu
     spec = load_tokenizer(spark, tokenizer_path)
     frequent = frequent_pieces(docs, text)
     known = PieceTable(spec.value, len)
-    known._learn_inner(set(frequent))
     lengths = spark.sparkContext.broadcast({piece: known.inner[piece] for piece in frequent})
 
     @F.arrow_udf("bigint")

@@ -55,6 +55,17 @@ def test_pieces_add_up_to_the_whole_text(table, texts):
         assert sum(ids, []) == encoded(name, text)
 
 
+def test_frequent_words_outlast_rare_ones():
+    looked_up = []
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        table = PieceTable(file.read(), lambda ids: looked_up.append(ids) or ids, characters=400)
+    rare = ["".join(chr(97 + int(digit)) for digit in str(1000 + i)) for i in range(500)]
+    for word, ids in zip(rare, table.values(f"A frequent {word}" for word in rare)):
+        assert sum(ids, []) == encoded("byte_bpe_50k.json", f"A frequent {word}")
+    assert looked_up.count(encoded("byte_bpe_50k.json", " frequent")) == 1
+    assert len(table.inner) + len(table.inner.older) < 200
+
+
 def test_counts(docs):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         for row in count_tokens(docs, tokenizer_file(name)).collect():
