@@ -7,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tabml.operators import models as ML
+from tabml.operators.features import fit_fold_preparations, fit_preparation
 from tabml.plans import classifiers as C
 from tabml.plans.survey_features import prepare_survey, survey
 from tabml.plans.survey_schema import FEATURES
@@ -109,3 +110,11 @@ def test_fitting_on_training_rows_ignores_test_rows(spark, small_dir):
     changed = rows.withColumn("age", F.when(F.col("split") == "test", F.lit(9999)).otherwise(F.col("age"))).drop("split")
     one, two = (prepare_survey(df, fit_on="train", clip=True) for df in (rows.drop("split"), changed))
     assert (one.bounds, one.labels) == (two.bounds, two.labels)
+
+
+def test_fold_preparations_leave_their_own_fold_out(spark):
+    rows = [(0, "a", 1, None), (0, "a", 9, 2.5), (1, "b", -3, 0.5), (1, None, 99, 9.0), (2, "b", 4, None), (2, "c", 5, 7.0), (None, "c", -50, -1.0)]
+    df = spark.createDataFrame(rows, "part int, kind string, x int, y double")
+    found = fit_fold_preparations(df, ["x", "y"], "kind", "part", 4)
+    assert found == [fit_preparation(df.where(F.col("part") != at), ["x", "y"], "kind") for at in range(4)]
+    assert found[0].labels == ["b", "c"] and found[0].bounds == {"x": (-3.0, 5.0), "y": (0.5, 7.0)}
