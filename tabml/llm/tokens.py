@@ -126,12 +126,13 @@ class PieceTable:
         """
         if piece in self.frequent:
             return self.frequent[piece]
-        word = self.word_form and _WORD.match(piece)
-        if not word:
-            return self.value(self._ids(" " + piece))
-        end = word.end()
-        if end < len(piece):
-            return self.inner[piece[:end]] + self.opening[piece[end:]]
+        if not (self.word_form and piece.isascii() and piece.isalpha()):  # plain words need no search for their end
+            word = self.word_form and _WORD.match(piece)
+            if not word:
+                return self.value(self._ids(" " + piece))
+            end = word.end()
+            if end < len(piece):
+                return self.inner[piece[:end]] + self.opening[piece[end:]]
         return self.value([token.id for token in self.spell(self.word_form(piece))])
 
     def pieces(self, text: str) -> list[str]:
