@@ -91,6 +91,16 @@ def test_token_table_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_stored_ids_are_checked_without_unpacking_them(spark, docs, tmp_path, capsys):
+    path = str(tmp_path / "table")
+    token_table.write_token_table(token_table.encode_documents(docs, tokenizer_file("byte_bpe_50k.json"), 70_000), path)
+    rows = token_table.read_token_table(spark, path).collect()
+    assert all(row.ids[-1] == 70_000 and row.ids_crc32 == checksum(row.ids) for row in rows)
+    token_table.read_token_table(spark, path).drop("ids").explain()
+    plan = capsys.readouterr().out
+    assert "crc32" in plan and "Python" not in plan
+
+
 @pytest.mark.parametrize("capacity", [64, 4096])
 def test_packed_pieces_make_up_all_documents(docs, capacity):
     pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 2, capacity)
