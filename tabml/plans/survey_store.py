@@ -33,13 +33,22 @@ def merge_delivery(delivery: DataFrame, folder: str, key: str = "id") -> None:
     A delivered row replaces the stored one as a whole; other rows stay.  The
     result is a new version beside the earlier ones, so a run that is lost halfway
     leaves the table as it was, and delivering the same rows again changes nothing.
+
+    The delivery is worked out once, as it is written into the new version.  Its
+    keys are then read from there to find the stored rows that stay; the version
+    is complete only when they have been added.
     """
     spark = delivery.sparkSession
     last = latest_version(spark, folder, VERSION)
-    if last:
-        stored = spark.read.parquet(last)
-        delivery = stored.join(delivery.select(key), key, "left_anti").select(*stored.columns).unionByName(delivery)
-    delivery.write.parquet(new_version(folder, VERSION, version_number(last, VERSION) + 1 if last else 0))
+    if not last:
+        delivery.write.parquet(new_version(folder, VERSION, 0))
+        return
+    stored = spark.read.parquet(last)
+    version = new_version(folder, VERSION, version_number(last, VERSION) + 1)
+    delivered = stored.limit(0).unionByName(delivery)  # in the columns and types that both have in common
+    delivered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(version)
+    keys = spark.read.schema(delivered.schema).parquet(version).select(key)
+    stored.join(keys, key, "left_anti").select(*stored.columns).unionByName(delivered.limit(0)).write.mode("append").parquet(version)
 
 
 def clean_exports(exports: DataFrame, fields: DataFrame, columns: list[str]) -> DataFrame:

@@ -36,6 +36,42 @@ def test_exports_may_come_one_by_one_and_again(spark, small_dir):
     assert len(names) > 2 and one == other and len(one) == exports.where("id is not null").select("id").distinct().count()
 
 
+def test_a_delivery_is_worked_out_once(spark):
+    folder, seen = fresh_folder(spark, "test-store"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    for first in (0, 50):
+        survey_store.merge_delivery(spark.range(first, first + 100).mapInArrow(counted, "id bigint"), folder)
+    assert sorted(r.id for r in survey_store.stored_table(spark, folder).collect()) == list(range(150))
+    assert seen.value == 200
+
+
+def test_merge_keeps_rows_without_id_and_repeated_ones(spark):
+    folder = fresh_folder(spark, "test-store")
+    survey_store.merge_delivery(spark.createDataFrame([(None, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "a"), (3, "b")], "id int, v string"), folder)
+    survey_store.merge_delivery(spark.createDataFrame([("c", None), ("c", 2), (None, 4), ("c", 4)], "v string, id bigint"), folder)
+    survey_store.merge_delivery(spark.createDataFrame([], "id bigint, v string"), folder)
+    table = survey_store.stored_table(spark, folder)
+    assert table.dtypes == [("id", "bigint"), ("v", "string")]
+    assert sorted(map(str, map(tuple, table.collect()))) == sorted(map(str, [(None, "a"), (None, "c"), (1, "a"), (2, "c"), (3, "a"), (3, "b"), (4, None), (4, "c")]))
+
+
+def test_a_merge_lost_halfway_leaves_the_table(spark, monkeypatch):
+    folder = fresh_folder(spark, "test-store")
+    survey_store.merge_delivery(spark.range(3), folder)
+    with monkeypatch.context() as broken:
+        broken.setattr("pyspark.sql.readwriter.DataFrameWriter.mode", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            survey_store.merge_delivery(spark.range(5, 7), folder)
+    assert survey_store.stored_table(spark, folder).count() == 3
+    survey_store.merge_delivery(spark.range(5, 7), folder)
+    assert survey_store.stored_table(spark, folder).count() == 5
+
+
 def test_intervals_match_reference_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         assert_same(model_differences.model_difference_intervals(spark, folder), model_differences.MODEL_DIFFERENCE_INTERVALS_SQL, folder)
