model_difference_intervals: rank each model once, not once per pair

Symptom: model_difference_intervals shuffled many times the size of the table of scores it reads.
Evidence: Every two models got their own ranking of both models' scores, sorted by score and joined back twice; for four models that is 12 rankings. On 117,000 scored rows the job wrote 30 MB to shuffles, read 36 MB and took 1,198 CPU seconds a GB.
Fix: Each model's scores are ranked once, with a count for every other model. Ids get their places in one join and are paired afterwards. The names of the models are read first, which is one more scan of a single column.
Effect: at 1 GB of input CPU 766 -> 565 s, shuffle 2.81 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 252 MB; at 6 GB of input CPU 3808 -> 1768 s, shuffle 13.76 -> 7.52 GB, spill 7.00 -> 1.08 GB, read 1.47 -> 1.50 GB, longest task 73 -> 28 s, peak JVM execution memory of a task 1342 -> 738 MB; with hot keys, at 1 GB of input CPU 703 -> 500 s, shuffle 2.81 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 252 MB.

@@ -14,30 +14,32 @@ PAIR = ["model_a", "model_b"]
 Z_95 = 1.96
 
 
-def scored_pairs(scored: DataFrame) -> DataFrame:
-    """One row per id and two models that both scored it with the same label.
+def scored_pairs(known: DataFrame) -> DataFrame:
+    """One row per id and two models that both scored it with the same label; ``a`` and ``b`` have their rows of ``known``.
 
-    Copies of a scored row count once; rows without a score do not count.  An
-    id's rows are as many as there are models, so they are paired within one array.
+    Copies of a row count once.  An id's rows are as many as there are models, so they are paired within one array.
     """
-    known = scored.where(F.col("score").isNotNull() & ~F.isnan("score"))
-    own = known.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("model", "label", "score", (F.col("prediction") == F.col("label")).cast("int").alias("right")))).alias("rows"))
-    pairs = own.select("id", F.explode("rows").alias("a"), "rows").select("id", "a", F.explode("rows").alias("b")).where("a.model < b.model and a.label = b.label")
-    return pairs.select(
-        "id", F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"), F.col("a.label").alias("label"),
-        F.col("a.score").alias("score_a"), F.col("b.score").alias("score_b"), (F.col("a.right") - F.col("b.right")).alias("right_difference"),
-    )
+    own = known.groupBy("id").agg(F.collect_set(F.struct(*[name for name in known.columns if name != "id"])).alias("rows"))
+    return own.select(F.explode("rows").alias("a"), "rows").select("a", F.explode("rows").alias("b")).where("a.model < b.model and a.label = b.label")
+
 
+def places(pairs: DataFrame, models: list[str]) -> DataFrame:
+    """Per model and score, how many ids of the other class it is ordered correctly against, ties half.
 
-def places(pairs: DataFrame) -> DataFrame:
-    """Per pair, side and score: the share of class-0 ids below it and of class-1 ids above it, ties half."""
-    sides = F.inline(F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"score_{side}").alias("score")) for side in "ab"]))
-    counts = pairs.select(*PAIR, "label", sides).groupBy(*PAIR, "side", "score").agg(F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros"))
-    totals = running_totals(counts, [*PAIR, "side"], "score", ["ones", "zeros"])
+    ``place_1`` is for an id of class 1 and counts class-0 ids below the score,
+    ``place_0`` class-1 ids above it.  Both are arrays with one number for each of
+    ``models``, as only ids count that this model has scored, too.  A place that no id takes is null.
+    """
+    sides = F.inline(F.array(*[F.struct(F.col(f"{x}.model").alias("model"), F.col(f"{x}.score").alias("score"), F.col(f"{y}.model").alias("other")) for x, y in ("ab", "ba")]))
+    ones, zeros = ([f"{name}_{at}" for at in range(len(models))] for name in ("ones", "zeros"))
+    shared = [F.count_if((F.col("label") == label) & (F.col("other") == model)).alias(name) for label, names in ((1, ones), (0, zeros)) for name, model in zip(names, models)]
+    counts = pairs.select(F.col("a.label").alias("label"), sides).groupBy("model", "score").agg(*shared)
+    totals = running_totals(counts, ["model"], "score", [*ones, *zeros])
+    taken = lambda names: F.exists(F.array(*names), lambda n: n > 0)
     return totals.select(
-        *PAIR, "side", "score",
-        ratio(F.col("zeros_to") - F.col("zeros") / 2, F.col("zeros_all")).alias("zeros_below"),
-        ratio(F.col("ones_all") - F.col("ones_to") + F.col("ones") / 2, F.col("ones_all")).alias("ones_above"),
+        "model", "score",
+        F.when(taken(ones), F.array(*[F.col(f"{n}_to") - F.col(n) / 2 for n in zeros])).alias("place_1"),
+        F.when(taken(zeros), F.array(*[F.col(f"{n}_all") - F.col(f"{n}_to") + F.col(n) / 2 for n in ones])).alias("place_0"),
     )
 
 
@@ -50,24 +52,31 @@ def difference_intervals(scored: DataFrame) -> DataFrame:
 
     The area is the mean place of an id: the share of ids of the other class that
     it is ordered correctly against.  What is undefined, such as the area where one class is missing, is null.
+
+    Each model's scores are ranked once, with a count for every other model, so
+    ids are paired only after they have their places.  The models' names are read by the driver.
     """
-    pairs = scored_pairs(scored)
-    by_score = places(pairs)
-    placed = pairs
-    for side in "ab":
-        own = by_score.where(F.col("side") == side).select(*PAIR, F.col("score").alias(f"score_{side}"), F.struct("zeros_below", "ones_above").alias(f"at_{side}"))
-        placed = placed.join(own, [*PAIR, f"score_{side}"])
-    one = F.col("at_a.zeros_below") - F.col("at_b.zeros_below")
-    zero = F.col("at_a.ones_above") - F.col("at_b.ones_above")
-    sums = placed.groupBy(*PAIR).agg(
+    right = (F.col("prediction") == F.col("label")).cast("int").alias("right")
+    known = scored.where(F.col("score").isNotNull() & ~F.isnan("score")).select("id", "model", "label", "score", right)
+    models = [row.model for row in scored.select("model").where("model is not null").distinct().collect()] or [""]
+    by_score = places(scored_pairs(known), models)
+    place = F.when(F.col("label") == 1, F.col("place_1")).when(F.col("label") == 0, F.col("place_0"))
+    placed = scored_pairs(known.join(by_score, ["model", "score"]).select(*known.columns, place.alias("place")))
+    against = lambda x, y: F.get(f"{x}.place", F.array_position(F.lit(models), F.col(f"{y}.model")).cast("int") - 1)
+    compared = placed.select(
+        F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"), F.col("a.label").alias("label"),
+        (F.col("a.right") - F.col("b.right")).alias("right_difference"), (against("a", "b") - against("b", "a")).alias("place_difference"),
+    )
+    one, zero = (F.when(F.col("label") == label, F.col("place_difference")) for label in (1, 0))
+    sums = compared.groupBy(*PAIR).agg(
         F.count("*").alias("n"), F.avg("right_difference").alias("accuracy"), F.var_samp("right_difference").alias("accuracy_variance"),
         F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros"),
-        F.avg(F.when(F.col("label") == 1, one)).alias("auc"),
-        F.var_samp(F.when(F.col("label") == 1, one)).alias("one_variance"), F.var_samp(F.when(F.col("label") == 0, zero)).alias("zero_variance"),
+        F.avg(one).alias("one"), F.var_samp(one).alias("one_variance"), F.var_samp(zero).alias("zero_variance"),
     )
+    auc = ratio(F.col("one"), F.col("zeros"))
     accuracy_error = F.sqrt(F.col("accuracy_variance") / F.col("n"))
-    auc_error = F.sqrt(ratio(F.col("one_variance"), F.col("ones")) + ratio(F.col("zero_variance"), F.col("zeros")))
-    return sums.select(*PAIR, "n", *_interval("accuracy", F.col("accuracy"), accuracy_error), *_interval("auc", F.col("auc"), auc_error))
+    auc_error = F.sqrt(ratio(F.col("one_variance"), F.col("ones") * F.col("zeros") ** 2) + ratio(F.col("zero_variance"), F.col("zeros") * F.col("ones") ** 2))
+    return sums.select(*PAIR, "n", *_interval("accuracy", F.col("accuracy"), accuracy_error), *_interval("auc", auc, auc_error))
 
 
 def model_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

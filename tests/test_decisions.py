@@ -84,6 +84,31 @@ def test_undefined_intervals_are_null(spark):
     assert model_differences.difference_intervals(scored.limit(0)).isEmpty()
 
 
+def test_scores_are_ranked_once_per_model(spark, monkeypatch):
+    ranked, running_totals = [], model_differences.running_totals
+    monkeypatch.setattr(model_differences, "running_totals", lambda counts, *rest: ranked.append(counts.count()) or running_totals(counts, *rest))
+    rows = [(i, model, float(i % 2), 1.0, i * step % 101 / 101) for i in range(100) for step, model in enumerate("abcde", 3)]
+    found = model_differences.difference_intervals(spark.createDataFrame(rows, "id bigint, model string, label double, prediction double, score double"))
+    assert found.count() == 10 and ranked == [500]
+
+
+def test_intervals_of_odd_rows(spark):
+    """Copies count once; a second score of the same model, other labels and rows without an id take part."""
+    nan, inf = float("nan"), float("inf")
+    rows = [
+        (1, "a", 1.0, 1.0, 0.9), (1, "b", 1.0, 0.0, 0.2), (1, "c", 0.0, 0.0, 0.1), (2, "a", 0.0, 0.0, 0.2), (2, "b", 0.0, 1.0, 0.7), (2, "b", 0.0, 1.0, 0.7),
+        (2, "c", 0.0, 0.0, nan), (3, "a", 1.0, 0.0, 0.2), (3, "a", 1.0, 1.0, 0.6), (3, "b", 1.0, 1.0, 0.7), (3, "c", 1.0, None, 0.3), (None, "a", 0.0, 0.0, -0.0),
+        (None, "b", 0.0, 0.0, 0.0), (None, "b", 0.0, 0.0, 0.1), (None, "a", 1.0, 1.0, inf), (None, "b", 1.0, 1.0, 0.2), (4, "a", 2.0, 1.0, 0.5), (4, "b", 2.0, 2.0, 0.5),
+        (5, "a", None, 1.0, 0.5), (5, "b", None, 1.0, 0.5), (6, None, 1.0, 1.0, 0.5), (6, "b", 1.0, 1.0, 0.4), (7, "d", 1.0, 1.0, None),
+        (8, "a", 0.0, 1.0, 0.2), (8, "b", 0.0, 0.0, 0.2), (8, "c", 0.0, 0.0, 0.2),
+    ]
+    found = model_differences.difference_intervals(spark.createDataFrame(rows, "id bigint, model string, label double, prediction double, score double"))
+    close = lambda *numbers: pytest.approx(numbers, abs=1e-9)
+    ab, ac, bc = sorted(map(tuple, found.collect()))
+    assert ab[:3] == ("a", "b", 9) and ab[3:] == close(-1 / 9, -0.6218452716, 0.3996230494, 0.1875, -0.1867436818, 0.5617436818)
+    assert (ac, bc) == (("a", "c", 3, -1.0, None, None, -0.25, None, None), ("b", "c", 2, 0.0, None, None, 0.0, None, None))
+
+
 def bayes_accuracy(x, y, train, test):
     """Accuracy of multinomial naive Bayes with smoothing 1, by its formulas; ``x`` is scaled already."""
     own = [x[train & (y == k)] for k in (0, 1)]
