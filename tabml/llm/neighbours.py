op7_nearest_embeddings: cheaper steps in the neighbour graph

Symptom: op7_nearest_embeddings spent most of its CPU time in Python, building the shards' graphs.
Evidence: On 10,256 vectors the job took 4,241 CPU seconds a GB, 3,659 of them in Python; 36 of 43 seconds were the graphs. Each step of a walk converted the links' numbers several times and sorted out empty links separately.
Fix: Links are converted once a step, an empty link counts as visited, and rows and products come from NumPy's quicker calls for small arrays. The graphs and the answers stay the same.
Effect: at 0.6 GB of input CPU 412 -> 402 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 5898 -> 4262 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 278 -> 225 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 450 -> 471 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -37,7 +37,7 @@ class SmallWorldGraph:
     def __init__(self, vectors: np.ndarray, heights: np.ndarray, layers: list[np.ndarray]):
         self.vectors, self.heights, self.layers = vectors, heights, layers
         self.squares = (vectors**2).sum(axis=1)
-        self.seen = np.zeros(len(vectors), np.int64)
+        self.seen = np.zeros(len(vectors) + 1, np.int64)  # the last place is for -1, no link
         self.visit = 0
         self.entry = 0
 
@@ -53,22 +53,21 @@ class SmallWorldGraph:
 
     def _distances(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         """Squared distances less the query's own square."""
-        return self.squares[rows] - 2 * (self.vectors[rows] @ query)
+        return self.squares.take(rows) - 2 * np.dot(self.vectors.take(rows, axis=0), query)
 
     def _walk(self, query: np.ndarray, starts: list[int], width: int, level: int) -> list[tuple[float, int]]:
         """The ``width`` nearest rows found on a layer, nearest first."""
         self.visit += 1
         seen, visit, links = self.seen, self.visit, self.layers[level]
-        seen[starts] = visit
+        seen[starts] = seen[-1] = visit
         ahead = sorted(zip(self._distances(np.array(starts), query).tolist(), starts))
         best = [(-d, row) for d, row in reversed(ahead)]
         while ahead:
             distance, row = heappop(ahead)
             if len(best) >= width and distance > -best[0][0]:
                 break
-            near = links[row]
-            near = near[near >= 0]
-            near = near[seen[near] != visit]
+            near = links[row].astype(np.intp)
+            near = near[seen.take(near) != visit]
             if not len(near):
                 continue
             seen[near] = visit
@@ -84,15 +83,14 @@ class SmallWorldGraph:
     def _spread(self, found: list[tuple[float, int]], most: int) -> list[int]:
         """Up to ``most`` rows, those first that are nearer to the centre than to any row already chosen."""
         rows = np.array([row for _, row in found])
-        own = np.array([d for d, _ in found])
-        near = self.vectors[rows]
-        between = self.squares[rows][None, :] + self.squares[rows][:, None] - 2 * (near @ near.T)
+        near, squares = self.vectors.take(rows, axis=0), self.squares.take(rows)
+        between = (squares + squares[:, None] - 2 * (near @ near.T)).astype(np.float64)
         chosen: list[int] = []
         closest = np.full(len(rows), np.inf)
-        for at in range(len(rows)):
-            if own[at] < closest[at]:
+        for at, (own, _) in enumerate(found):
+            if own < closest[at]:
                 chosen.append(at)
-                closest = np.minimum(closest, between[at])
+                np.minimum(closest, between[at], out=closest)
                 if len(chosen) == most:
                     break
         taken = set(chosen)

@@ -82,6 +82,16 @@ def test_neighbours_found_nearly_as_by_comparing_all(spark, monkeypatch):
     assert [found[100][rank][0] for rank in range(1, 11)] == list(range(101, 111))
 
 
+def test_graph_leads_to_every_row_of_a_small_shard():
+    """Most places for links are empty there; an empty one must not stand for the last row."""
+    for n in range(1, 40):
+        vectors = np.random.default_rng(n).normal(size=(n, 4))
+        graph = neighbours.SmallWorldGraph.build(vectors)
+        query = vectors[0].astype(np.float32)
+        best = np.argsort(((graph.vectors - query) ** 2).sum(axis=1))
+        assert graph.search(query) == best.tolist()
+
+
 def test_repeated_rows_and_several_blocks(spark, monkeypatch):
     """Every row stands there twice; one id also has a second vector."""
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", 60)
